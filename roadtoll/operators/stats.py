@@ -36,16 +36,16 @@ def entropy(df: DataFrame, cols: Sequence[str], base: float = 2.0) -> DataFrame:
     )
 
 
-def pair_counts(df: DataFrame, features: Sequence[str], targets: Sequence[str]) -> DataFrame:
+def pair_counts(df: DataFrame, features: Sequence[str], targets: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Joint counts (feature, target, x, y, c) of every feature x target pair, nulls skipped.
 
     One scan: each row is expanded into one record per pair and counted.
     Values are compared as text; a double's text form is unique to it.
     """
-    feats = long_values(df, features, "string", name="feature", value="x", ids=list(targets))
-    pairs = long_values(feats, targets, "string", name="target", value="y", ids=["feature", "x"])
+    feats = long_values(df, features, "string", name="feature", value="x", ids=[*by, *targets])
+    pairs = long_values(feats, targets, "string", name="target", value="y", ids=[*by, "feature", "x"])
     pairs = pairs.where(F.col("x").isNotNull() & F.col("y").isNotNull())
-    return pairs.groupBy("feature", "target", "x", "y").agg(F.count(F.lit(1)).alias("c"))
+    return pairs.groupBy(*by, "feature", "target", "x", "y").agg(F.count(F.lit(1)).alias("c"))
 
 
 def c_ln_c(name: str):
@@ -53,14 +53,15 @@ def c_ln_c(name: str):
 
 
 def mutual_information(df: DataFrame, features: Sequence[str], targets: Sequence[str],
-                       drop_nulls_in: Sequence[str] | None = None) -> DataFrame:
+                       drop_nulls_in: Sequence[str] | None = None, by: Sequence[str] = ()) -> DataFrame:
     """Exact mutual information (nats) and its normalised form for each pair.
 
     Rows null in any of ``drop_nulls_in`` (default: every listed column) are
     dropped first, so all pairs use the same rows; with an empty list each
     pair uses its own non-null rows.  Every distinct value is
     a category.  ``nmi`` = MI / mean of the two entropies (nats); null when
-    that mean is 0.  Output: feature, target, mi, nmi, rows, h_x, h_y.
+    that mean is 0.  ``by`` computes everything separately per group.
+    Output: by..., feature, target, mi, nmi, rows, h_x, h_y.
 
     With joint counts c, marginal counts cx, cy and n rows per pair,
     MI = H(X) + H(Y) - H(X,Y) = ln n + (sum c ln c - sum cx ln cx - sum cy ln cy) / n,
@@ -70,8 +71,8 @@ def mutual_information(df: DataFrame, features: Sequence[str], targets: Sequence
     used = list(dict.fromkeys([*features, *targets]))
     subset = list(drop_nulls_in) if drop_nulls_in is not None else used
     rows = df.na.drop(subset=subset) if subset else df
-    joint = pair_counts(rows, features, targets)
-    pair = ["feature", "target"]
+    joint = pair_counts(rows, features, targets, by)
+    pair = [*by, "feature", "target"]
     sxy = joint.groupBy(*pair).agg(F.sum("c").alias("n"), F.sum(c_ln_c("c")).alias("s_xy"))
     sx = (joint.groupBy(*pair, "x").agg(F.sum("c").alias("cx"))
           .groupBy(*pair).agg(F.sum(c_ln_c("cx")).alias("s_x")))

@@ -46,9 +46,21 @@ def committed_versions(spark: SparkSession, table_dir: str) -> list[str]:
     return sorted(found)
 
 
+def new_version_dir(table_dir: str) -> str:
+    """Folder for a new version of a published table (not yet committed)."""
+    return f"{table_dir.rstrip('/')}/v={_new_version()}"
+
+
+def mark_committed(spark: SparkSession, version_dir: str) -> None:
+    """Mark a version written outside the DataFrame writer (such as a model) as finished."""
+    fs, hpath = _fs(spark, version_dir)
+    marker = spark._jvm.org.apache.hadoop.fs.Path(hpath, "_SUCCESS")
+    fs.create(marker, True).close()
+
+
 def publish_table(df: DataFrame, table_dir: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> str:
     """Write ``df`` as a new committed version of the table; return its folder."""
-    path = f"{table_dir.rstrip('/')}/v={_new_version()}"
+    path = new_version_dir(table_dir)
     writer = df.write.mode("errorifexists").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
