@@ -58,10 +58,16 @@ def mark_committed(spark: SparkSession, version_dir: str) -> None:
     fs.create(marker, True).close()
 
 
-def publish_table(df: DataFrame, table_dir: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as a new committed version of the table; return its folder."""
-    path = new_version_dir(table_dir)
-    writer = df.write.mode("errorifexists").format(fmt)
+def publish_table(df: DataFrame, table_dir: str, fmt: str = "parquet", partition_by: list[str] | None = None,
+                  version: str | None = None) -> str:
+    """Write ``df`` as a new committed version of the table; return its folder.
+
+    ``version`` names the version explicitly (for example a stream's batch
+    id, zero-padded so names sort in order); an unfinished earlier attempt at
+    that version is overwritten.
+    """
+    path = f"{table_dir.rstrip('/')}/v={version}" if version else new_version_dir(table_dir)
+    writer = df.write.mode("overwrite" if version else "errorifexists").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if fmt == "csv":
@@ -70,8 +76,11 @@ def publish_table(df: DataFrame, table_dir: str, fmt: str = "parquet", partition
     return path
 
 
-def latest_version(spark: SparkSession, table_dir: str) -> str | None:
+def latest_version(spark: SparkSession, table_dir: str, before: str | None = None) -> str | None:
+    """Folder of the newest committed version (older than ``v=<before>`` if given), or None."""
     versions = committed_versions(spark, table_dir)
+    if before is not None:
+        versions = [v for v in versions if v < f"v={before}"]
     return f"{table_dir.rstrip('/')}/{versions[-1]}" if versions else None
 
 
