@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 
 import duckdb
 import numpy as np
@@ -16,6 +17,8 @@ def duckdb_result(data_dir: str, sql: str) -> pd.DataFrame:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in CRASH_TABLES:
+        if not os.path.exists(f"{data_dir}/{name}.parquet"):
+            continue
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{data_dir}/{name}.parquet')")
     return con.execute(sql).df()
 
