@@ -116,7 +116,7 @@ def within_cluster_ss(points: DataFrame, features: Sequence[str], centres: list[
 
 
 def elbow_curve(df: DataFrame, features: Sequence[str], ks: Sequence[int], seed: int,
-                parallelism: int = 8) -> list[tuple[int, float]]:
+                parallelism: int = 16) -> list[tuple[int, float]]:
     """Within-cluster sum of squares for each k.
 
     k = 1 is n times the sum of the population variances, computed exactly

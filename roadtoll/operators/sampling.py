@@ -9,6 +9,12 @@ bucket) gives each bucket's starting offset, and ``row_number`` runs inside
 each (class, bucket).  Because u is uniform, buckets are even, and B grows
 with the largest class so that no task ranks more than about
 ``rows_per_bucket`` rows.  Only class counts reach the driver.
+
+The class counts need one pass over the input before the sample is built.
+So that the input plan runs once, it is persisted for the count, the result
+is checkpointed to the shared folder (reliably, so a lost executor costs a
+re-read, not a recomputation) and the cached input is released.  Pass
+``materialize=False`` to keep everything lazy instead.
 """
 
 from __future__ import annotations
@@ -16,11 +22,13 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadtoll.functions import columns as C
 from roadtoll.operators.joins import BROADCAST_MAX_ROWS
+from roadtoll.session import shared_dir
 
 RANK = "stratum_rank"
 ROWS_PER_BUCKET = 1_000_000
@@ -31,6 +39,20 @@ def class_counts(df: DataFrame, label: str) -> dict:
     return {r[0]: r[1] for r in df.groupBy(label).count().collect()}
 
 
+def _counted(df: DataFrame, label: str, materialize: bool) -> tuple[DataFrame, dict]:
+    source = df.persist(StorageLevel.MEMORY_AND_DISK) if materialize else df
+    return source, class_counts(source, label)
+
+
+def _finish(result: DataFrame, source: DataFrame, materialize: bool) -> DataFrame:
+    if not materialize:
+        return result
+    shared_dir(result.sparkSession)
+    out = result.checkpoint(eager=True)
+    source.unpersist()
+    return out
+
+
 def stratum_rank(df: DataFrame, label: str, u: Column, keys: Sequence[str],
                  counts: dict | None = None, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Add ``stratum_rank``: 1-based rank of each row by (u, keys) within its class.
@@ -65,53 +87,55 @@ def _by_class(label: str, values: dict, default=None) -> Column:
 
 
 def downsample_negatives(df: DataFrame, label: str, keys: Sequence[str], seed: int, tag: str = "balance",
-                         positive=1) -> DataFrame:
+                         positive=1, materialize: bool = True) -> DataFrame:
     """All positive rows plus exactly as many negative rows, without replacement.
 
     Negatives are the ones with the smallest (u(seed, tag, keys), keys).
     Raises if there are fewer negatives than positives.
     """
-    counts = class_counts(df, label)
+    df, counts = _counted(df, label, materialize)
     n_pos = counts.get(positive, 0)
     n_neg = sum(v for k, v in counts.items() if k != positive and k is not None)
     if n_neg < n_pos:
+        if materialize:
+            df.unpersist()
         raise ValueError(f"cannot balance: {n_pos} positive rows but only {n_neg} others")
     negatives = df.where((F.col(label) != F.lit(positive)) | F.col(label).isNull())
     neg_label = "__neg"
     ranked = stratum_rank(negatives.withColumn(neg_label, F.lit(0)), neg_label,
                           C.uniform(seed, tag, *keys), keys, counts={0: n_neg})
     kept = ranked.where(F.col(RANK) <= n_pos).drop(RANK, neg_label)
-    return df.where(F.col(label) == F.lit(positive)).unionByName(kept)
+    return _finish(df.where(F.col(label) == F.lit(positive)).unionByName(kept), df, materialize)
 
 
-def balance_groups(df: DataFrame, label: str, keys: Sequence[str], seed: int, tag: str = "balance") -> DataFrame:
+def balance_groups(df: DataFrame, label: str, keys: Sequence[str], seed: int, tag: str = "balance",
+                   materialize: bool = True) -> DataFrame:
     """Every class of ``label`` (nulls dropped) sampled down to the smallest class's size."""
-    present = df.where(F.col(label).isNotNull())
-    counts = class_counts(present, label)
-    if not counts:
-        return present
-    m = min(counts.values())
+    present, counts = _counted(df.where(F.col(label).isNotNull()), label, materialize)
+    m = min(counts.values()) if counts else 0
     ranked = stratum_rank(present, label, C.uniform(seed, tag, *keys), keys, counts=counts)
-    return ranked.where(F.col(RANK) <= m).drop(RANK)
+    return _finish(ranked.where(F.col(RANK) <= m).drop(RANK), present, materialize)
 
 
 def stratified_split(df: DataFrame, label: str, keys: Sequence[str], seed: int, tag: str = "split",
                      fraction: float = 0.2, held_out: str = "test", kept: str = "train",
-                     split_col: str = "split") -> DataFrame:
+                     split_col: str = "split", materialize: bool = True) -> DataFrame:
     """Label ``ceil(fraction * n_c)`` rows of each class ``held_out``, the rest ``kept``.
 
     The held-out rows are the first by (u(seed, tag, keys), keys) in their class.
     """
-    counts = class_counts(df, label)
+    df, counts = _counted(df, label, materialize)
     sizes = {k: math.ceil(fraction * v) for k, v in counts.items() if k is not None}
     ranked = stratum_rank(df, label, C.uniform(seed, tag, *keys), keys, counts=counts)
     limit = _by_class(label, sizes, default=0)
-    return ranked.withColumn(split_col, F.when(F.col(RANK) <= limit, F.lit(held_out)).otherwise(F.lit(kept))) \
-        .drop(RANK)
+    out = ranked.withColumn(split_col, F.when(F.col(RANK) <= limit, F.lit(held_out)).otherwise(F.lit(kept))).drop(RANK)
+    return _finish(out, df, materialize)
 
 
 def stratified_folds(df: DataFrame, label: str, keys: Sequence[str], seed: int, tag: str = "fold",
-                     k: int = 4, fold_col: str = "fold") -> DataFrame:
+                     k: int = 4, fold_col: str = "fold", materialize: bool = True) -> DataFrame:
     """Fold = (rank - 1) mod k, ranking each class by (u(seed, tag, keys), keys)."""
-    ranked = stratum_rank(df, label, C.uniform(seed, tag, *keys), keys)
-    return ranked.withColumn(fold_col, F.pmod(F.col(RANK) - 1, F.lit(k)).cast("int")).drop(RANK)
+    df, counts = _counted(df, label, materialize)
+    ranked = stratum_rank(df, label, C.uniform(seed, tag, *keys), keys, counts=counts)
+    out = ranked.withColumn(fold_col, F.pmod(F.col(RANK) - 1, F.lit(k)).cast("int")).drop(RANK)
+    return _finish(out, df, materialize)

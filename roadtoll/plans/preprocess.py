@@ -66,9 +66,13 @@ def preprocess_crash_tables(spark: SparkSession, data_dir: str, seed: int = cras
     results = []
 
     def publish(name: str, df: DataFrame, source_rows: int) -> None:
-        for suffix, frame in (("", df), ("_complete", df.na.drop())):
-            path = sinks.publish_table(frame, f"{root}/{name}{suffix}")
-            results.append((name + suffix, spark.read.parquet(path).count(), source_rows))
+        # The complete twin is filtered from the table just written, so the
+        # cleaning plan runs once per table.
+        path = sinks.publish_table(df, f"{root}/{name}")
+        written = spark.read.parquet(path)
+        results.append((name, written.count(), source_rows))
+        complete = sinks.publish_table(written.na.drop(), f"{root}/{name}_complete")
+        results.append((name + "_complete", spark.read.parquet(complete).count(), source_rows))
 
     raw_vehicles = read(spark, data_dir, "vehicle")
     publish("cleaned_vehicle", crash.clean_vehicles(raw_vehicles), raw_vehicles.count())
