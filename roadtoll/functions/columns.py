@@ -58,11 +58,6 @@ def flag_in(c: str | Column, values: Iterable) -> Column:
     return flag(col(c).isin(list(values)))
 
 
-def in_or_null(c: str | Column, values: Iterable) -> Column:
-    """Membership test that is null for a null input."""
-    return col(c).isin(list(values))
-
-
 def not_in_keep_null(c: str | Column, values: Iterable) -> Column:
     """'Not in' predicate that keeps rows whose value is null."""
     return ~F.coalesce(col(c).isin(list(values)), F.lit(False))

@@ -72,8 +72,9 @@ def impute_by_distribution(
     ``by`` value is null) stay null.  ``invert=True`` draws 1 with the share
     of 0 instead, for reproducing results built that way.
 
-    The shares form a table with one row per group, so joining them back is
-    a broadcast of a bounded, tiny table.
+    The shares form a table with one row per value of ``by``, which must be
+    a low-cardinality column (a flag or code): that table is broadcast, so
+    the rows are never shuffled by a key with only a few values.
     """
     draw = C.uniform(seed, tag, *key_cols)
     share_col = f"__share_{column}"
@@ -105,7 +106,20 @@ def one_per_key(df: DataFrame, keys: Sequence[str], value: str, how: str = "min"
 def lookup_join(df: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left equi-join of a one-row-per-key table; never multiplies rows.
 
-    Null keys never match.  The planner picks the join strategy; both
-    sides are large in general, so no broadcast is forced.
+    Rows with a null key can never match, so they bypass the join and get
+    nulls directly: a shuffle would send every null key to the same reduce
+    task, which turns unmatched rows (pedestrians without a vehicle, say)
+    into one hot partition.  The planner picks the join strategy for the
+    rest; both sides are large in general, so no broadcast is forced, and
+    adaptive execution splits any remaining skewed key.
     """
-    return df.join(table, on=list(keys), how="left")
+    keys = list(keys)
+    has_key = None
+    for k in keys:
+        cond = F.col(k).isNotNull()
+        has_key = cond if has_key is None else has_key & cond
+    extra = [f for f in table.schema.fields if f.name not in keys]
+    matched = df.where(has_key).join(table, on=keys, how="left")
+    unmatched = df.where(~has_key).select(
+        *df.columns, *[F.lit(None).cast(f.dataType).alias(f.name) for f in extra])
+    return matched.unionByName(unmatched)

@@ -53,7 +53,8 @@ def c_ln_c(name: str):
 
 
 def mutual_information(df: DataFrame, features: Sequence[str], targets: Sequence[str],
-                       drop_nulls_in: Sequence[str] | None = None, by: Sequence[str] = ()) -> DataFrame:
+                       drop_nulls_in: Sequence[str] | None = None, by: Sequence[str] = (),
+                       mixed_units: bool = False) -> DataFrame:
     """Exact mutual information (nats) and its normalised form for each pair.
 
     Rows null in any of ``drop_nulls_in`` (default: every listed column) are
@@ -61,6 +62,8 @@ def mutual_information(df: DataFrame, features: Sequence[str], targets: Sequence
     pair uses its own non-null rows.  Every distinct value is
     a category.  ``nmi`` = MI / mean of the two entropies (nats); null when
     that mean is 0.  ``by`` computes everything separately per group.
+    ``mixed_units=True`` divides MI in nats by entropies in bits instead
+    (``nmi`` times ln 2), for comparison with results computed that way.
     Output: by..., feature, target, mi, nmi, rows, h_x, h_y.
 
     With joint counts c, marginal counts cx, cy and n rows per pair,
@@ -87,6 +90,8 @@ def mutual_information(df: DataFrame, features: Sequence[str], targets: Sequence
     # Clamp rounding noise: MI is never negative and never above either entropy.
     mi_clamped = F.greatest(F.lit(0.0), F.least(F.col("mi_raw"), F.col("h_x"), F.col("h_y")))
     mean_h = (F.col("h_x") + F.col("h_y")) / F.lit(2.0)
+    if mixed_units:
+        mean_h = mean_h / F.lit(math.log(2.0))
     return out.select(*pair, mi_clamped.alias("mi"), F.when(mean_h > 0, mi_clamped / mean_h).alias("nmi"),
                       "rows", "h_x", "h_y")
 
@@ -219,10 +224,11 @@ def ols(df: DataFrame, y: str, xs: Sequence[str]):
 
     The cross-product matrix X'X, X'y and y'y are summed in one aggregation
     over the cluster (rows with any null dropped); only that (p+1)^2 block
-    reaches the driver, where the small system is solved.  Returns
-    (terms, model) as plain Python: ``terms`` lists (name, coef, std_err,
-    t, p_value) with the intercept first; ``model`` holds n, r2, adj_r2,
-    f_stat, log_likelihood, rss, aic and bic.
+    reaches the driver, where the small system is solved; a second pass
+    gives the residual moments.  Returns (terms, model) as plain Python:
+    ``terms`` lists (name, coef, std_err, t, p_value) with the intercept
+    first; ``model`` holds n, r2, adj_r2, f_stat, log_likelihood, rss, aic,
+    bic, residual_skew, residual_kurtosis, jarque_bera and its p-value.
     """
     names = ["intercept", *xs]
     rows = df.na.drop(subset=[y, *xs]).select(
@@ -259,6 +265,16 @@ def ols(df: DataFrame, y: str, xs: Sequence[str]):
         t = float(beta[i] / se[i]) if se[i] > 0 else None
         pv = _student_t_sf(t, dof) if t is not None else None
         terms.append((nm, float(beta[i]), float(se[i]), t, pv))
+    # Residual shape from one more pass: skewness, kurtosis and Jarque-Bera.
+    resid = F.col("__y") - sum((F.lit(float(beta[i])) * F.col(nm) for i, nm in enumerate(names)), F.lit(0.0))
+    moments = rows.select(resid.alias("e")).agg(
+        F.avg(F.pow("e", 2)).alias("m2"), F.avg(F.pow("e", 3)).alias("m3"), F.avg(F.pow("e", 4)).alias("m4")).collect()[0]
+    m2 = moments["m2"] or 0.0
+    skew = moments["m3"] / m2 ** 1.5 if m2 > 0 else None
+    kurt = moments["m4"] / m2 ** 2 if m2 > 0 else None
+    jb = n / 6.0 * (skew ** 2 + (kurt - 3.0) ** 2 / 4.0) if skew is not None else None
+    model.update({"residual_skew": skew, "residual_kurtosis": kurt, "jarque_bera": jb,
+                  "jarque_bera_p": math.exp(-jb / 2.0) if jb is not None else None})
     r2 = 1.0 - rss / tss if tss > 0 else None
     adj = 1.0 - (1.0 - r2) * (n - 1) / dof if r2 is not None else None
     f_stat = (r2 / (p - 1)) / ((1.0 - r2) / dof) if r2 is not None and r2 < 1 else None

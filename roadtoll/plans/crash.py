@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from roadtoll.functions import codebooks as cb
 from roadtoll.functions import columns as C
-from roadtoll.operators import cleaning
+from roadtoll.operators import cleaning, encoders
 from roadtoll.operators.joins import checked_broadcast
 from roadtoll.sources.tables import PERSON_SCHEMA, ROW_ID
 
@@ -180,7 +180,9 @@ def time_features(accidents: DataFrame, weekday: Column | None = None) -> DataFr
 
 def one_hot_categories(accidents: DataFrame) -> list[Column]:
     """0/1 columns for accident type, road geometry and weekday name (fixed vocabularies)."""
-    cols = [C.flag(F.col("accident_type_desc") == v).alias(f"type_{i + 1}") for i, v in enumerate(cb.ACCIDENT_TYPES)]
-    cols += [C.flag(F.col("road_geometry_desc") == v).alias(f"geom_{i + 1}") for i, v in enumerate(cb.ROAD_GEOMETRIES)]
-    cols += [C.flag(F.col("day_week_desc") == d).alias(f"day_{d.lower()}") for d in cb.WEEKDAYS]
-    return cols
+    types = [f"type_{i + 1}" for i in range(len(cb.ACCIDENT_TYPES))]
+    geoms = [f"geom_{i + 1}" for i in range(len(cb.ROAD_GEOMETRIES))]
+    days = [f"day_{d.lower()}" for d in cb.WEEKDAYS]
+    return (encoders.one_hot_columns("accident_type_desc", cb.ACCIDENT_TYPES, names=types)
+            + encoders.one_hot_columns("road_geometry_desc", cb.ROAD_GEOMETRIES, names=geoms)
+            + encoders.one_hot_columns("day_week_desc", cb.WEEKDAYS, names=days))

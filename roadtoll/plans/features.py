@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadtoll.functions import codebooks as cb
 from roadtoll.functions import columns as C
-from roadtoll.operators import aggregates, sampling
+from roadtoll.operators import aggregates, encoders, filters, sampling
 from roadtoll.operators.joins import checked_broadcast
 from roadtoll.plans import crash
 from roadtoll.plans.io import read
@@ -66,13 +66,9 @@ def one_hot_accident_categories(spark: SparkSession, data_dir: str) -> DataFrame
 def category_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense codes for accident type descriptions in order of first appearance.
 
-    First appearance is the smallest accident number holding the value.  The
-    ranking window runs over the table of distinct values only.
+    First appearance is the smallest accident number holding the value.
     """
-    firsts = (read(spark, data_dir, "accident").where(F.col("accident_type_desc").isNotNull())
-              .groupBy("accident_type_desc").agg(F.min("accident_no").alias("first_accident_no")))
-    code = F.row_number().over(Window.orderBy("first_accident_no", "accident_type_desc")) - 1
-    return firsts.withColumn("code", code.cast("int"))
+    return encoders.factorize(read(spark, data_dir, "accident"), "accident_type_desc", "accident_no")
 
 
 def _hours_and_weekdays(accidents: DataFrame) -> DataFrame:
@@ -132,11 +128,13 @@ def fatal_casualties_frame(spark: SparkSession, data_dir: str, seed: int = crash
     The fatal accidents are a small share of all accidents; their size is
     checked before they are broadcast to the person scan.
     """
-    acc = read(spark, data_dir, "accident").where((F.col("severity") == 1) & (F.col("speed_zone") <= 130)).select(
-        "accident_no", "speed_zone", "light_condition", crash.severity_index().alias("severity_index"), "severity")
+    fatal = filters.keep_below(filters.keep_equal(read(spark, data_dir, "accident"), "severity", 1),
+                               "speed_zone", 130, inclusive=True)
+    acc = fatal.select("accident_no", "speed_zone", "light_condition", crash.severity_index().alias("severity_index"),
+                       "severity")
     persons = cleaned_persons(spark, data_dir, seed).withColumn("max_age", C.band_upper("age_group"))
-    chosen = persons.where(C.not_in_keep_null("road_user_type", cb.HAZARD_EXCLUDED_ROAD_USERS)
-                           & F.col("sex").isin("M", "F") & (F.col("max_age") != 0))
+    persons = filters.keep_in(persons, "road_user_type", cb.HAZARD_EXCLUDED_ROAD_USERS, negate=True)
+    chosen = filters.keep_in(persons, "sex", ["M", "F"]).where(F.col("max_age") != 0)
     chosen = chosen.select("accident_no", "person_id", "unprotected", "max_age",
                            F.when(F.col("sex") == "M", 1).otherwise(0).alias("sex"), ROW_ID)
     return chosen.join(checked_broadcast(acc), "accident_no", "inner").select(*CASUALTY_COLUMNS, ROW_ID)
@@ -157,9 +155,8 @@ def lethality_table(spark: SparkSession, data_dir: str, seed: int = crash.DEFAUL
     accident (for scoring).  Note that balancing sets prevalence to 50%, so
     model scores describe a balanced population, not the real one.
     """
-    acc = cleaned_accidents(spark, data_dir)
-    acc = acc.na.drop().where(F.col("speed_zone") < 120)
-    persons = cleaned_persons(spark, data_dir, seed).drop(ROW_ID).na.drop()
+    acc = filters.keep_below(filters.complete_cases(cleaned_accidents(spark, data_dir)), "speed_zone", 120)
+    persons = filters.complete_cases(cleaned_persons(spark, data_dir, seed).drop(ROW_ID))
     shares = crash.person_shares(persons, unprotected=F.col("unprotected"))
     base = acc.join(shares.drop("persons"), "accident_no", "inner")
     table = base.select(

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -62,10 +61,3 @@ def output_root(spark: SparkSession) -> str:
         return configured.rstrip("/")
     return shared_dir(spark) + "/roadtoll"
 
-
-def join_path(*parts: str) -> str:
-    return "/".join(p.strip("/") if i else p.rstrip("/") for i, p in enumerate(parts))
-
-
-def env_path(name: str) -> str | None:
-    return os.environ.get(name)

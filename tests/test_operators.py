@@ -290,3 +290,45 @@ def test_published_table_round_trip_and_versions(spark, tmp_path):
     assert sinks.read_published(spark, folder).count() == 1
     (tmp_path / "t" / "v=99999999").mkdir()
     assert sinks.read_published(spark, folder).count() == 1
+
+
+def test_filters_keep_nulls_only_when_negated(spark):
+    from roadtoll.operators import filters
+
+    df = spark.createDataFrame([(1, "M", 50), (6, "F", 130), (None, "U", 999), (2, None, None)],
+                               "road_user_type int, sex string, speed_zone int")
+    assert filters.keep_in(df, "road_user_type", [1, 6, 9], negate=True).count() == 2
+    assert filters.keep_in(df, "sex", ["M", "F"]).count() == 2
+    assert filters.keep_below(df, "speed_zone", 130, inclusive=True).count() == 2
+    assert filters.keep_equal(df, "sex", "M").count() == 1
+    assert filters.complete_cases(df).count() == 2
+    assert filters.complete_cases(df, ["sex"]).count() == 3
+    assert filters.project(df, drop=["sex"], numeric_only=True).columns == ["road_user_type", "speed_zone"]
+    assert [r[0] for r in filters.sort_rows(df, ["speed_zone"], False).collect()] == [None, 6, 1, 2]
+    assert filters.stack(df, df).count() == 8
+
+
+def test_shuffle_rows_is_a_reproducible_permutation(spark):
+    from roadtoll.operators import filters
+
+    df = spark.range(50).select(F.col("id").cast("string").alias("k"))
+    a = [r[0] for r in filters.shuffle_rows(df, ["k"], 42).collect()]
+    b = [r[0] for r in filters.shuffle_rows(df.repartition(7), ["k"], 42).collect()]
+    assert a == b and sorted(a) == sorted(str(i) for i in range(50)) and a != sorted(a)
+
+
+def test_one_hot_and_factorize(spark):
+    from roadtoll.operators import encoders
+
+    df = spark.createDataFrame([("b", 1), ("a", 2), (None, 3), ("zz", 0), ("a", 4)], "v string, o int")
+    out = encoders.one_hot(df, "v", ["a", "b", "c"]).orderBy("o").collect()
+    assert [(r["v_a"], r["v_b"], r["v_c"]) for r in out] == [(0, 0, 0), (0, 1, 0), (1, 0, 0), (0, 0, 0), (1, 0, 0)]
+    codes = {r["v"]: r["code"] for r in encoders.factorize(df, "v", "o").collect()}
+    assert codes == {"zz": 0, "b": 1, "a": 2}
+
+
+def test_mixed_units_scales_nmi_by_ln2(spark):
+    df = spark.createDataFrame([(i % 3, i % 2) for i in range(60)], "x int, y int")
+    plain = stats.mutual_information(df, ["x"], ["y"]).collect()[0]
+    mixed = stats.mutual_information(df, ["x"], ["y"], mixed_units=True).collect()[0]
+    assert mixed["nmi"] == pytest.approx(plain["nmi"] * math.log(2))
