@@ -70,6 +70,8 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "person_associations": associations.person_associations,
     "fatal_vs_all_distribution": associations.fatal_vs_all_distribution,
     "severity_profiles": associations.severity_profiles,
+    "speed_zone_lethality": associations.speed_zone_lethality,
+    "protection_injury_rates": associations.protection_injury_rates,
     "tune_tree_depth": classification.tune_tree_depth,
     "tree_study": classification.tree_study,
     "tune_forest_grid": classification.tune_forest_grid,

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadtoll.functions import codebooks as cb
@@ -107,8 +107,6 @@ def fatal_ratio_ols(spark: SparkSession, data_dir: str) -> DataFrame:
 def mi_ranking(table: DataFrame, features: list[str], label: str = LABEL) -> DataFrame:
     """Features ranked by exact MI with the label (ties by name)."""
     mi = stats.mutual_information(table, features, [label], drop_nulls_in=[])
-    from pyspark.sql import Window
-
     rank = F.row_number().over(Window.orderBy(F.desc("mi"), F.asc("feature")))
     return mi.select("feature", "mi").withColumn("rank", rank.cast("int"))
 
@@ -167,3 +165,50 @@ def severity_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     prof = aggregates.cluster_profile(acc, "severity", PROFILE_MEASURES)
     return prof.select("severity", F.col("column_name").alias("measure"), "mean", "median", "std_dev", "min", "max",
                        F.col("count").cast("long"))
+
+
+WILSON_Z = 1.959963984540054  # two-sided 95% normal quantile
+
+
+def wilson_bounds(successes: str, trials: str, z: float = WILSON_Z):
+    """Wilson score interval (lower, upper) for a binomial share, as Column expressions."""
+    n = F.col(trials).cast("double")
+    p = F.col(successes).cast("double") / n
+    z2 = z * z
+    centre = (p + F.lit(z2) / (2 * n)) / (1 + F.lit(z2) / n)
+    half = F.lit(z) * F.sqrt(p * (1 - p) / n + F.lit(z2) / (4 * n * n)) / (1 + F.lit(z2) / n)
+    return centre - half, centre + half
+
+
+def speed_zone_lethality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lethal share of accidents per known speed zone, with a 95% Wilson interval.
+
+    Accidents with a known speed zone (not null, 777 or 999); lethal means at
+    least one person killed.  Shows how the risk of a death rises with the
+    speed limit, with the uncertainty of each zone's share.
+    """
+    acc = read(spark, data_dir, "accident").where(
+        F.col("speed_zone").isNotNull() & ~F.col("speed_zone").isin(cb.SPEED_SENTINELS))
+    counts = acc.groupBy("speed_zone").agg(
+        F.count(F.lit(1)).alias("accidents"), F.count_if(F.col("no_persons_killed") > 0).alias("lethal_accidents"))
+    lower, upper = wilson_bounds("lethal_accidents", "accidents")
+    return counts.select("speed_zone", "accidents", "lethal_accidents",
+                         (F.col("lethal_accidents") / F.col("accidents")).alias("lethal_share"),
+                         lower.alias("share_lower"), upper.alias("share_upper"))
+
+
+def protection_injury_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Death and serious-injury shares per known enclosure x protection class.
+
+    Persons whose enclosure and protection are both known (no imputation) and
+    whose injury level is known; ``killed_share`` is inj_level 1 and
+    ``serious_share`` inj_level 1 or 2, each over the group's persons.
+    """
+    persons = person_mi_input(spark, data_dir).where(
+        F.col("in_metal_box").isNotNull() & F.col("unprotected").isNotNull() & F.col("inj_level").isNotNull())
+    counts = persons.groupBy("in_metal_box", "unprotected").agg(
+        F.count(F.lit(1)).alias("persons"), F.count_if(F.col("inj_level") == 1).alias("killed"),
+        F.count_if(F.col("inj_level") <= 2).alias("killed_or_serious"))
+    return counts.select("in_metal_box", "unprotected", "persons", "killed", "killed_or_serious",
+                         (F.col("killed") / F.col("persons")).alias("killed_share"),
+                         (F.col("killed_or_serious") / F.col("persons")).alias("serious_share"))
