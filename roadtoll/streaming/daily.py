@@ -40,7 +40,7 @@ def run_daily_stream(spark: SparkSession, source_dir: str, work_dir: str, file_p
 
     query = (daily_counts(stream).writeStream.outputMode("complete")
              .foreachBatch(publish)
-             .option("checkpointLocation", f"{work_dir}/checkpoint")
+             .option("checkpointLocation", f"{work_dir}/stream_checkpoint")
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()

@@ -61,7 +61,7 @@ def run_revision_stream(spark: SparkSession, feed_dir: str, work_dir: str,
               .dropDuplicates(["update_id"]))
     query = (stream.writeStream
              .foreachBatch(lambda df, batch_id: fold_batch(spark, state_dir, df, batch_id))
-             .option("checkpointLocation", f"{work_dir}/checkpoint")
+             .option("checkpointLocation", f"{work_dir}/stream_checkpoint")
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
