@@ -16,13 +16,31 @@ from roadtoll.sources import sinks
 CRASH_TABLES = ["accident", "person", "vehicle", "holiday_calendar"]
 
 
-def profile_columns(df: DataFrame, table_name: str, tokens=tuple(cb.PROFILE_TOKENS)) -> DataFrame:
+def profile_columns(df: DataFrame, table_name: str, tokens=tuple(cb.PROFILE_TOKENS),
+                    approx_distinct: bool = False, rsd: float = 0.02) -> DataFrame:
     """Per column: rows, nulls, blank texts, missing-value tokens and distinct non-null values.
 
-    Values are first counted per (column, value), which pre-reduces repeated
-    values on the map side, then summed per column.
+    Exact mode counts values per (column, value) first, which pre-reduces
+    repeated values on the map side, then sums per column; its shuffle
+    carries every distinct value of every column.  ``approx_distinct=True``
+    computes everything in one pass of fixed-size aggregates instead, with
+    HyperLogLog++ distinct counts (relative standard deviation ``rsd``).
     """
     strings = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+    metrics = ("rows", "nulls", "blanks", "tokens", "distinct_values")
+    if approx_distinct:
+        aggs = []
+        for c in df.columns:
+            text = c in strings
+            aggs += [F.count(F.lit(1)).alias(f"{c}|rows"), F.count_if(F.col(c).isNull()).alias(f"{c}|nulls"),
+                     (F.count_if(F.col(c).rlike(r"^\s*$")) if text else F.lit(0)).alias(f"{c}|blanks"),
+                     (F.count_if(F.col(c).isin(list(tokens))) if text else F.lit(0)).alias(f"{c}|tokens"),
+                     F.approx_count_distinct(c, rsd).alias(f"{c}|distinct_values")]
+        wide = df.agg(*aggs)
+        long = wide.select(F.explode(F.array(*[
+            F.struct(F.lit(c).alias("column_name"), *[F.col(f"`{c}|{m}`").cast("long").alias(m) for m in metrics])
+            for c in df.columns])).alias("p")).select("p.*")
+        return long.select(F.lit(table_name).alias("table_name"), "column_name", *metrics)
     counted = (long_values(df, df.columns, "string")
                .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("c")))
     is_text = F.col("column_name").isin(strings) if strings else F.lit(False)
@@ -32,8 +50,7 @@ def profile_columns(df: DataFrame, table_name: str, tokens=tuple(cb.PROFILE_TOKE
         F.sum(F.when(is_text & F.col("value").rlike(r"^\s*$"), F.col("c")).otherwise(0)).alias("blanks"),
         F.sum(F.when(is_text & F.col("value").isin(list(tokens)), F.col("c")).otherwise(0)).alias("tokens"),
         F.count("value").alias("distinct_values"),
-    ).select(F.lit(table_name).alias("table_name"), "column_name",
-             *[F.col(c).cast("long").alias(c) for c in ("rows", "nulls", "blanks", "tokens", "distinct_values")])
+    ).select(F.lit(table_name).alias("table_name"), "column_name", *[F.col(c).cast("long").alias(c) for c in metrics])
 
 
 def validate_crash_extracts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -332,3 +332,16 @@ def test_mixed_units_scales_nmi_by_ln2(spark):
     plain = stats.mutual_information(df, ["x"], ["y"]).collect()[0]
     mixed = stats.mutual_information(df, ["x"], ["y"], mixed_units=True).collect()[0]
     assert mixed["nmi"] == pytest.approx(plain["nmi"] * math.log(2))
+
+
+def test_approximate_profile_agrees_with_exact(spark, odd):
+    from roadtoll.plans import quality
+
+    df = spark.read.parquet(f"{odd}/accident.parquet")
+    exact = {r["column_name"]: r for r in quality.profile_columns(df, "accident").collect()}
+    approx = {r["column_name"]: r for r in quality.profile_columns(df, "accident", approx_distinct=True).collect()}
+    assert set(exact) == set(approx)
+    for c, e in exact.items():
+        a = approx[c]
+        assert (a["rows"], a["nulls"], a["blanks"], a["tokens"]) == (e["rows"], e["nulls"], e["blanks"], e["tokens"])
+        assert abs(a["distinct_values"] - e["distinct_values"]) <= 0.1 * e["distinct_values"] + 1
