@@ -262,3 +262,27 @@ def test_forest_study_and_scoring_laws(spark, sf001):
     auc = (ranks[scored.is_lethal == 1].sum() - len(pos) * (len(pos) + 1) / 2) / (len(pos) * len(neg))
     assert auc > 0.7
     assert ((scored.probability >= 0.5).astype(int) == scored.predicted).all()
+
+
+def test_cluster_exports_round_trip(spark, sf001):
+    import json
+
+    from roadtoll.plans.io import output_dir
+    from roadtoll.sources import sinks
+
+    rows = clustering.time_clusters_raw(spark, sf001).toPandas()
+    root = output_dir(spark, sf001, "time_clusters_raw")
+    files = spark.read.option("header", True).option("inferSchema", True).csv(
+        sinks.latest_version(spark, f"{root}/clusters")).toPandas()
+    assert len(files) == len(rows)
+    assert sorted(files.cluster.unique()) == sorted(rows.cluster.unique())
+    merged = files.merge(rows, on=["hour", "day_of_week"], suffixes=("_file", ""))
+    assert (merged.cluster_file == merged.cluster).all()
+    profiles = spark.read.text(sinks.latest_version(spark, f"{root}/profiles")).toPandas()
+    assert len(profiles) == rows.cluster.nunique()
+    for text in profiles.value:
+        stats = json.loads(text)
+        assert set(stats) == {"hour", "day_of_week", "killed"}
+        assert set(stats["killed"]) == {"mean", "median", "std_dev", "min", "max", "count"}
+    counts = sorted(json.loads(t)["hour"]["count"] for t in profiles.value)
+    assert counts == sorted(rows.groupby("cluster").size().astype(float).tolist())
