@@ -7,7 +7,7 @@ number of distinct points, not rows.  After MLlib's fit, Lloyd steps on
 the weighted points run until no point changes cluster, so every row is
 nearest the mean of its own cluster.  Rows are labelled with a
 nearest-centre column expression; centres (k x d numbers) are the only
-values that reach the driver.
+values that reach the Spark driver.
 """
 
 from __future__ import annotations

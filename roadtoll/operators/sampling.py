@@ -8,7 +8,7 @@ are bucketed by ``floor(u * B)``, a small table of counts per (class,
 bucket) gives each bucket's starting offset, and ``row_number`` runs inside
 each (class, bucket).  Because u is uniform, buckets are even, and B grows
 with the largest class so that no task ranks more than about
-``rows_per_bucket`` rows.  Only class counts reach the driver.
+``rows_per_bucket`` rows.  Only class counts reach the Spark driver.
 
 The class counts need one pass over the input before the sample is built.
 So that the input plan runs once, it is persisted for the count, the result
@@ -35,7 +35,7 @@ ROWS_PER_BUCKET = 1_000_000
 
 
 def class_counts(df: DataFrame, label: str) -> dict:
-    """Rows per class; the only values that reach the driver."""
+    """Rows per class; the only values that reach the Spark driver."""
     return {r[0]: r[1] for r in df.groupBy(label).count().collect()}
 
 

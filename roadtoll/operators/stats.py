@@ -224,7 +224,7 @@ def ols(df: DataFrame, y: str, xs: Sequence[str]):
 
     The cross-product matrix X'X, X'y and y'y are summed in one aggregation
     over the cluster (rows with any null dropped); only that (p+1)^2 block
-    reaches the driver, where the small system is solved; a second pass
+    reaches the Spark driver, where the small system is solved; a second pass
     gives the residual moments.  Returns (terms, model) as plain Python:
     ``terms`` lists (name, coef, std_err, t, p_value) with the intercept
     first; ``model`` holds n, r2, adj_r2, f_stat, log_likelihood, rss, aic,
