@@ -11,6 +11,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from roadtoll.functions import codebooks as cb
 from roadtoll.functions import columns as C
@@ -30,8 +31,13 @@ MERGED_SEED = 100
 
 def export_clusters(df: DataFrame, root: str, cols: list[str], sort_by: list[str], ascending: bool,
                     cluster: str = "cluster", extra: list[str] | None = None) -> None:
-    """Write per-cluster rows and per-cluster profiles of the rounded values."""
-    rounded = df.select(*[C.round_half_even(c, 2).alias(c) if c in cols else F.col(c)
+    """Write per-cluster rows and per-cluster profiles of the rounded values.
+
+    Floating-point columns are rounded half-even to two places; integer
+    columns keep their type.
+    """
+    floating = {f.name for f in df.schema.fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))}
+    rounded = df.select(*[C.round_half_even(c, 2).alias(c) if c in cols and c in floating else F.col(c)
                           for c in df.columns])
     sinks.write_clusters(rounded.select(*cols, *(extra or []), cluster), f"{root}/clusters", cluster, sort_by, ascending)
     profile = aggregates.cluster_profile(rounded, cluster, cols)

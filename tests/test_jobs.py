@@ -286,3 +286,13 @@ def test_cluster_exports_round_trip(spark, sf001):
         assert set(stats["killed"]) == {"mean", "median", "std_dev", "min", "max", "count"}
     counts = sorted(json.loads(t)["hour"]["count"] for t in profiles.value)
     assert counts == sorted(rows.groupby("cluster").size().astype(float).tolist())
+
+
+def test_hazard_export_keeps_integer_columns(spark, sf0001):
+    from roadtoll.plans.io import output_dir
+    from roadtoll.sources import sinks
+
+    clustering.hazard_clusters(spark, sf0001)
+    folder = sinks.latest_version(spark, f"{output_dir(spark, sf0001, 'hazard_clusters')}/clusters")
+    first = next(line for line in spark.read.text(folder).toPandas().value if not line.startswith("unprotected"))
+    assert all("." not in v for v in first.split(",")[:7])
