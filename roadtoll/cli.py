@@ -72,6 +72,8 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "severity_profiles": associations.severity_profiles,
     "speed_zone_lethality": associations.speed_zone_lethality,
     "protection_injury_rates": associations.protection_injury_rates,
+    "injury_severity_by_seat": associations.injury_severity_by_seat,
+    "vehicle_age_severity": associations.vehicle_age_severity,
     "tune_tree_depth": classification.tune_tree_depth,
     "tree_study": classification.tree_study,
     "tune_forest_grid": classification.tune_forest_grid,

@@ -212,3 +212,46 @@ def protection_injury_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.select("in_metal_box", "unprotected", "persons", "killed", "killed_or_serious",
                          (F.col("killed") / F.col("persons")).alias("killed_share"),
                          (F.col("killed_or_serious") / F.col("persons")).alias("serious_share"))
+
+
+def injury_severity_by_seat(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Death and serious-injury shares per seating position and known protection class.
+
+    Persons normalised as in the cleaning step (a blank seat is the driver's,
+    missing-value tokens are null); seat and protection must be known and the
+    injury level present.  Compares front and rear seats, belted or not.
+    """
+    persons = crash.normalize_persons(read(spark, data_dir, "person")).withColumn(
+        "unprotected", crash.protection("helmet_belt_worn"))
+    known = persons.where(F.col("seating_position").isNotNull() & F.col("unprotected").isNotNull()
+                          & F.col("inj_level").isNotNull())
+    counts = known.groupBy("seating_position", "unprotected").agg(
+        F.count(F.lit(1)).alias("persons"), F.count_if(F.col("inj_level") == 1).alias("killed"),
+        F.count_if(F.col("inj_level") <= 2).alias("killed_or_serious"))
+    return counts.select("seating_position", "unprotected", "persons", "killed", "killed_or_serious",
+                         (F.col("killed") / F.col("persons")).alias("killed_share"),
+                         (F.col("killed_or_serious") / F.col("persons")).alias("serious_share"))
+
+
+VEHICLE_AGE_BAND_YEARS = 5
+
+
+def vehicle_age_severity(spark: SparkSession, data_dir: str, band_years: int = VEHICLE_AGE_BAND_YEARS) -> DataFrame:
+    """Fatal-crash share of vehicles per age band at the time of the crash.
+
+    Age = crash year - year of manufacture (vehicles with both known and an
+    age of 0 or more), grouped in bands of ``band_years``; a vehicle counts
+    as in a fatal crash when its accident has severity 1.  Vehicle rows are
+    joined to their accident's year and severity, one row per accident.
+    """
+    acc = read(spark, data_dir, "accident").select(
+        "accident_no", F.year(C.parse_date("accident_date", "yyyy-MM-dd")).alias("crash_year"), "severity")
+    veh = read(spark, data_dir, "vehicle").select("accident_no", "vehicle_year_manuf").where(
+        F.col("vehicle_year_manuf").isNotNull())
+    joined = veh.join(acc, "accident_no", "inner").withColumn(
+        "age", F.col("crash_year") - F.col("vehicle_year_manuf").cast("int")).where(F.col("age") >= 0)
+    banded = joined.withColumn("age_band_start", (F.floor(F.col("age") / band_years) * band_years).cast("int"))
+    counts = banded.groupBy("age_band_start").agg(
+        F.count(F.lit(1)).alias("vehicles"), F.count_if(F.col("severity") == 1).alias("fatal_vehicles"))
+    return counts.select("age_band_start", (F.col("age_band_start") + band_years - 1).alias("age_band_end"),
+                         "vehicles", "fatal_vehicles", (F.col("fatal_vehicles") / F.col("vehicles")).alias("fatal_share"))
