@@ -103,23 +103,28 @@ def one_per_key(df: DataFrame, keys: Sequence[str], value: str, how: str = "min"
     return df.groupBy(*keys).agg(agg.alias(value))
 
 
-def lookup_join(df: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+NULL_KEY_SALTS = 1024
+
+
+def lookup_join(df: DataFrame, table: DataFrame, keys: Sequence[str], salts: int = NULL_KEY_SALTS) -> DataFrame:
     """Left equi-join of a one-row-per-key table; never multiplies rows.
 
-    Rows with a null key can never match, so they bypass the join and get
-    nulls directly: a shuffle would send every null key to the same reduce
-    task, which turns unmatched rows (pedestrians without a vehicle, say)
-    into one hot partition.  The planner picks the join strategy for the
-    rest; both sides are large in general, so no broadcast is forced, and
-    adaptive execution splits any remaining skewed key.
+    Null keys never match, but a shuffle would hash them all to one reduce
+    task, turning unmatched rows (pedestrians without a vehicle, say) into
+    one hot partition.  The join therefore also matches on a salt column:
+    0 on every row of ``table`` and of rows with a full key, and a
+    deterministic hash bucket (1..``salts``) of the row's contents for rows
+    with a null key.  Those rows spread over many partitions and still match
+    nothing.  The input is scanned once.  Identical copies share a bucket;
+    adaptive execution splits any partition that stays skewed.
     """
     keys = list(keys)
+    salt = "__null_salt"
     has_key = None
     for k in keys:
         cond = F.col(k).isNotNull()
         has_key = cond if has_key is None else has_key & cond
-    extra = [f for f in table.schema.fields if f.name not in keys]
-    matched = df.where(has_key).join(table, on=keys, how="left")
-    unmatched = df.where(~has_key).select(
-        *df.columns, *[F.lit(None).cast(f.dataType).alias(f.name) for f in extra])
-    return matched.unionByName(unmatched)
+    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(salts)) + 1
+    left = df.withColumn(salt, F.when(has_key, F.lit(0)).otherwise(bucket).cast("int"))
+    right = table.withColumn(salt, F.lit(0))
+    return left.join(right, on=[*keys, salt], how="left").drop(salt)

@@ -345,3 +345,13 @@ def test_approximate_profile_agrees_with_exact(spark, odd):
         a = approx[c]
         assert (a["rows"], a["nulls"], a["blanks"], a["tokens"]) == (e["rows"], e["nulls"], e["blanks"], e["tokens"])
         assert abs(a["distinct_values"] - e["distinct_values"]) <= 0.1 * e["distinct_values"] + 1
+
+
+def test_lookup_join_null_keys_never_match_and_rows_never_multiply(spark):
+    left = spark.createDataFrame([("a", "A", 1), ("a", None, 2), (None, "A", 3), ("a", None, 2), ("b", "B", 4)],
+                                 "accident_no string, vehicle_id string, n int")
+    table = spark.createDataFrame([("a", "A", 10), ("b", "B", 20), (None, None, 99)],
+                                  "accident_no string, vehicle_id string, vehicle_type int")
+    out = cleaning.lookup_join(left, table, ["accident_no", "vehicle_id"]).orderBy("n").collect()
+    assert [(r["n"], r["vehicle_type"]) for r in out] == [(1, 10), (2, None), (2, None), (3, None), (4, 20)]
+    assert out[0].asDict().keys() == {"accident_no", "vehicle_id", "n", "vehicle_type"}
