@@ -4,8 +4,10 @@ A streaming aggregation keyed by date keeps its running totals in the
 state store under the stream checkpoint, so a restart neither loses nor
 double-counts rows, and rows for old dates that arrive late still add to
 their date (there is no watermark; the state holds one row per calendar
-day, which stays small).  Each micro-batch publishes the full table of
-totals as a version named after the batch id.
+day).  In update mode each micro-batch emits only the dates whose totals
+changed; they are appended, tagged with the batch id, as a version named
+after the batch id, so a replayed batch rewrites the same version.  The
+daily table is the newest total per date across committed versions.
 """
 
 from __future__ import annotations
@@ -18,6 +20,8 @@ from roadtoll.plans.io import output_dir
 from roadtoll.sources import sinks
 from roadtoll.sources.tables import ACCIDENT_SCHEMA
 
+TOTALS = ["accidents", "fatal_accidents", "persons_killed"]
+
 
 def daily_counts(accidents: DataFrame) -> DataFrame:
     """Accidents, fatal accidents and deaths per readable accident date."""
@@ -30,32 +34,40 @@ def daily_counts(accidents: DataFrame) -> DataFrame:
 
 
 def run_daily_stream(spark: SparkSession, source_dir: str, work_dir: str, file_pattern: str = "accident.parquet") -> str:
-    """Fold every available accident file of ``source_dir`` into the daily totals; return the table folder."""
-    table_dir = f"{work_dir}/daily"
+    """Fold every available accident file of ``source_dir`` into the daily totals; return the log folder."""
+    log_dir = f"{work_dir}/daily_changes"
     stream = (spark.readStream.schema(ACCIDENT_SCHEMA).option("pathGlobFilter", file_pattern)
               .option("maxFilesPerTrigger", 1).parquet(source_dir))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        sinks.publish_table(batch, table_dir, version=f"{batch_id:012d}")
+        sinks.publish_table(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), log_dir,
+                            version=f"{batch_id:012d}")
 
-    query = (daily_counts(stream).writeStream.outputMode("complete")
+    query = (daily_counts(stream).writeStream.outputMode("update")
              .foreachBatch(publish)
-             .option("checkpointLocation", f"{work_dir}/stream_checkpoint")
+             .option("checkpointLocation", f"{work_dir}/daily_totals_checkpoint")
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
-    return table_dir
+    return log_dir
+
+
+def daily_table(spark: SparkSession, log_dir: str) -> DataFrame | None:
+    """Newest running totals per date over every committed version, or None."""
+    versions = sinks.committed_versions(spark, log_dir)
+    if not versions:
+        return None
+    changes = spark.read.parquet(*[f"{log_dir}/{v}" for v in versions])
+    newest = changes.groupBy("accident_date").agg(
+        F.max(F.struct("batch_id", *TOTALS)).alias("t"))
+    return newest.select("accident_date", *[F.col(f"t.{c}").alias(c) for c in TOTALS])
 
 
 def daily_fatality_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running daily counts of accidents, fatal accidents and deaths."""
     work_dir = output_dir(spark, data_dir, "daily_fatality_stream")
-    table_dir = run_daily_stream(spark, data_dir, work_dir)
-    path = sinks.latest_version(spark, table_dir)
-    if path is None:
-        return daily_counts(spark.createDataFrame([], ACCIDENT_SCHEMA)).select(
-            "accident_date", "accidents", "fatal_accidents",
-            F.coalesce(F.col("persons_killed"), F.lit(0)).cast("long").alias("persons_killed"))
-    return spark.read.parquet(path).select(
-        "accident_date", "accidents", "fatal_accidents",
-        F.coalesce(F.col("persons_killed"), F.lit(0)).cast("long").alias("persons_killed"))
+    table = daily_table(spark, run_daily_stream(spark, data_dir, work_dir))
+    if table is None:
+        table = daily_counts(spark.createDataFrame([], ACCIDENT_SCHEMA))
+    return table.select("accident_date", "accidents", "fatal_accidents",
+                        F.coalesce(F.col("persons_killed"), F.lit(0)).cast("long").alias("persons_killed"))

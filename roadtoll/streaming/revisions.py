@@ -1,25 +1,24 @@
 """Streaming upsert of the revision feed into the accident table.
 
-The feed is read as a file stream in arrival order, in any batching.  The
-job keeps, as its state, the latest message per accident ordered by
-(revised_at, update_id).  Each micro-batch folds its messages into the
-state by taking that maximum again and writes the new state as a version
-named after the batch id.  Taking a maximum is idempotent and
-order-free, so
+The feed is read as a file stream in arrival order, in any batching.  A
+streaming aggregation keeps, in Spark's state store, the latest message per
+accident: the maximum of a struct led by (revised_at, update_id).  Taking a
+maximum is idempotent and order-free, so
 
 * a repeated message (same update_id) changes nothing the second time,
 * a late message older than the applied one loses the comparison,
-* a batch replayed after a restart starts again from the state of the
-  previous batch id and writes the same version.
 
-Stream progress (which files were read) lives in the stream checkpoint in
-the shared folder, so a restart neither loses nor re-reads messages.  The
-current accident table is the base accident table merged with the state,
-published when the available messages are processed.
+and no separate de-duplication state is needed.  In update mode each
+micro-batch emits only the accidents whose latest message changed; they are
+appended to a change log as a version named after the batch id.  A batch
+replayed after a restart rewrites the same version with the same rows, and
+a version without its commit marker is never read.  Stream progress and
+the state live under the stream checkpoint in the shared folder, so a
+restart neither loses nor re-applies messages.
 
-The state holds one row per revised accident and is rewritten each batch;
-on a table format with MERGE support the fold would update only the
-touched keys.
+The current accident table is the base table merged with the latest change
+per accident.  Work per batch is proportional to the batch, not to the
+table.  For very many keys, configure the RocksDB state store provider.
 """
 
 from __future__ import annotations
@@ -32,51 +31,57 @@ from roadtoll.plans.revisions import ORDER, REVISED_COLUMNS, latest_revisions, m
 from roadtoll.sources import sinks
 from roadtoll.sources.tables import REVISION_SCHEMA
 
-STATE_COLUMNS = ["accident_no", *ORDER, "op", *REVISED_COLUMNS]
+LATEST_FIELDS = [*ORDER, "op", *REVISED_COLUMNS]
 
 
-def fold_batch(spark: SparkSession, state_dir: str, batch: DataFrame, batch_id: int) -> None:
-    """Fold one micro-batch into the latest-message state and commit it as version ``batch_id``."""
-    version = f"{batch_id:012d}"
-    previous = sinks.latest_version(spark, state_dir, before=version)
-    messages = batch.select(*STATE_COLUMNS)
-    if previous is not None:
-        messages = messages.unionByName(spark.read.parquet(previous).select(*STATE_COLUMNS))
-    latest = F.max(F.struct(*[F.col(c) for c in ORDER], *[F.col(c) for c in ["op", *REVISED_COLUMNS]]))
-    state = messages.groupBy("accident_no").agg(latest.alias("m")).select(
-        "accident_no", *[F.col(f"m.{c}").alias(c) for c in [*ORDER, "op", *REVISED_COLUMNS]])
-    sinks.publish_table(state, state_dir, version=version)
+def latest_struct() -> F.Column:
+    return F.max(F.struct(*[F.col(c) for c in LATEST_FIELDS])).alias("m")
+
+
+def flatten_latest(df: DataFrame) -> DataFrame:
+    return df.select("accident_no", *[F.col(f"m.{c}").alias(c) for c in LATEST_FIELDS])
 
 
 def run_revision_stream(spark: SparkSession, feed_dir: str, work_dir: str,
                         file_pattern: str = "accident_revision*.parquet") -> str:
-    """Process every available message file of the feed into the state; return the state folder.
+    """Fold every available message file of the feed into the change log; return its folder.
 
     The feed is the files of ``feed_dir`` matching ``file_pattern``; new
     files that arrive later are picked up by the next run.
     """
-    state_dir = f"{work_dir}/state"
+    log_dir = f"{work_dir}/changes"
     stream = (spark.readStream.schema(REVISION_SCHEMA).option("pathGlobFilter", file_pattern)
-              .option("maxFilesPerTrigger", 1).parquet(feed_dir)
-              .dropDuplicates(["update_id"]))
-    query = (stream.writeStream
-             .foreachBatch(lambda df, batch_id: fold_batch(spark, state_dir, df, batch_id))
-             .option("checkpointLocation", f"{work_dir}/stream_checkpoint")
+              .option("maxFilesPerTrigger", 1).parquet(feed_dir))
+    latest = stream.groupBy("accident_no").agg(latest_struct())
+
+    def append_changes(batch: DataFrame, batch_id: int) -> None:
+        sinks.publish_table(flatten_latest(batch), log_dir, version=f"{batch_id:012d}")
+
+    query = (latest.writeStream.outputMode("update")
+             .foreachBatch(append_changes)
+             .option("checkpointLocation", f"{work_dir}/latest_message_checkpoint")
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
-    return state_dir
+    return log_dir
+
+
+def latest_from_log(spark: SparkSession, log_dir: str) -> DataFrame | None:
+    """Latest message per accident over every committed change-log version, or None."""
+    versions = sinks.committed_versions(spark, log_dir)
+    if not versions:
+        return None
+    changes = spark.read.parquet(*[f"{log_dir}/{v}" for v in versions])
+    return flatten_latest(changes.groupBy("accident_no").agg(latest_struct()))
 
 
 def stream_revision_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the revision feed, read as a stream, to the accident table; return the current table."""
     work_dir = output_dir(spark, data_dir, "stream_revision_upsert")
-    state_dir = run_revision_stream(spark, data_dir, work_dir)
-    accidents = read(spark, data_dir, "accident")
-    state_path = sinks.latest_version(spark, state_dir)
-    if state_path is None:
-        current = merge_revisions(accidents, latest_revisions(spark.createDataFrame([], REVISION_SCHEMA)))
-    else:
-        current = merge_revisions(accidents, spark.read.parquet(state_path))
+    log_dir = run_revision_stream(spark, data_dir, work_dir)
+    latest = latest_from_log(spark, log_dir)
+    if latest is None:
+        latest = latest_revisions(spark.createDataFrame([], REVISION_SCHEMA))
+    current = merge_revisions(read(spark, data_dir, "accident"), latest)
     path = sinks.publish_table(current, f"{work_dir}/accident_current")
     return spark.read.parquet(path)

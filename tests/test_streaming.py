@@ -7,7 +7,6 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from roadtoll.plans.sql import reference_sql
-from roadtoll.sources import sinks
 from roadtoll.streaming import daily, revisions
 from tests.compare import assert_same_rows, duckdb_result
 
@@ -35,8 +34,8 @@ def test_revision_stream_matches_batch_merge_after_restart(spark, odd, tmp_path)
     work = str(tmp_path / "work")
     revisions.run_revision_stream(spark, str(data), work)
     _write(_rows(feed, extra_idx), data / "accident_revision-3.parquet")
-    revisions.run_revision_stream(spark, str(data), work)
-    state = spark.read.parquet(sinks.latest_version(spark, f"{work}/state"))
+    log_dir = revisions.run_revision_stream(spark, str(data), work)
+    state = revisions.latest_from_log(spark, log_dir)
     from roadtoll.plans.revisions import merge_revisions
     from roadtoll.sources.tables import read_table
 
@@ -71,8 +70,8 @@ def test_daily_stream_counts_late_rows_once_across_restarts(spark, odd, tmp_path
     daily.run_daily_stream(spark, str(data), work, file_pattern="accident-*.parquet")
     _write(parts[1], data / "accident-2.parquet")
     _write(parts[2], data / "accident-3.parquet")
-    table = daily.run_daily_stream(spark, str(data), work, file_pattern="accident-*.parquet")
-    got = spark.read.parquet(sinks.latest_version(spark, table)).toPandas()
+    log_dir = daily.run_daily_stream(spark, str(data), work, file_pattern="accident-*.parquet")
+    got = daily.daily_table(spark, log_dir).toPandas()
     got["persons_killed"] = got["persons_killed"].fillna(0)
     _write(acc, data / "accident.parquet")
     want = duckdb_result(str(data), reference_sql()["daily_fatality_stream"])
