@@ -184,7 +184,7 @@ def trend_lines(df: DataFrame, xs: Sequence[str], y: str) -> DataFrame:
 def _student_t_sf(t: float, dof: float) -> float:
     """Two-sided p-value of Student's t via the regularised incomplete beta."""
     if dof <= 0 or not math.isfinite(t):
-        return float("nan") if not math.isfinite(t) else float("nan")
+        return float("nan")
     x = dof / (dof + t * t)
     return _betainc(dof / 2.0, 0.5, x)
 

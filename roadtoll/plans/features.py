@@ -168,12 +168,11 @@ def lethality_table(spark: SparkSession, data_dir: str, seed: int = crash.DEFAUL
         C.cyclic_cos(C.parse_hour("accident_time"), 24).alias("hour_cos"),
         C.flag(F.col("no_persons_killed") > 0).alias(LABEL),
     )
-    # Weekday flags come from the weekday name, as in the one-hot encoding.
-    cols = ["accident_no", *LETHALITY_FEATURES, LABEL]
-    table = table.select(*[c for c in cols if c in table.columns])
+    # Columns in feature order; the weekday flags come from the weekday name.
+    table = table.select("accident_no", *LETHALITY_FEATURES, LABEL)
     if not balanced:
-        return table.select(*cols)
-    return sampling.downsample_negatives(table, LABEL, ["accident_no"], seed, tag="balance").select(*cols)
+        return table
+    return sampling.downsample_negatives(table, LABEL, ["accident_no"], seed, tag="balance")
 
 
 def lethality_features(spark: SparkSession, data_dir: str) -> DataFrame:
