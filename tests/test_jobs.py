@@ -296,3 +296,31 @@ def test_hazard_export_keeps_integer_columns(spark, sf0001):
     folder = sinks.latest_version(spark, f"{output_dir(spark, sf0001, 'hazard_clusters')}/clusters")
     first = next(line for line in spark.read.text(folder).toPandas().value if not line.startswith("unprotected"))
     assert all("." not in v for v in first.split(",")[:7])
+
+
+def test_complete_twins_have_no_nulls_and_match_pandas(spark, odd):
+    from roadtoll.plans.io import output_dir
+    from roadtoll.sources import sinks
+
+    out = {r["table_name"]: r["rows"] for r in preprocess.preprocess_crash_tables(spark, odd).collect()}
+    root = output_dir(spark, odd, "preprocess_crash_tables")
+    for table in ("cleaned_vehicle", "cleaned_person", "cleaned_accident"):
+        full = sinks.read_published(spark, f"{root}/{table}").toPandas()
+        twin = sinks.read_published(spark, f"{root}/{table}_complete").toPandas()
+        assert not twin.isna().any().any()
+        assert len(twin) == len(full.dropna()) == out[f"{table}_complete"]
+        assert len(full) == out[table]
+
+
+def test_quarantine_splits_every_row_once(spark, odd):
+    from roadtoll.plans.io import output_dir
+    from roadtoll.sources import sinks
+
+    bad = quality.quarantine_accident_rows(spark, odd).toPandas()
+    root = output_dir(spark, odd, "quarantine_accident_rows")
+    good = sinks.read_published(spark, f"{root}/accepted").toPandas()
+    raw = pd.read_parquet(f"{odd}/accident.parquet")
+    assert len(good) + len(bad) == len(raw)
+    assert set(good.accident_no).isdisjoint(set(bad.accident_no))
+    assert list(good.columns) == list(raw.columns)
+    assert all(list(r) == sorted(set(r)) and len(r) > 0 for r in bad.reasons)
