@@ -63,11 +63,10 @@ def publish_table(df: DataFrame, table_dir: str, fmt: str = "parquet", partition
     """Write ``df`` as a new committed version of the table; return its folder.
 
     ``version`` names the version explicitly (for example a stream's batch
-    id, zero-padded so names sort in order); an unfinished earlier attempt at
-    that version is overwritten.
+    id, zero-padded so names sort in order); the folder must not exist yet.
     """
     path = f"{table_dir.rstrip('/')}/v={version}" if version else new_version_dir(table_dir)
-    writer = df.write.mode("overwrite" if version else "errorifexists").format(fmt)
+    writer = df.write.mode("errorifexists").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if fmt == "csv":

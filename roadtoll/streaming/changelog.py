@@ -1,0 +1,79 @@
+"""Append-only change logs written by streaming micro-batches.
+
+Each micro-batch appends the rows whose state changed as a version folder
+``v=<batch id, 12 digits>-<unique suffix>``; Spark's ``_SUCCESS`` marker
+commits it.  A batch replayed after a restart finds its committed version
+and writes nothing, so replays are idempotent; an unfinished attempt is
+never read and never deleted.  Every ``compact_every`` batches the latest
+row per key over the log is written as a compacted version
+``v=<batch id>c-<suffix>``; readers take the newest compacted version plus
+the batch versions after it, so a read never scans more than
+``compact_every`` batch versions.
+"""
+
+from __future__ import annotations
+
+import time
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from roadtoll.sources import sinks
+
+COMPACT_EVERY = 50
+
+
+def _batch_of(version: str) -> str:
+    return version[len("v="):].split("-", 1)[0]
+
+
+def _suffix() -> str:
+    return f"{time.time_ns():x}"
+
+
+def committed_batches(spark: SparkSession, log_dir: str) -> list[str]:
+    return sinks.committed_versions(spark, log_dir)
+
+
+def append(spark: SparkSession, df: DataFrame, log_dir: str, batch_id: int) -> None:
+    """Commit ``df`` as the version of ``batch_id`` unless that batch is already committed."""
+    tag = f"{batch_id:012d}"
+    if any(_batch_of(v) == tag for v in committed_batches(spark, log_dir)):
+        return
+    sinks.publish_table(df, log_dir, version=f"{tag}-{_suffix()}")
+
+
+def live_versions(spark: SparkSession, log_dir: str) -> list[str]:
+    """Newest compacted version (if any) and every committed batch version after it."""
+    versions = committed_batches(spark, log_dir)
+    compacted = [v for v in versions if _batch_of(v).endswith("c")]
+    if not compacted:
+        return versions
+    base = compacted[-1]
+    done = _batch_of(base)[:-1]
+    return [base] + [v for v in versions if not _batch_of(v).endswith("c") and _batch_of(v) > done]
+
+
+def latest(spark: SparkSession, log_dir: str, key: Sequence[str], order: Sequence[str],
+           values: Sequence[str]) -> DataFrame | None:
+    """The row with the greatest ``order`` per ``key`` over the live versions, or None."""
+    versions = live_versions(spark, log_dir)
+    if not versions:
+        return None
+    rows = spark.read.parquet(*[f"{log_dir}/{v}" for v in versions])
+    best = F.max(F.struct(*[F.col(c) for c in [*order, *values]])).alias("__m")
+    return rows.groupBy(*key).agg(best).select(*key, *[F.col(f"__m.{c}").alias(c) for c in [*order, *values]])
+
+
+def maybe_compact(spark: SparkSession, log_dir: str, batch_id: int, key: Sequence[str], order: Sequence[str],
+                  values: Sequence[str], every: int = COMPACT_EVERY) -> None:
+    """Every ``every`` batches, commit the latest row per key as a compacted version."""
+    if batch_id == 0 or batch_id % every:
+        return
+    tag = f"{batch_id:012d}c"
+    if any(_batch_of(v) == tag for v in committed_batches(spark, log_dir)):
+        return
+    current = latest(spark, log_dir, key, order, values)
+    if current is not None:
+        sinks.publish_table(current, log_dir, version=f"{tag}-{_suffix()}")

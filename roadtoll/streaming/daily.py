@@ -5,9 +5,9 @@ state store under the stream checkpoint, so a restart neither loses nor
 double-counts rows, and rows for old dates that arrive late still add to
 their date (there is no watermark; the state holds one row per calendar
 day).  In update mode each micro-batch emits only the dates whose totals
-changed; they are appended, tagged with the batch id, as a version named
-after the batch id, so a replayed batch rewrites the same version.  The
-daily table is the newest total per date across committed versions.
+changed; they are appended, tagged with the batch id, to a change log (see
+``changelog``), so a replayed batch writes nothing twice.  The daily table
+is the newest total per date across the log.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from roadtoll.functions import columns as C
 from roadtoll.plans.io import output_dir
-from roadtoll.sources import sinks
+from roadtoll.streaming import changelog
 from roadtoll.sources.tables import ACCIDENT_SCHEMA
 
 TOTALS = ["accidents", "fatal_accidents", "persons_killed"]
@@ -40,8 +40,8 @@ def run_daily_stream(spark: SparkSession, source_dir: str, work_dir: str, file_p
               .option("maxFilesPerTrigger", 1).parquet(source_dir))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        sinks.publish_table(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), log_dir,
-                            version=f"{batch_id:012d}")
+        changelog.append(spark, batch.withColumn("batch_id", F.lit(batch_id).cast("long")), log_dir, batch_id)
+        changelog.maybe_compact(spark, log_dir, batch_id, ["accident_date"], ["batch_id"], TOTALS)
 
     query = (daily_counts(stream).writeStream.outputMode("update")
              .foreachBatch(publish)
@@ -53,14 +53,9 @@ def run_daily_stream(spark: SparkSession, source_dir: str, work_dir: str, file_p
 
 
 def daily_table(spark: SparkSession, log_dir: str) -> DataFrame | None:
-    """Newest running totals per date over every committed version, or None."""
-    versions = sinks.committed_versions(spark, log_dir)
-    if not versions:
-        return None
-    changes = spark.read.parquet(*[f"{log_dir}/{v}" for v in versions])
-    newest = changes.groupBy("accident_date").agg(
-        F.max(F.struct("batch_id", *TOTALS)).alias("t"))
-    return newest.select("accident_date", *[F.col(f"t.{c}").alias(c) for c in TOTALS])
+    """Newest running totals per date over the committed change log, or None."""
+    newest = changelog.latest(spark, log_dir, ["accident_date"], ["batch_id"], TOTALS)
+    return None if newest is None else newest.select("accident_date", *TOTALS)
 
 
 def daily_fatality_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,11 +10,11 @@ maximum is idempotent and order-free, so
 
 and no separate de-duplication state is needed.  In update mode each
 micro-batch emits only the accidents whose latest message changed; they are
-appended to a change log as a version named after the batch id.  A batch
-replayed after a restart rewrites the same version with the same rows, and
-a version without its commit marker is never read.  Stream progress and
-the state live under the stream checkpoint in the shared folder, so a
-restart neither loses nor re-applies messages.
+appended to a change log (see ``changelog``): a batch replayed after a
+restart finds its version committed and writes nothing, and the log is
+compacted every few dozen batches.  Stream progress and the state live
+under the stream checkpoint in the shared folder, so a restart neither
+loses nor re-applies messages.
 
 The current accident table is the base table merged with the latest change
 per accident.  Work per batch is proportional to the batch, not to the
@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from roadtoll.plans.io import output_dir, read
 from roadtoll.plans.revisions import ORDER, REVISED_COLUMNS, latest_revisions, merge_revisions
 from roadtoll.sources import sinks
+from roadtoll.streaming import changelog
 from roadtoll.sources.tables import REVISION_SCHEMA
 
 LATEST_FIELDS = [*ORDER, "op", *REVISED_COLUMNS]
@@ -55,7 +56,8 @@ def run_revision_stream(spark: SparkSession, feed_dir: str, work_dir: str,
     latest = stream.groupBy("accident_no").agg(latest_struct())
 
     def append_changes(batch: DataFrame, batch_id: int) -> None:
-        sinks.publish_table(flatten_latest(batch), log_dir, version=f"{batch_id:012d}")
+        changelog.append(spark, flatten_latest(batch), log_dir, batch_id)
+        changelog.maybe_compact(spark, log_dir, batch_id, ["accident_no"], ORDER, LATEST_FIELDS[len(ORDER):])
 
     query = (latest.writeStream.outputMode("update")
              .foreachBatch(append_changes)
@@ -67,12 +69,8 @@ def run_revision_stream(spark: SparkSession, feed_dir: str, work_dir: str,
 
 
 def latest_from_log(spark: SparkSession, log_dir: str) -> DataFrame | None:
-    """Latest message per accident over every committed change-log version, or None."""
-    versions = sinks.committed_versions(spark, log_dir)
-    if not versions:
-        return None
-    changes = spark.read.parquet(*[f"{log_dir}/{v}" for v in versions])
-    return flatten_latest(changes.groupBy("accident_no").agg(latest_struct()))
+    """Latest message per accident over the committed change log, or None."""
+    return changelog.latest(spark, log_dir, ["accident_no"], ORDER, LATEST_FIELDS[len(ORDER):])
 
 
 def stream_revision_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

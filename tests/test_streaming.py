@@ -76,3 +76,21 @@ def test_daily_stream_counts_late_rows_once_across_restarts(spark, odd, tmp_path
     _write(acc, data / "accident.parquet")
     want = duckdb_result(str(data), reference_sql()["daily_fatality_stream"])
     assert_same_rows(got, want)
+
+
+def test_change_log_skips_replayed_batches_and_compacts(spark, tmp_path):
+    from roadtoll.streaming import changelog
+
+    log_dir = str(tmp_path / "log")
+    def rows(pairs):
+        return spark.createDataFrame(pairs, "k string, t long, v int")
+
+    changelog.append(spark, rows([("a", 1, 10), ("b", 1, 20)]), log_dir, 0)
+    changelog.append(spark, rows([("a", 2, 11)]), log_dir, 1)
+    changelog.append(spark, rows([("a", 9, 99)]), log_dir, 1)
+    changelog.maybe_compact(spark, log_dir, 2, ["k"], ["t"], ["v"], every=2)
+    changelog.append(spark, rows([("b", 3, 21)]), log_dir, 3)
+    got = {r["k"]: (r["t"], r["v"]) for r in changelog.latest(spark, log_dir, ["k"], ["t"], ["v"]).collect()}
+    assert got == {"a": (2, 11), "b": (3, 21)}
+    live = changelog.live_versions(spark, log_dir)
+    assert len(live) == 2 and live[0].startswith("v=000000000002c")
