@@ -82,6 +82,7 @@ def test_change_log_skips_replayed_batches_and_compacts(spark, tmp_path):
     from roadtoll.streaming import changelog
 
     log_dir = str(tmp_path / "log")
+
     def rows(pairs):
         return spark.createDataFrame(pairs, "k string, t long, v int")
 
