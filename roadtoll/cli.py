@@ -74,6 +74,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "protection_injury_rates": associations.protection_injury_rates,
     "injury_severity_by_seat": associations.injury_severity_by_seat,
     "vehicle_age_severity": associations.vehicle_age_severity,
+    "ejection_fatality_rates": associations.ejection_fatality_rates,
     "tune_tree_depth": classification.tune_tree_depth,
     "tree_study": classification.tree_study,
     "tune_forest_grid": classification.tune_forest_grid,

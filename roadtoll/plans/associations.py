@@ -255,3 +255,19 @@ def vehicle_age_severity(spark: SparkSession, data_dir: str, band_years: int = V
         F.count(F.lit(1)).alias("vehicles"), F.count_if(F.col("severity") == 1).alias("fatal_vehicles"))
     return counts.select("age_band_start", (F.col("age_band_start") + band_years - 1).alias("age_band_end"),
                          "vehicles", "fatal_vehicles", (F.col("fatal_vehicles") / F.col("vehicles")).alias("fatal_share"))
+
+
+def ejection_fatality_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Persons, deaths and death share per repaired vehicle type and ejection code.
+
+    Persons matched to a vehicle (repaired type known) with a known ejection
+    code and injury level; compares how often occupants die by whether and
+    how they left the vehicle, per vehicle type.
+    """
+    persons = crash.attach_vehicle_type(read(spark, data_dir, "person"), cleaned_vehicles(spark, data_dir))
+    known = persons.where(F.col("vehicle_type").isNotNull() & F.col("ejected_code").isNotNull()
+                          & F.col("inj_level").isNotNull())
+    counts = known.groupBy("vehicle_type", "ejected_code").agg(
+        F.count(F.lit(1)).alias("persons"), F.count_if(F.col("inj_level") == 1).alias("killed"))
+    return counts.select("vehicle_type", "ejected_code", "persons", "killed",
+                         (F.col("killed") / F.col("persons")).alias("killed_share"))
