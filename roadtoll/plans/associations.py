@@ -177,7 +177,8 @@ def wilson_bounds(successes: str, trials: str, z: float = WILSON_Z):
     z2 = z * z
     centre = (p + F.lit(z2) / (2 * n)) / (1 + F.lit(z2) / n)
     half = F.lit(z) * F.sqrt(p * (1 - p) / n + F.lit(z2) / (4 * n * n)) / (1 + F.lit(z2) / n)
-    return centre - half, centre + half
+    # Clamp rounding residue so a share of 0 or 1 has a bound of exactly 0 or 1.
+    return F.greatest(F.lit(0.0), centre - half), F.least(F.lit(1.0), centre + half)
 
 
 def speed_zone_lethality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,10 +7,10 @@ WITH c AS (
     SELECT *, lethal_accidents::DOUBLE / accidents AS p, 1.959963984540054 AS z FROM c
 )
 SELECT speed_zone, accidents, lethal_accidents, p AS lethal_share,
-       (p + z * z / (2 * accidents)) / (1 + z * z / accidents)
-           - z * sqrt(p * (1 - p) / accidents + z * z / (4 * accidents * accidents)) / (1 + z * z / accidents)
+       greatest(0.0, (p + z * z / (2 * accidents)) / (1 + z * z / accidents)
+           - z * sqrt(p * (1 - p) / accidents + z * z / (4 * accidents * accidents)) / (1 + z * z / accidents))
            AS share_lower,
-       (p + z * z / (2 * accidents)) / (1 + z * z / accidents)
-           + z * sqrt(p * (1 - p) / accidents + z * z / (4 * accidents * accidents)) / (1 + z * z / accidents)
+       least(1.0, (p + z * z / (2 * accidents)) / (1 + z * z / accidents)
+           + z * sqrt(p * (1 - p) / accidents + z * z / (4 * accidents * accidents)) / (1 + z * z / accidents))
            AS share_upper
 FROM w
