@@ -113,26 +113,32 @@ def duplicate_person_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows whose references to the other crash tables do not resolve, per check.
 
-    The referencing side is first reduced to one row per key with its row
-    count, so a key holding many rows crosses the shuffle once.
+    Persons and vehicles are each reduced to one row per (accident,
+    vehicle) key with its row count, and every check is answered from those
+    reduced tables, so a key holding many rows crosses the shuffle once.
+    Identical reductions are shared between checks by exchange reuse.
     """
     acc_keys = read(spark, data_dir, "accident").select("accident_no").distinct()
-    persons = read(spark, data_dir, "person")
-    vehicles = read(spark, data_dir, "vehicle")
-    revisions = read(spark, data_dir, "accident_revision")
+    person_keys = (read(spark, data_dir, "person").groupBy("accident_no", "vehicle_id")
+                   .agg(F.count(F.lit(1)).alias("n")))
+    vehicle_keys = (read(spark, data_dir, "vehicle").groupBy("accident_no", "vehicle_id")
+                    .agg(F.count(F.lit(1)).alias("n")))
+    revisions = read(spark, data_dir, "accident_revision").groupBy("accident_no").agg(F.count(F.lit(1)).alias("n"))
+
+    def per_accident(keys: DataFrame) -> DataFrame:
+        return keys.groupBy("accident_no").agg(F.sum("n").alias("n"))
 
-    def unresolved(df: DataFrame, keys: list[str], target: DataFrame) -> DataFrame:
-        per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-        return per_key.join(target, keys, "left_anti").agg(F.coalesce(F.sum("n"), F.lit(0)).alias("rows"))
+    def unresolved(counted: DataFrame, on: list[str], target: DataFrame) -> DataFrame:
+        return counted.join(target, on, "left_anti").agg(F.coalesce(F.sum("n"), F.lit(0)).alias("rows"))
 
-    vehicle_keys = vehicles.select("accident_no", "vehicle_id").distinct()
-    person_accidents = persons.select("accident_no").distinct()
+    accidents = read(spark, data_dir, "accident").groupBy("accident_no").agg(F.count(F.lit(1)).alias("n"))
     checks = [
-        ("person_without_accident", unresolved(persons, ["accident_no"], acc_keys)),
-        ("person_vehicle_missing", unresolved(persons.where(F.col("vehicle_id").isNotNull()),
-                                              ["accident_no", "vehicle_id"], vehicle_keys)),
-        ("vehicle_without_accident", unresolved(vehicles, ["accident_no"], acc_keys)),
-        ("accident_without_person", unresolved(read(spark, data_dir, "accident"), ["accident_no"], person_accidents)),
+        ("person_without_accident", unresolved(per_accident(person_keys), ["accident_no"], acc_keys)),
+        ("person_vehicle_missing", unresolved(person_keys.where(F.col("vehicle_id").isNotNull()),
+                                              ["accident_no", "vehicle_id"],
+                                              vehicle_keys.select("accident_no", "vehicle_id"))),
+        ("vehicle_without_accident", unresolved(per_accident(vehicle_keys), ["accident_no"], acc_keys)),
+        ("accident_without_person", unresolved(accidents, ["accident_no"], person_keys.select("accident_no"))),
         ("revision_without_accident", unresolved(revisions, ["accident_no"], acc_keys)),
     ]
     out = None
