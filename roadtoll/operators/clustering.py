@@ -90,9 +90,13 @@ def lloyd_refine(points: DataFrame, features: Sequence[str], centres: list[list[
     return current
 
 
-def fit_centres(points: DataFrame, features: Sequence[str], k: int, seed: int, max_iter: int = 300) -> list[list[float]]:
-    """Weighted k-means centres on distinct points, refined to a Lloyd fixed point."""
-    distinct = points.count()
+def fit_centres(points: DataFrame, features: Sequence[str], k: int, seed: int, max_iter: int = 300,
+                distinct: int | None = None) -> list[list[float]]:
+    """Weighted k-means centres on distinct points, refined to a Lloyd fixed point.
+
+    With at most ``k`` distinct points every point is its own centre.
+    """
+    distinct = distinct if distinct is not None else points.count()
     if distinct <= k:
         return [[r[f] for f in features] for r in points.collect()]
     vec = assemble(points, features, out="__vec")
@@ -120,7 +124,8 @@ def elbow_curve(df: DataFrame, features: Sequence[str], ks: Sequence[int], seed:
     """Within-cluster sum of squares for each k.
 
     k = 1 is n times the sum of the population variances, computed exactly
-    by one aggregation; other k fit concurrently on the weighted points.
+    by one aggregation; a k at or above the number of distinct points has the
+    exact optimum 0; other k fit concurrently on the weighted points.
     """
     points = weighted_points(df, features).cache()
     results = {}
@@ -129,8 +134,12 @@ def elbow_curve(df: DataFrame, features: Sequence[str], ks: Sequence[int], seed:
         agg = rows.agg(F.count(F.lit(1)).alias("n"), *[F.var_pop(f).alias(f) for f in features]).collect()[0]
         results[1] = float(agg["n"] * sum((agg[f] or 0.0) for f in features)) if agg["n"] else 0.0
 
+    distinct = points.count()
+
     def make(k):
-        centres = fit_centres(points, features, k, seed)
+        if k >= distinct:
+            return k, 0.0
+        centres = fit_centres(points, features, k, seed, distinct=distinct)
         return k, float(within_cluster_ss(points, features, centres))
 
     for k, cost in fit_many([k for k in ks if k != 1], make, parallelism):
