@@ -89,6 +89,19 @@ def preprocess_crash_tables(spark: SparkSession, data_dir: str, seed: int = cras
     return spark.createDataFrame(results, "table_name string, rows bigint, source_rows bigint")
 
 
+CLEANED_TABLES = [f"cleaned_{t}{s}" for t in ("vehicle", "person", "accident") for s in ("", "_complete")]
+
+
+def published_cleaned_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The newest committed version of each table written by ``preprocess_crash_tables``.
+
+    Tables that have not been written yet are missing from the result.
+    """
+    root = output_dir(spark, data_dir, "preprocess_crash_tables")
+    found = {name: sinks.read_published(spark, f"{root}/{name}") for name in CLEANED_TABLES}
+    return {name: df for name, df in found.items() if df is not None}
+
+
 def holiday_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct national or Melbourne holiday dates of the calendar."""
     return crash.holiday_dates(read(spark, data_dir, "holiday_calendar"))

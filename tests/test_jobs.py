@@ -299,14 +299,12 @@ def test_hazard_export_keeps_integer_columns(spark, sf0001):
 
 
 def test_complete_twins_have_no_nulls_and_match_pandas(spark, odd):
-    from roadtoll.plans.io import output_dir
-    from roadtoll.sources import sinks
-
     out = {r["table_name"]: r["rows"] for r in preprocess.preprocess_crash_tables(spark, odd).collect()}
-    root = output_dir(spark, odd, "preprocess_crash_tables")
+    published = preprocess.published_cleaned_tables(spark, odd)
+    assert set(published) == set(out)
     for table in ("cleaned_vehicle", "cleaned_person", "cleaned_accident"):
-        full = sinks.read_published(spark, f"{root}/{table}").toPandas()
-        twin = sinks.read_published(spark, f"{root}/{table}_complete").toPandas()
+        full = published[table].toPandas()
+        twin = published[f"{table}_complete"].toPandas()
         assert not twin.isna().any().any()
         assert len(twin) == len(full.dropna()) == out[f"{table}_complete"]
         assert len(full) == out[table]
