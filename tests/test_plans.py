@@ -19,7 +19,8 @@ PLANNED = [
     "chi_square_tests", "cramers_v", "accident_mutual_information", "person_mutual_information",
     "fatal_ratio_trends", "fatal_vs_all_distribution", "severity_profiles", "complete_case_counts",
     "revision_latest_state", "late_revisions", "monthly_fatality_trend", "approx_distinct_nodes",
-    "approx_speed_quantiles", "approx_top_vehicle_makes", "holiday_fatality_rates",
+    "approx_speed_quantiles", "approx_top_vehicle_makes", "holiday_fatality_rates", "speed_zone_lethality",
+    "protection_injury_rates", "injury_severity_by_seat", "vehicle_age_severity", "ejection_fatality_rates",
 ]
 
 PYTHON_NODES = re.compile(r"EvalPython|PythonUDF|ArrowEvalPython|BatchEvalPython|FlatMapGroupsInPandas|MapInPandas")
