@@ -89,7 +89,9 @@ def read_table_with_row_id(spark: SparkSession, data_dir: str, name: str) -> Dat
     The identity is the file name and the row's position inside that Parquet
     file.  It does not depend on how Spark splits the files into tasks, so
     random draws keyed on it are the same on every rerun and on any cluster
-    size, and exact copies of a row still get independent draws.
+    size, and exact copies of a row still get independent draws.  File names
+    must be unique within the table, as Spark's part files are; the folder
+    is left out so that moving the data does not change the draws.
     """
     df = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
     return with_row_id(df)
