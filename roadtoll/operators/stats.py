@@ -138,11 +138,11 @@ def cramers_v(chi: DataFrame) -> DataFrame:
     n = F.col("n").cast("double")
     r = F.col("r").cast("double")
     k = F.col("k").cast("double")
-    phi2 = F.greatest(F.lit(0.0), F.col("chi2") / n - (k - 1) * (r - 1) / (n - 1))
-    rc = r - (r - 1) * (r - 1) / (n - 1)
-    kc = k - (k - 1) * (k - 1) / (n - 1)
+    phi2 = F.greatest(F.lit(0.0), F.try_divide(F.col("chi2"), n) - F.try_divide((k - 1) * (r - 1), n - 1))
+    rc = r - F.try_divide((r - 1) * (r - 1), n - 1)
+    kc = k - F.try_divide((k - 1) * (k - 1), n - 1)
     den = F.least(kc - 1, rc - 1)
-    v = F.when((n > 1) & (den != 0), F.sqrt(phi2 / den))
+    v = F.when((n > 1) & (den != 0), F.sqrt(F.try_divide(phi2, den)))
     return chi.select("feature", v.alias("v"), "n")
 
 
