@@ -1,0 +1,22 @@
+"""Intermediate tables in the folder that all executors share."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame
+
+from roadtoll.session import shared_dir
+
+
+def stored(rows: DataFrame) -> DataFrame:
+    """Write ``rows`` as Parquet in the shared checkpoint folder and read them back.
+
+    Like ``checkpoint()`` this cuts the lineage and outlives lost executors.
+    Unlike it, the result has a known size, from which Spark chooses between
+    a broadcast and a shuffle join.  The files stay until the folder is cleared.
+    """
+    spark = rows.sparkSession
+    path = f"{shared_dir(spark)}/tables/{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
