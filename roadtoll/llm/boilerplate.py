@@ -56,7 +56,8 @@ def remove_widespread_lines(docs: DataFrame, *, min_sites: int = 10) -> DataFram
     """
     mine = (widespread_lines(docs, min_sites=min_sites).where(~F.col("doc_id").eqNullSafe(F.col("keeper")))
             .groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("line").alias("_cut")))
-    joined = docs.join(stored(mine), F.col("doc_id").eqNullSafe(F.col("_id")), "left")
+    # The list of cuts grows with the documents, so it is merged with them at every size and never broadcast.
+    joined = docs.join(mine.hint("merge"), F.col("doc_id").eqNullSafe(F.col("_id")), "left")
     cut = joined.withColumn("_lines", F.when(F.col("_cut").isNotNull(), F.split("text", "\n")))
     kept = F.filter("_lines", lambda line: ~F.coalesce(F.array_contains("_cut", line_key(line)), F.lit(False)))
     return (cut.withColumn("_kept", kept)
