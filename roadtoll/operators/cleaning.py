@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from roadtoll.functions import columns as C
 from roadtoll.operators.joins import with_scalars
+from roadtoll.session import shared_dir
 
 
 def string_columns(df: DataFrame) -> list[str]:
@@ -103,28 +104,12 @@ def one_per_key(df: DataFrame, keys: Sequence[str], value: str, how: str = "min"
     return df.groupBy(*keys).agg(agg.alias(value))
 
 
-NULL_KEY_SALTS = 1024
-
-
-def lookup_join(df: DataFrame, table: DataFrame, keys: Sequence[str], salts: int = NULL_KEY_SALTS) -> DataFrame:
+def lookup_join(df: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left equi-join of a one-row-per-key table; never multiplies rows.
 
-    Null keys never match, but a shuffle would hash them all to one reduce
-    task, turning unmatched rows (pedestrians without a vehicle, say) into
-    one hot partition.  The join therefore also matches on a salt column:
-    0 on every row of ``table`` and of rows with a full key, and a
-    deterministic hash bucket (1..``salts``) of the row's contents for rows
-    with a null key.  Those rows spread over many partitions and still match
-    nothing.  The input is scanned once.  Identical copies share a bucket;
-    adaptive execution splits any partition that stays skewed.
+    The table is stored first.  Both sides of the join are then plain
+    shuffles, of which adaptive execution splits a hot key's partition; it
+    cannot do so while one side is still an aggregate.
     """
-    keys = list(keys)
-    salt = "__null_salt"
-    has_key = None
-    for k in keys:
-        cond = F.col(k).isNotNull()
-        has_key = cond if has_key is None else has_key & cond
-    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(salts)) + 1
-    left = df.withColumn(salt, F.when(has_key, F.lit(0)).otherwise(bucket).cast("int"))
-    right = table.withColumn(salt, F.lit(0))
-    return left.join(right, on=[*keys, salt], how="left").drop(salt)
+    shared_dir(df.sparkSession)
+    return df.join(table.checkpoint(eager=True), on=list(keys), how="left")

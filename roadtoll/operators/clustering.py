@@ -110,6 +110,8 @@ def kmeans_assign(df: DataFrame, features: Sequence[str], k: int, seed: int, out
                   max_iter: int = 300) -> DataFrame:
     """Label every row with its k-means cluster on ``features`` (Euclidean)."""
     points = weighted_points(df, features).cache()
+    if points.isEmpty():
+        return df.withColumn(out, F.lit(None).cast("int"))
     centres = fit_centres(points, features, k, seed, max_iter)
     points.unpersist()
     return df.withColumn(out, nearest_centre(features, centres).cast("int"))

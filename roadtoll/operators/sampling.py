@@ -10,8 +10,9 @@ each (class, bucket).  Because u is uniform, buckets are even, and B grows
 with the largest class so that no task ranks more than about
 ``rows_per_bucket`` rows.  Only class counts reach the Spark driver.
 
-The class counts need one pass over the input before the sample is built.
-So that the input plan runs once, it is persisted for the count, the result
+Balanced samples need no ranks for most rows: see ``smallest_draws``.
+Splits and folds do; so that their input plan runs once, it is persisted for
+the class counts, the result
 is checkpointed to the shared folder (reliably, so a lost executor costs a
 re-read, not a recomputation) and the cached input is released.  Pass
 ``materialize=False`` to keep everything lazy instead.
@@ -53,6 +54,12 @@ def _finish(result: DataFrame, source: DataFrame, materialize: bool) -> DataFram
     return out
 
 
+def _stored(result: DataFrame, materialize: bool) -> DataFrame:
+    if materialize:
+        shared_dir(result.sparkSession)
+    return result.checkpoint(eager=True) if materialize else result
+
+
 def stratum_rank(df: DataFrame, label: str, u: Column, keys: Sequence[str],
                  counts: dict | None = None, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Add ``stratum_rank``: 1-based rank of each row by (u, keys) within its class.
@@ -86,6 +93,27 @@ def _by_class(label: str, values: dict, default=None) -> Column:
     return C.lookup(label, values, default=F.lit(default) if default is not None else None)
 
 
+def smallest_draws(df: DataFrame, u: Column, keys: Sequence[str], n: int, ranges: int = 10_000) -> DataFrame:
+    """The ``n`` rows with the smallest (u, keys), without sorting or caching the rest.
+
+    Rows are counted per range of ``u`` first, which reads only the columns
+    of ``u``.  Ranges below the one that holds the n-th row are kept as they
+    are; only the rows of that one range are ranked.
+    """
+    in_range = F.least(F.floor(u * ranges), F.lit(ranges - 1)).cast("int")
+    below = 0
+    for last, size in sorted((r[0], r[1]) for r in df.groupBy(in_range).count().collect()):
+        if below + size >= n:
+            break
+        below += size
+    else:
+        return df
+    order = Window.partitionBy("__range").orderBy("__u", *[F.col(k).asc_nulls_first() for k in keys])
+    cut = (df.withColumn("__range", in_range).withColumn("__u", u).where(F.col("__range") == last)
+           .withColumn(RANK, F.row_number().over(order)).where(F.col(RANK) <= n - below).drop("__range", "__u", RANK))
+    return df.where(in_range < last).unionByName(cut)
+
+
 def downsample_negatives(df: DataFrame, label: str, keys: Sequence[str], seed: int, tag: str = "balance",
                          positive=1, materialize: bool = True) -> DataFrame:
     """All positive rows plus exactly as many negative rows, without replacement.
@@ -93,28 +121,28 @@ def downsample_negatives(df: DataFrame, label: str, keys: Sequence[str], seed: i
     Negatives are the ones with the smallest (u(seed, tag, keys), keys).
     Raises if there are fewer negatives than positives.
     """
-    df, counts = _counted(df, label, materialize)
+    counts = class_counts(df, label)
     n_pos = counts.get(positive, 0)
     n_neg = sum(v for k, v in counts.items() if k != positive and k is not None)
     if n_neg < n_pos:
-        if materialize:
-            df.unpersist()
         raise ValueError(f"cannot balance: {n_pos} positive rows but only {n_neg} others")
-    negatives = df.where((F.col(label) != F.lit(positive)) | F.col(label).isNull())
-    neg_label = "__neg"
-    ranked = stratum_rank(negatives.withColumn(neg_label, F.lit(0)), neg_label,
-                          C.uniform(seed, tag, *keys), keys, counts={0: n_neg})
-    kept = ranked.where(F.col(RANK) <= n_pos).drop(RANK, neg_label)
-    return _finish(df.where(F.col(label) == F.lit(positive)).unionByName(kept), df, materialize)
+    negatives = df.where(F.col(label) != F.lit(positive))
+    kept = smallest_draws(negatives, C.uniform(seed, tag, *keys), keys, n_pos)
+    return _stored(df.where(F.col(label) == F.lit(positive)).unionByName(kept), materialize)
 
 
 def balance_groups(df: DataFrame, label: str, keys: Sequence[str], seed: int, tag: str = "balance",
-                   materialize: bool = True) -> DataFrame:
-    """Every class of ``label`` (nulls dropped) sampled down to the smallest class's size."""
-    present, counts = _counted(df.where(F.col(label).isNotNull()), label, materialize)
-    m = min(counts.values()) if counts else 0
-    ranked = stratum_rank(present, label, C.uniform(seed, tag, *keys), keys, counts=counts)
-    return _finish(ranked.where(F.col(RANK) <= m).drop(RANK), present, materialize)
+                   classes: Sequence | None = None, materialize: bool = True) -> DataFrame:
+    """Every class of ``label`` (nulls dropped) sampled down to the smallest class's size.
+
+    With ``classes`` given, one of them that has no row makes the sample empty.
+    """
+    counts = class_counts(df.where(F.col(label).isNotNull()), label)
+    m = min((counts.get(c, 0) for c in classes or counts), default=0)
+    kept = df.limit(0)
+    for value in sorted(counts) if m else []:
+        kept = kept.unionByName(smallest_draws(df.where(F.col(label) == F.lit(value)), C.uniform(seed, tag, *keys), keys, m))
+    return _stored(kept, materialize)
 
 
 def stratified_split(df: DataFrame, label: str, keys: Sequence[str], seed: int, tag: str = "split",

@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadtoll.operators.aggregates import long_values
-from roadtoll.operators.joins import checked_broadcast
 
 
 def entropy(df: DataFrame, cols: Sequence[str], base: float = 2.0) -> DataFrame:
@@ -114,9 +113,9 @@ def chi_square(df: DataFrame, features: Sequence[str], target: str, yates: bool
                                             F.countDistinct("x").alias("r"), F.countDistinct("y").alias("k"))
     # The target side has few values per feature, so it is broadcast; every
     # (x, y) cell of the r x k table is built from the margins.
-    cells = (row_tot.join(checked_broadcast(col_tot), "feature")
+    cells = (row_tot.join(F.broadcast(col_tot), "feature")
              .join(observed, ["feature", "x", "y"], "left")
-             .join(checked_broadcast(sizes), "feature"))
+             .join(F.broadcast(sizes), "feature"))
     e = F.col("rx") * F.col("cy") / F.col("n")
     dev = F.abs(F.coalesce(F.col("o"), F.lit(0)) - e)
     dof = (F.col("r") - 1) * (F.col("k") - 1)

@@ -219,12 +219,12 @@ def injury_severity_by_seat(spark: SparkSession, data_dir: str) -> DataFrame:
     """Death and serious-injury shares per seating position and known protection class.
 
     Persons normalised as in the cleaning step (a blank seat is the driver's,
-    missing-value tokens are null); seat and protection must be known and the
-    injury level present.  Compares front and rear seats, belted or not.
+    missing-value tokens are null); persons without a seat (``NA``, pedestrians)
+    are left out, and protection and injury level must be known.  Compares front and rear seats, belted or not.
     """
     persons = crash.normalize_persons(read(spark, data_dir, "person")).withColumn(
         "unprotected", crash.protection("helmet_belt_worn"))
-    known = persons.where(F.col("seating_position").isNotNull() & F.col("unprotected").isNotNull()
+    known = persons.where((F.col("seating_position") != "NA") & F.col("unprotected").isNotNull()
                           & F.col("inj_level").isNotNull())
     counts = known.groupBy("seating_position", "unprotected").agg(
         F.count(F.lit(1)).alias("persons"), F.count_if(F.col("inj_level") == 1).alias("killed"),
@@ -262,11 +262,11 @@ def ejection_fatality_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Persons, deaths and death share per repaired vehicle type and ejection code.
 
     Persons matched to a vehicle (repaired type known) with a known ejection
-    code and injury level; compares how often occupants die by whether and
+    code (9 means not known) and injury level; compares how often occupants die by whether and
     how they left the vehicle, per vehicle type.
     """
     persons = crash.attach_vehicle_type(read(spark, data_dir, "person"), cleaned_vehicles(spark, data_dir))
-    known = persons.where(F.col("vehicle_type").isNotNull() & F.col("ejected_code").isNotNull()
+    known = persons.where(F.col("vehicle_type").isNotNull() & (F.col("ejected_code") != 9)
                           & F.col("inj_level").isNotNull())
     counts = known.groupBy("vehicle_type", "ejected_code").agg(
         F.count(F.lit(1)).alias("persons"), F.count_if(F.col("inj_level") == 1).alias("killed"))

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from roadtoll.functions import codebooks as cb
 from roadtoll.functions import columns as C
 from roadtoll.operators import cleaning, encoders
-from roadtoll.operators.joins import checked_broadcast
 from roadtoll.sources.tables import PERSON_SCHEMA, ROW_ID
 
 DEFAULT_SEED = 42
@@ -85,7 +84,8 @@ def clean_persons(persons: DataFrame, cleaned_vehicles: DataFrame, seed: int = D
     share; protection within each enclosure group.  Returns the person
     columns, the two flags and ``row_id`` (plus any ``keep`` columns).
     """
-    classified = classify_persons(persons, cleaned_vehicles)
+    # Stored once: both imputation shares and the result read it.
+    classified = classify_persons(persons, cleaned_vehicles).checkpoint(eager=True)
     imputed = cleaning.impute_by_distribution(classified, "in_metal_box", [ROW_ID], seed, "enclosure")
     imputed = cleaning.impute_by_distribution(imputed, "unprotected", [ROW_ID], seed, "protection", by="in_metal_box")
     return imputed.select(*PERSON_COLUMNS, "in_metal_box", "unprotected", ROW_ID, *(keep or []))
@@ -112,7 +112,7 @@ def flag_holidays(accidents: DataFrame, holidays: DataFrame, date_col: str = "ac
     parsed = C.parse_date(date_col, "yyyy-MM-dd")
     marks = holidays.select(F.col("holiday_date").alias("__holiday"), F.lit(1).alias("public_holiday"))
     joined = accidents.withColumn("__date", parsed).join(
-        checked_broadcast(marks), F.col("__date") == F.col("__holiday"), "left")
+        F.broadcast(marks), F.col("__date") == F.col("__holiday"), "left")
     return joined.withColumn("public_holiday", F.coalesce(F.col("public_holiday"), F.lit(0))).drop("__date", "__holiday")
 
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from roadtoll.functions import codebooks as cb
 from roadtoll.functions import columns as C
 from roadtoll.operators import aggregates, encoders, filters, sampling
-from roadtoll.operators.joins import checked_broadcast
 from roadtoll.plans import crash
 from roadtoll.plans.io import read
 from roadtoll.plans.preprocess import cleaned_accidents, cleaned_persons
@@ -107,7 +106,7 @@ def fatal_grid_weighted(accidents: DataFrame) -> DataFrame:
     wh = weights.where(F.col("kind") == "hour").select(F.col("value").alias("hour"), F.col("weight").alias("w_hour"))
     fatal = _hours_and_weekdays(accidents).where(
         (F.col("severity") == 1) & F.col("hour").isNotNull() & F.col("day_of_week").isNotNull())
-    weighted = (fatal.join(checked_broadcast(wd), "day_of_week", "left").join(checked_broadcast(wh), "hour", "left")
+    weighted = (fatal.join(F.broadcast(wd), "day_of_week", "left").join(F.broadcast(wh), "hour", "left")
                 .withColumn("w", F.col("no_persons_killed") * F.col("w_day") * F.col("w_hour")))
     return weighted.groupBy("hour", "day_of_week").agg(
         F.coalesce(F.sum("w"), F.lit(0.0)).alias("weighted_ppl_killed"))
@@ -137,7 +136,7 @@ def fatal_casualties_frame(spark: SparkSession, data_dir: str, seed: int = crash
     chosen = filters.keep_in(persons, "sex", ["M", "F"]).where(F.col("max_age") != 0)
     chosen = chosen.select("accident_no", "person_id", "unprotected", "max_age",
                            F.when(F.col("sex") == "M", 1).otherwise(0).alias("sex"), ROW_ID)
-    return chosen.join(checked_broadcast(acc), "accident_no", "inner").select(*CASUALTY_COLUMNS, ROW_ID)
+    return chosen.join(acc, "accident_no", "inner").select(*CASUALTY_COLUMNS, ROW_ID)
 
 
 def fatal_casualties(spark: SparkSession, data_dir: str) -> DataFrame:

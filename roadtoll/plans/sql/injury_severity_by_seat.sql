@@ -17,5 +17,5 @@ SELECT seating_position, unprotected, count(*) AS persons, count(*) FILTER (WHER
        count(*) FILTER (WHERE inj_level = 1) / count(*) AS killed_share,
        count(*) FILTER (WHERE inj_level <= 2) / count(*) AS serious_share
 FROM k
-WHERE seating_position IS NOT NULL AND unprotected IS NOT NULL AND inj_level IS NOT NULL
+WHERE seating_position <> 'NA' AND unprotected IS NOT NULL AND inj_level IS NOT NULL
 GROUP BY seating_position, unprotected

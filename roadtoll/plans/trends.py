@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from roadtoll.functions import codebooks as cb
 from roadtoll.functions import columns as C
-from roadtoll.operators.joins import checked_broadcast, with_scalars
+from roadtoll.operators.joins import with_scalars
 from roadtoll.plans import crash
 from roadtoll.plans.io import read
 
@@ -78,7 +78,7 @@ def approx_top_vehicle_makes(spark: SparkSession, data_dir: str, support: float
     """
     fatal = read(spark, data_dir, "accident").where(F.col("severity") == 1).select("accident_no").distinct()
     veh = read(spark, data_dir, "vehicle").where(F.col("vehicle_make").isNotNull()).select("accident_no", "vehicle_make")
-    involved = veh.join(checked_broadcast(fatal), "accident_no", "left_semi")
+    involved = veh.join(fatal, "accident_no", "left_semi")
     counts = involved.groupBy("vehicle_make").agg(F.count(F.lit(1)).alias("vehicles"))
     total = counts.agg(F.sum("vehicles").alias("n"))
     return with_scalars(counts, total).where(F.col("vehicles") >= F.lit(support) * F.col("n")) \

@@ -29,7 +29,8 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def _new_version() -> str:
-    return time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + f"{time.time_ns() % 1_000_000_000:09d}"
+    seconds, rest = divmod(time.time_ns(), 1_000_000_000)
+    return time.strftime("%Y%m%dT%H%M%S", time.gmtime(seconds)) + f"{rest:09d}"
 
 
 def committed_versions(spark: SparkSession, table_dir: str) -> list[str]:

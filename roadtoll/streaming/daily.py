@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from roadtoll.functions import columns as C
 from roadtoll.plans.io import output_dir
-from roadtoll.streaming import changelog
-from roadtoll.sources.tables import ACCIDENT_SCHEMA
+from roadtoll.sources.tables import ACCIDENT_SCHEMA, table_path
+from roadtoll.streaming import changelog, inputs
 
 TOTALS = ["accidents", "fatal_accidents", "persons_killed"]
 
@@ -33,11 +33,11 @@ def daily_counts(accidents: DataFrame) -> DataFrame:
         F.sum("no_persons_killed").alias("persons_killed"))
 
 
-def run_daily_stream(spark: SparkSession, source_dir: str, work_dir: str, file_pattern: str = "accident.parquet") -> str:
-    """Fold every available accident file of ``source_dir`` into the daily totals; return the log folder."""
+def run_daily_stream(spark: SparkSession, source: str, work_dir: str) -> str:
+    """Fold every accident file of ``source``, a file or a folder of them, into the daily totals; return the log folder."""
+    work_dir = inputs.state_dir(spark, source, work_dir)
     log_dir = f"{work_dir}/daily_changes"
-    stream = (spark.readStream.schema(ACCIDENT_SCHEMA).option("pathGlobFilter", file_pattern)
-              .option("maxFilesPerTrigger", 1).parquet(source_dir))
+    stream = inputs.read_stream(spark, source, ACCIDENT_SCHEMA)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         changelog.append(spark, batch.withColumn("batch_id", F.lit(batch_id).cast("long")), log_dir, batch_id)
@@ -61,7 +61,7 @@ def daily_table(spark: SparkSession, log_dir: str) -> DataFrame | None:
 def daily_fatality_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running daily counts of accidents, fatal accidents and deaths."""
     work_dir = output_dir(spark, data_dir, "daily_fatality_stream")
-    table = daily_table(spark, run_daily_stream(spark, data_dir, work_dir))
+    table = daily_table(spark, run_daily_stream(spark, table_path(data_dir, "accident"), work_dir))
     if table is None:
         table = daily_counts(spark.createDataFrame([], ACCIDENT_SCHEMA))
     return table.select("accident_date", "accidents", "fatal_accidents",

@@ -29,8 +29,8 @@ from pyspark.sql import functions as F
 from roadtoll.plans.io import output_dir, read
 from roadtoll.plans.revisions import ORDER, REVISED_COLUMNS, latest_revisions, merge_revisions
 from roadtoll.sources import sinks
-from roadtoll.streaming import changelog
-from roadtoll.sources.tables import REVISION_SCHEMA
+from roadtoll.sources.tables import REVISION_SCHEMA, table_path
+from roadtoll.streaming import changelog, inputs
 
 LATEST_FIELDS = [*ORDER, "op", *REVISED_COLUMNS]
 
@@ -43,16 +43,15 @@ def flatten_latest(df: DataFrame) -> DataFrame:
     return df.select("accident_no", *[F.col(f"m.{c}").alias(c) for c in LATEST_FIELDS])
 
 
-def run_revision_stream(spark: SparkSession, feed_dir: str, work_dir: str,
-                        file_pattern: str = "accident_revision*.parquet") -> str:
+def run_revision_stream(spark: SparkSession, feed: str, work_dir: str) -> str:
     """Fold every available message file of the feed into the change log; return its folder.
 
-    The feed is the files of ``feed_dir`` matching ``file_pattern``; new
-    files that arrive later are picked up by the next run.
+    ``feed`` is one file or a folder of them; new files that arrive later
+    are picked up by the next run.
     """
+    work_dir = inputs.state_dir(spark, feed, work_dir)
     log_dir = f"{work_dir}/changes"
-    stream = (spark.readStream.schema(REVISION_SCHEMA).option("pathGlobFilter", file_pattern)
-              .option("maxFilesPerTrigger", 1).parquet(feed_dir))
+    stream = inputs.read_stream(spark, feed, REVISION_SCHEMA)
     latest = stream.groupBy("accident_no").agg(latest_struct())
 
     def append_changes(batch: DataFrame, batch_id: int) -> None:
@@ -76,7 +75,7 @@ def latest_from_log(spark: SparkSession, log_dir: str) -> DataFrame | None:
 def stream_revision_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the revision feed, read as a stream, to the accident table; return the current table."""
     work_dir = output_dir(spark, data_dir, "stream_revision_upsert")
-    log_dir = run_revision_stream(spark, data_dir, work_dir)
+    log_dir = run_revision_stream(spark, table_path(data_dir, "accident_revision"), work_dir)
     latest = latest_from_log(spark, log_dir)
     if latest is None:
         latest = latest_revisions(spark.createDataFrame([], REVISION_SCHEMA))

@@ -355,3 +355,25 @@ def test_lookup_join_null_keys_never_match_and_rows_never_multiply(spark):
     out = cleaning.lookup_join(left, table, ["accident_no", "vehicle_id"]).orderBy("n").collect()
     assert [(r["n"], r["vehicle_type"]) for r in out] == [(1, 10), (2, None), (2, None), (3, None), (4, 20)]
     assert out[0].asDict().keys() == {"accident_no", "vehicle_id", "n", "vehicle_type"}
+
+
+def test_balance_groups_is_empty_when_an_expected_class_is_absent(spark):
+    df = spark.createDataFrame([(i, 0) for i in range(10)], "n int, unprotected int")
+    assert sampling.balance_groups(df, "unprotected", ["n"], 1, classes=(0, 1)).count() == 0
+    assert sampling.balance_groups(df, "unprotected", ["n"], 1).count() == 10
+
+
+def test_smallest_draws_equal_a_full_sort(spark):
+    from roadtoll.functions import columns as C
+    df = spark.range(500).withColumn("u", C.uniform(3, "t", "id"))
+    want = [r.id for r in df.orderBy("u", "id").limit(123).collect()]
+    got = {r.id for r in sampling.smallest_draws(df, C.uniform(3, "t", "id"), ["id"], 123, ranges=7).collect()}
+    assert got == set(want)
+    assert sampling.smallest_draws(df, C.uniform(3, "t", "id"), ["id"], 900).count() == 500
+
+
+def test_models_score_rows_with_missing_features(spark):
+    rows = [(i % 2, float(i % 2), None if i % 5 == 0 else i % 12) for i in range(60)]
+    df = spark.createDataFrame(rows, "y int, a double, month int")
+    model = models.fit(models.tree_estimator("y", 2), df, ["a", "month"], "y")
+    assert models.predict(model, df, ["a", "month"]).count() == 60
