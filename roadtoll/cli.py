@@ -65,6 +65,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "person_mutual_information": associations.person_mutual_information,
     "fatal_ratio_trends": associations.fatal_ratio_trends,
     "fatal_ratio_ols": associations.fatal_ratio_ols,
+    "fatal_ratio_ols_diagnostics": associations.fatal_ratio_ols_diagnostics,
     "mi_feature_ranking": associations.mi_feature_ranking,
     "accident_associations": associations.accident_associations,
     "person_associations": associations.person_associations,
@@ -83,6 +84,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "kmeans_elbow_hazard": clustering.kmeans_elbow_hazard,
     "hazard_clusters": clustering.hazard_clusters,
     "kmeans_elbow_time": clustering.kmeans_elbow_time,
+    "kmeans_elbow_time_raw": clustering.kmeans_elbow_time_raw,
     "time_clusters_weighted": clustering.time_clusters_weighted,
     "time_clusters_raw": clustering.time_clusters_raw,
     "time_clusters_merged": clustering.time_clusters_merged,
@@ -92,6 +94,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "stream_revision_upsert": stream_revisions.stream_revision_upsert,
     "daily_fatality_stream": daily.daily_fatality_stream,
     "monthly_fatality_trend": trends.monthly_fatality_trend,
+    "crash_black_spots": trends.crash_black_spots,
     "approx_distinct_nodes": trends.approx_distinct_nodes,
     "approx_speed_quantiles": trends.approx_speed_quantiles,
     "approx_top_vehicle_makes": trends.approx_top_vehicle_makes,

@@ -248,9 +248,11 @@ def ols(df: DataFrame, y: str, xs: Sequence[str]):
         for j in range(i, p):
             xtx[i, j] = xtx[j, i] = s[f"xx_{i}_{j}"] or 0.0
     model = {"n": n, "r2": None, "adj_r2": None, "f_stat": None, "log_likelihood": None,
-             "rss": None, "aic": None, "bic": None}
+             "rss": None, "aic": None, "bic": None, "independent": False}
     if n <= p:
         return [(nm, None, None, None, None) for nm in names], model
+    scale = np.sqrt(np.maximum(np.diag(xtx), 1e-300))
+    model["independent"] = bool(np.linalg.matrix_rank(xtx / np.outer(scale, scale), tol=1e-10) == p)
     inv = np.linalg.pinv(xtx)
     beta = inv @ xty
     rss = float(s["yy"] - 2 * beta @ xty + beta @ xtx @ beta)

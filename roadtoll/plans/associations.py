@@ -104,6 +104,18 @@ def fatal_ratio_ols(spark: SparkSession, data_dir: str) -> DataFrame:
     return ols_table(spark, accident_ratios_frame(spark, data_dir), "fatal_ratio", TREND_XS)
 
 
+def fatal_ratio_ols_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Information criteria of the fatal-ratio model, and whether its residuals look normal.
+
+    All but n are null where the model is not determined or leaves no residual.
+    """
+    _, m = stats.ols(accident_ratios_frame(spark, data_dir), "fatal_ratio", TREND_XS)
+    names = ["aic", "bic", "residual_skew", "residual_kurtosis", "jarque_bera", "jarque_bera_p"]
+    values = [m.get(name) if m["independent"] and m["log_likelihood"] is not None else None for name in names]
+    return spark.createDataFrame([(m["n"], *values)], "n bigint, aic double, bic double, skew double, kurtosis double, "
+                                                      "jarque_bera double, jb_p_value double")
+
+
 def mi_ranking(table: DataFrame, features: list[str], label: str = LABEL) -> DataFrame:
     """Features ranked by exact MI with the label (ties by name)."""
     mi = stats.mutual_information(table, features, [label], drop_nulls_in=[])

@@ -95,6 +95,12 @@ def kmeans_elbow_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return elbow_frame(spark, grid, TIME_FEATURES, TIME_SEED)
 
 
+def kmeans_elbow_time_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Within-cluster sum of squares for k = 1..14 on the unweighted hour x weekday grid."""
+    grid = fatal_grid_raw(read(spark, data_dir, "accident"))
+    return elbow_frame(spark, checkpointed(spark, time_points(grid, "killed")), TIME_FEATURES, TIME_SEED)
+
+
 def cluster_time_grid(spark: SparkSession, grid: DataFrame, measure: str, k: int, seed: int, root: str,
                       groups: Mapping[int, int] | None = None) -> DataFrame:
     points = checkpointed(spark, time_points(grid, measure))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadtoll.functions import codebooks as cb
@@ -83,3 +83,30 @@ def approx_top_vehicle_makes(spark: SparkSession, data_dir: str, support: float
     total = counts.agg(F.sum("vehicles").alias("n"))
     return with_scalars(counts, total).where(F.col("vehicles") >= F.lit(support) * F.col("n")) \
         .select("vehicle_make", F.col("vehicles").cast("long"))
+
+
+BLACK_SPOT_DAYS = 1826
+BLACK_SPOT_CRASHES = 3
+
+
+def crash_black_spots(spark: SparkSession, data_dir: str, days: int = BLACK_SPOT_DAYS,
+                      least: int = BLACK_SPOT_CRASHES) -> DataFrame:
+    """Road nodes with ``least`` or more injury crashes within some ``days`` successive days, and their harm.
+
+    Crashes are summed per node and day first, so the moving count handles at
+    most one row for each day of a node, however busy it is.
+    """
+    injury = (read(spark, data_dir, "accident").where(F.col("severity").between(1, 3) & F.col("node_id").isNotNull())
+              .withColumn("day", C.parse_date("accident_date", "yyyy-MM-dd")).where(F.col("day").isNotNull()))
+
+    def total(column: str) -> Column:
+        return F.sum(F.coalesce(F.col(column), F.lit(0)))
+
+    daily = injury.groupBy("node_id", "day").agg(
+        F.count("*").alias("crashes"), total("no_persons_killed").alias("persons_killed"),
+        (3 * total("no_persons_killed") + 2 * total("no_persons_inj_2") + total("no_persons_inj_3")).alias("harm"))
+    period = Window.partitionBy("node_id").orderBy(F.unix_date("day")).rangeBetween(0, days - 1)
+    spots = daily.withColumn("in_period", F.sum("crashes").over(period)).groupBy("node_id").agg(
+        F.sum("crashes").alias("crashes"), F.sum("persons_killed").alias("persons_killed"), F.sum("harm").alias("harm"),
+        F.max("in_period").alias("peak_crashes"), F.max_by("day", F.struct("in_period", -F.unix_date("day"))).alias("peak_start"))
+    return spots.where(F.col("peak_crashes") >= least)
