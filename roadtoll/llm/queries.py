@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadtoll.llm import boilerplate, importance, licences, mixture, personal, simhash, spots, tiling, toxicity
+from roadtoll.llm import boilerplate, importance, licences, mixture, personal, repeats, simhash, spots, tiling, toxicity
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -30,6 +30,12 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", F.inline("leaks"))
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 50-byte passages of earlier ones: sizes and a digest."""
+    cut = repeats.remove_repeats(read(spark, data_dir, "documents"), least=50)
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data in each document: counts by kind, a digest of the pattern-based spans, and all spans with their scores."""
     found = personal.find_personal_data(read(spark, data_dir, "documents").select("doc_id", "text"))
