@@ -1,15 +1,15 @@
 """Removal of passages that an earlier document already holds, exact to the byte.
 
 A suffix array with common-prefix lengths, scanned with a stack, gives the
-tree of its prefix intervals.  An interval whose occurrences follow different
-bytes cannot be extended to the left: it is a maximal repeat, with all of its
-occurrences.
+tree of its prefix intervals: for each, all suffixes that begin alike.  Where
+these follow different bytes, the common text cannot be extended to the left:
+it is a maximal repeat, with all of its occurrences.
 
 No suffix array of the whole corpus is built.  Every window of ``least`` bytes
 is represented by the *anchor* in it, its 16 bytes with the smallest hash.
-Equal windows have equal anchors, so only the surroundings of anchors that two
-documents share are brought together, and each task builds the array of the
-surroundings it gets.
+Equal windows have equal anchors at equal places, so the array needs just the
+suffixes that start with an anchor, and only the surroundings of anchors that
+two documents share are brought together.
 """
 
 from __future__ import annotations
@@ -58,42 +58,56 @@ def anchors(texts: pa.Array, least: int) -> tuple[np.ndarray, np.ndarray, np.nda
     return grams[at], at, doc[at]
 
 
-def maximal_repeats(texts: list[bytes], least: int) -> Iterator[tuple[int, list[tuple[int, int]]]]:
-    """Maximal repeats of ``least`` bytes or more: ``(length, occurrences)`` with all (text, offset) pairs.
+def prefix_intervals(common: list[int]) -> Iterator[tuple[int, int, int]]:
+    """All intervals ``(length, first, end)`` of sorted strings that share a prefix, inner ones first.
 
-    A repeat is maximal if its occurrences neither all follow the same byte
-    nor are all followed by the same one; the edge of a text counts as a byte of its own.
+    ``common`` holds the common-prefix length of each string and the next.
     """
-    sizes = np.array([len(text) for text in texts], np.int64)
-    longest = int(sizes.max(initial=0))
-    if longest < least:
-        return
-    flat = np.frombuffer(b"".join(text.ljust(2 * longest, b"\0") for text in texts), np.uint8).reshape(-1, 2 * longest)
-    starts = longest - least + 1
-    rows = np.lib.stride_tricks.sliding_window_view(flat, longest, 1)[:, :starts]
-    text, offset = np.nonzero(np.arange(starts)[None] + least <= sizes[:, None])
-    suffixes = np.ascontiguousarray(rows[text, offset])
-    order = np.argsort(suffixes.view(f"S{longest}").ravel(), kind="stable")
-    suffixes, text, offset = suffixes[order], text[order], offset[order]
-    left = np.where(offset > 0, flat[text, np.maximum(offset - 1, 0)].astype(np.int64), -1 - np.arange(len(text)))
-    differ = suffixes[1:] != suffixes[:-1]
-    common = np.where(differ.any(1), differ.argmax(1), longest)
-    room = sizes[text] - offset
-    common = np.minimum(common, np.minimum(room[1:], room[:-1]))
-    # Runs of suffixes that share ``least`` bytes; those that all follow one byte extend to the left, and so does all in them.
-    cuts = np.flatnonzero(np.concatenate([[True], common < least]))
-    ends = np.append(cuts[1:], len(text))
-    mixed_left = np.minimum.reduceat(left, cuts) != np.maximum.reduceat(left, cuts)
-    for low, high in zip(cuts[mixed_left].tolist(), ends[mixed_left].tolist()):
-        stack: list[tuple[int, int]] = []  # (common length, first suffix) of the open intervals
-        for at, length in enumerate([*common[low : high - 1].tolist(), 0], low):
-            first = at
-            while stack and stack[-1][0] > length:
-                deep, first = stack.pop()
-                if (left[first : at + 1] != left[first]).any():
-                    yield deep, list(zip(text[first : at + 1].tolist(), offset[first : at + 1].tolist()))
-            if length and (not stack or stack[-1][0] < length):
-                stack.append((length, first))
+    stack: list[tuple[int, int]] = []
+    for at, length in enumerate([*common, 0]):
+        first = at
+        while stack and stack[-1][0] > length:
+            deep, first = stack.pop()
+            yield deep, first, at + 1
+        if length and (not stack or stack[-1][0] < length):
+            stack.append((length, first))
+
+
+def _order(rows: np.ndarray) -> np.ndarray:
+    rows = np.ascontiguousarray(rows)
+    return np.argsort(rows.view(f"S{rows.shape[1]}").ravel(), kind="stable")
+
+
+def _common(rows: np.ndarray) -> np.ndarray:
+    """Length of the common prefix of each row and the next; a row ends at its first 0."""
+    differ = rows[1:] != rows[:-1]
+    sizes = np.count_nonzero(rows, axis=1)
+    return np.minimum(np.where(differ.any(1), differ.argmax(1), rows.shape[1]), np.minimum(sizes[1:], sizes[:-1]))
+
+
+def maximal_repeats(before: np.ndarray, after: np.ndarray, least: int) -> Iterator[tuple[int, int, np.ndarray]]:
+    """Maximal repeats of ``least`` bytes or more around some places: ``(bytes before, bytes after, places)``.
+
+    Row i of ``after`` holds the bytes from place i on, row i of ``before``
+    those before it, nearest first; 0 stands for the edge of the text.  The
+    places of a repeat are all that have it.
+    """
+    order = _order(after)
+    before, after = before[order], after[order]
+    common, beside = _common(after), _common(before)
+    common[common < least - before.shape[1]] = 0
+    for right, low, high in prefix_intervals(common.tolist()):
+        if high - low == 2:
+            if beside[low] + right >= least:
+                yield int(beside[low]), right, order[low:high]
+            continue
+        inside = low + _order(before[low:high])
+        shared = _common(before[inside])
+        # One more than the length, as nothing at all may be enough on this side.
+        for left, first, end in prefix_intervals(np.where(shared + right >= least, shared + 1, 0).tolist()):
+            places = inside[first:end]
+            if common[places.min() : places.max()].min() == right:  # else all of them share more to the right
+                yield left - 1, right, order[places]
 
 
 def _asked(least: int):
@@ -125,12 +139,59 @@ def _asked(least: int):
     return run
 
 
+_PLACES = "key long, doc_id long, text_id long, starts array<long>, size long, around binary"
+_RANGES = "doc_id long, text_id long, start long, size long"
+
+
+def _joined(doc_id: np.ndarray, text_id: np.ndarray, start: np.ndarray, size: np.ndarray) -> list[np.ndarray]:
+    """The same ranges of bytes, with those of one text that overlap or touch made one."""
+    order = np.lexsort((start, text_id, doc_id))
+    doc_id, text_id, start, size = doc_id[order], text_id[order], start[order], size[order]
+    if not len(order):
+        return [doc_id, text_id, start, size]
+    text = np.cumsum(np.append(False, (doc_id[1:] != doc_id[:-1]) | (text_id[1:] != text_id[:-1]))) << 40  # no text has 2^40 bytes
+    reach = np.maximum.accumulate(text + start + size)
+    first = np.flatnonzero(np.append(True, (text + start)[1:] > reach[:-1]))
+    return [doc_id[first], text_id[first], start[first], reach[np.append(first[1:], len(order)) - 1] - text[first] - start[first]]
+
+
+def _sent(key: np.ndarray, doc_id: np.ndarray, text_id: np.ndarray, start: np.ndarray, around: np.ndarray, before: int) -> pa.RecordBatch:
+    """Rows for the places ``start`` of some anchors.
+
+    The bytes around them are sent once, for the first document that has them.  All
+    its later holders repeat them for certain, which needs no more than the range.
+    """
+    weights = mixed(np.arange(1, around.shape[1] + 1, dtype=np.uint64) * _ODD) | np.uint64(1)
+    digest = mixed(key + around @ weights)
+    order = np.lexsort((start, text_id, doc_id, digest))
+    key, doc_id, text_id, start, around = key[order], doc_id[order], text_id[order], start[order], around[order]
+    new = np.append(True, (key[1:] != key[:-1]) | (around[1:] != around[:-1]).any(1))[: len(order)]
+    lead = doc_id[np.flatnonzero(new)][np.cumsum(new) - 1]
+    late = doc_id > lead
+    left, size = np.count_nonzero(around[late, :before], axis=1), np.count_nonzero(around[late], axis=1)
+    ranges = _joined(doc_id[late], text_id[late], start[late] - left, size)
+    new[1:] |= text_id[1:] != text_id[:-1]
+    first = np.flatnonzero(new[~late])
+    key, doc_id, text_id, start, around = (values[~late] for values in (key, doc_id, text_id, start, around))
+    alone, some = len(ranges[0]), len(first)
+    lists = np.concatenate([np.arange(alone), alone + first, [alone + len(start)]]).astype(np.int32)
+    spread = mixed(ranges[0].astype(np.uint64) * _ODD + ranges[2].astype(np.uint64))
+    rows = np.ascontiguousarray(around[first])
+    return pa.RecordBatch.from_arrays([
+        pa.array(np.concatenate([spread, key[first]]).view(np.int64)), pa.array(np.concatenate([ranges[0], doc_id[first]])),
+        pa.array(np.concatenate([ranges[1], text_id[first]])), pa.ListArray.from_arrays(pa.array(lists), pa.array(np.concatenate([ranges[2], start]))),
+        pa.array(np.concatenate([ranges[3], np.zeros(some, np.int64)])),
+        pa.array([None] * alone + rows.view(f"V{rows.shape[1]}").ravel().tolist(), pa.binary())],
+        ["key", "doc_id", "text_id", "starts", "size", "around"])
+
+
 def _surroundings(least: int):
-    """The bytes around each shared anchor, or just their range where an earlier document of the same task has the same ones."""
+    """The places of each document's shared anchors, and the bytes that a window with the anchor can reach."""
+    before = least - GRAM
 
     def run(batches):
         for batch in batches:
-            ids, lists, at = batch.column("doc_id").to_numpy(), batch.column("anchors"), 0
+            ids, texts, lists, at = batch.column("doc_id").to_numpy(), batch.column("text_id").to_numpy(), batch.column("anchors"), 0
             for part in slices(batch.column("text")):
                 mine = lists.slice(at, len(part))
                 wanted = np.repeat(np.arange(len(part)), mine.value_lengths().to_numpy()).astype(np.uint64) * _ODD
@@ -139,63 +200,97 @@ def _surroundings(least: int):
                 hit = np.isin((doc.astype(np.uint64) * _ODD) ^ found, wanted)
                 found, where, doc = found[hit], where[hit], doc[hit]
                 data, offsets = text_bytes(part)
-                start = np.maximum(where - (least - GRAM), offsets[doc])
-                end = np.minimum(where + least, offsets[doc + 1])
-                doc_id, raw = ids[at : at + len(part)][doc], data.tobytes()
+                for low in range(0, max(1, len(found)), 1 << 17):
+                    some = slice(low, low + (1 << 17))
+                    reach = where[some, None] + np.arange(-before, least)
+                    inside = (reach >= offsets[doc[some], None]) & (reach < offsets[doc[some] + 1, None])
+                    # UTF-8 has no byte 255, so adding 1 leaves 0 free for the edge.
+                    around = np.where(inside, data[np.clip(reach, 0, len(data) - 1)] + np.uint8(1), np.uint8(0)) if len(data) else np.zeros(reach.shape, np.uint8)
+                    yield _sent(found[some], ids[at + doc[some]], texts[at + doc[some]], where[some] - offsets[doc[some]], around, before)
                 at += len(part)
-                first: dict[tuple[int, bytes], int] = {}
-                rows = []
-                for k in np.argsort(doc_id, kind="stable").tolist():
-                    around = raw[start[k] : end[k]]
-                    lead = first.setdefault((int(found[k]), around), int(doc_id[k]))
-                    known = lead < doc_id[k]
-                    key = int(found[k]) ^ (hash((int(doc_id[k]), int(start[k]))) & 0xFFFFFFFF if known else 0)
-                    rows.append((key - (1 << 64) if key >> 63 else key, int(doc_id[k]), int(start[k] - offsets[doc[k]]), int(end[k] - start[k]),
-                                 None if known else around))
-                yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(
-                    zip(*rows) if rows else [[]] * 5, (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary()))], ["key", "doc_id", "start", "size", "around"])
 
     return run
 
 
-def _covered(doc_id: np.ndarray, start: np.ndarray, around: list[bytes], least: int) -> Iterator[tuple[int, int, int]]:
-    """(doc_id, start, size) of what later documents repeat, among surroundings of whole anchor groups."""
-    for size, places in maximal_repeats(around, least):
-        lead = min(doc_id[text] for text, _ in places)
-        yield from ((int(doc_id[text]), int(start[text]) + offset, size) for text, offset in places if doc_id[text] > lead)
+def _bytes(column: pa.ChunkedArray, width: int) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, width)
+
+
+def _windows(least: int):
+    """Split the surroundings of very frequent anchors into their single windows, each under a key of its own.
+
+    Windows that many documents share are then alike, and each batch sends them once.
+    """
+    before = least - GRAM
+
+    def run(batches):
+        for batch in batches:
+            for low in range(0, len(batch), 1000):
+                part = batch.slice(low, 1000)
+                around, places = _bytes(part["around"], before + least), part["starts"].value_lengths().to_numpy()
+                columns = [part[name].to_numpy() for name in ("key", "doc_id", "text_id")]
+                rows = np.repeat(np.arange(len(part)), places)
+                start = part["starts"].flatten().to_numpy()
+                found = []
+                for left in range(before + 1):
+                    window = np.zeros_like(around)
+                    window[:, before - left : before - left + least] = around[:, before - left : before - left + least]
+                    whole = (np.count_nonzero(window, axis=1) == least)[rows]
+                    weights = mixed(np.arange(1, window.shape[1] + 1, dtype=np.uint64) * _ODD)
+                    key = mixed(columns[0].view(np.uint64) ^ (window @ weights))
+                    found.append([values[rows[whole]] for values in (key, columns[1], columns[2])] + [start[whole], window[rows[whole]]])
+                yield _sent(*map(np.concatenate, zip(*found)), before)
+
+    return run
 
 
-def _repeated(least: int, group: int = 10_000):
+def _reach(doc_id: np.ndarray, around: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """How many bytes before and after each anchor an earlier document repeats; 0 and 0 for none."""
+    before = least - GRAM
+    order = _order(around)
+    new = np.append(True, (around[order[1:]] != around[order[:-1]]).any(1))
+    of = np.empty(len(order), np.int64)
+    of[order] = np.cumsum(new) - 1
+    lead, rows = np.minimum.reduceat(doc_id[order], np.flatnonzero(new)), around[order[new]]
+    left, right = np.zeros(len(rows), np.int64), np.zeros(len(rows), np.int64)
+    for reach_left, reach_right, places in maximal_repeats(rows[:, :before][:, ::-1], rows[:, before:], least):
+        late = places[lead[places] > lead[places].min()]
+        # All repeats around an anchor overlap there, so together they are one range.
+        left[late], right[late] = np.maximum(left[late], reach_left), np.maximum(right[late], reach_right)
+    again = doc_id > lead[of]
+    return (np.where(again, np.count_nonzero(around[:, :before], axis=1), left[of]),
+            np.where(again, np.count_nonzero(around[:, before:], axis=1), right[of]))
+
+
+def _repeated(least: int, group: int = 20_000):
     """Ranges of bytes that an earlier document has, from rows sorted by key; groups of one key stay whole."""
 
-    def spans(rows: list[pa.RecordBatch]) -> pa.RecordBatch:
-        table = pa.Table.from_batches(rows)
-        alone = table.filter(table["around"].is_null())
-        asked = table.filter(table["around"].is_valid())
-        found = list(_covered(*(asked[name].to_numpy() for name in ("doc_id", "start")), asked["around"].to_pylist(), least))
-        columns = [np.array([row[k] for row in found], np.int64) for k in range(3)]
-        return pa.RecordBatch.from_arrays([pa.array(np.concatenate([alone[name].to_numpy(), column])) for name, column in zip(
-            ("doc_id", "start", "size"), columns)], ["doc_id", "start", "size"])
+    def ranges(table: pa.Table) -> pa.RecordBatch:
+        alone, asked = table.filter(table["around"].is_null()), table.filter(table["around"].is_valid()).combine_chunks()
+        found = [alone[name].to_numpy() for name in ("doc_id", "text_id")] + [alone["starts"].combine_chunks().flatten().to_numpy(), alone["size"].to_numpy()]
+        if len(asked):
+            doc_id, starts = asked["doc_id"].to_numpy(), asked["starts"].combine_chunks()
+            left, right = _reach(doc_id, _bytes(asked["around"], 2 * least - GRAM), least)
+            row = np.repeat(np.arange(len(asked)), starts.value_lengths().to_numpy())
+            hit = right[row] > 0
+            row, start = row[hit], starts.flatten().to_numpy()[hit]
+            more = doc_id[row], asked["text_id"].to_numpy()[row], start - left[row], (left + right)[row]
+            found = [np.concatenate(pair) for pair in zip(found, more)]
+        return pa.RecordBatch.from_arrays([pa.array(values, pa.int64()) for values in _joined(*found)], ["doc_id", "text_id", "start", "size"])
 
     def run(batches):
         held: list[pa.RecordBatch] = []
         for batch in batches:
             held.append(batch)
             if sum(map(len, held)) >= group:
-                rows = pa.Table.from_batches(held).combine_chunks()
+                rows = pa.Table.from_batches(held)
                 keys = rows["key"].to_numpy()
-                low = 0
-                while len(rows) - low >= group:
-                    # Up to the last change of key within reach, or past it if one group is longer.
-                    to = int(np.searchsorted(keys, keys[low + group - 1], "left"))
-                    to = to if to > low else int(np.searchsorted(keys, keys[low], "right"))
-                    if to == len(rows):
-                        break
-                    yield spans(rows.slice(low, to - low).to_batches())
-                    low = to
-                held = rows.slice(low).to_batches()
+                to = int(np.searchsorted(keys, keys[-1], "left"))  # the last key may go on in the next batch
+                if to:
+                    yield ranges(rows.slice(0, to))
+                held = rows.slice(to).to_batches()
         if held:
-            yield spans(held)
+            yield ranges(pa.Table.from_batches(held))
 
     return run
 
@@ -216,26 +311,31 @@ def _cut(texts: pa.Array, starts: pa.Array, sizes: pa.Array) -> pa.Array:
     return pa.array(out, pa.struct([("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.binary())]))
 
 
-def remove_repeats(docs: DataFrame, *, least: int = 50) -> DataFrame:
+def remove_repeats(docs: DataFrame, *, least: int = 50, frequent: int = 2000) -> DataFrame:
     """Cut each byte of ``docs`` (doc_id, text) in a run of ``least`` bytes that a document with a smaller doc_id also has.
 
     Returns doc_id, n_bytes, n_removed, n_spans (runs of removed bytes) and
     kept (the remaining bytes, which may end within a character).  Repeats are
     judged on the input.  A null text counts as empty.  A row without doc_id
-    comes neither before nor after any other, so nothing is cut from it or for it.
+    comes neither before nor after any other, so nothing is cut from it or for
+    it; nor do rows with the same doc_id cut each other.  Anchors with more than
+    ``frequent`` different surroundings are split up, which changes the work but not the result.
     """
     if least < GRAM:
         raise ValueError(f"least must be {GRAM} or more")
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("text_id", F.xxhash64("text"))
     named = texts.where("doc_id IS NOT NULL")
     group = Window.partitionBy("key")
-    shared = (named.mapInArrow(_asked(least), "key long, anchor long, doc_id long, shared boolean")
+    shared = (named.select("doc_id", "text").mapInArrow(_asked(least), "key long, anchor long, doc_id long, shared boolean")
               .withColumn("shared", F.col("shared") | (F.min("doc_id").over(group) < F.max("doc_id").over(group)))
               .where("shared").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors")))
-    around = (named.join(stored(shared).hint("merge"), "doc_id").select("doc_id", "text", "anchors")
-              .mapInArrow(_surroundings(least), "key long, doc_id long, start long, size long, around binary"))
-    spans = (around.repartition("key").sortWithinPartitions("key").mapInArrow(_repeated(least), "doc_id long, start long, size long")
-             .groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("size").alias("sizes")))
+    places = stored(named.join(stored(shared).hint("merge"), "doc_id").select("doc_id", "text_id", "text", "anchors")
+                    .mapInArrow(_surroundings(least), _PLACES))
+    many = stored(places.where("around IS NOT NULL").groupBy("key").count().where(F.col("count") > frequent).select("key"))
+    split = places.where("around IS NOT NULL").join(many, "key", "left_semi").select(places.columns).mapInArrow(_windows(least), _PLACES)
+    rest = places.join(many, "key", "left_anti").select(places.columns)
+    ranges = (rest.unionByName(split).repartition("key").sortWithinPartitions("key").mapInArrow(_repeated(least), _RANGES)
+              .groupBy("doc_id", "text_id").agg(F.collect_list("start").alias("starts"), F.collect_list("size").alias("sizes")))
     cut = F.arrow_udf(_cut, "struct<n_bytes: bigint, n_removed: bigint, n_spans: bigint, kept: binary>")
-    found = texts.join(stored(spans).hint("merge"), "doc_id", "left").select("doc_id", cut("text", "starts", "sizes").alias("cut"))
+    found = texts.join(stored(ranges).hint("merge"), ["doc_id", "text_id"], "left").select("doc_id", cut("text", "starts", "sizes").alias("cut"))
     return found.select("doc_id", "cut.*")

@@ -118,9 +118,25 @@ def test_cut_repeats_equal_brute_force(spark):
         assert bytes(got[i].kept) == np.frombuffer(data, np.uint8)[~gone].tobytes() and got[i].n_removed == gone.sum()
 
 
+def test_frequent_anchors_and_shared_ids_equal_brute_force(spark):
+    rng = random.Random(5)
+    passage = words(rng, 30)
+    texts = [f"{words(rng, 6)} {passage} {words(rng, 6)}" for _ in range(40)] + ["the " * 500, "on the " + "the " * 300]
+    docs = docs_of(spark, texts)
+    usual, split = (sorted(repeats.remove_repeats(docs, frequent=frequent).collect()) for frequent in (2000, 3))
+    assert usual == split
+    assert all(row.n_removed >= len(passage) for row in usual if 0 < row.doc_id < 40)
+    two = spark.createDataFrame([(1, passage), (2, "x" * 70), (2, "new " + passage)], "doc_id long, text string")
+    assert sorted((row.doc_id, row.n_removed) for row in repeats.remove_repeats(two).collect()) == [(1, 0), (2, 0), (2, len(passage))]
+
+
 def test_maximal_repeats_list_all_occurrences():
-    found = repeats.maximal_repeats([b"xabcy", b"zabcw", b"abcw"], 3)
-    assert sorted((size, sorted(places)) for size, places in found) == [(3, [(0, 1), (1, 1), (2, 0)]), (4, [(1, 1), (2, 0)])]
+    texts = [b"xabcy", b"zabcw", b"qabcw", b"abcw"]  # looked at from the b on
+    at = [text.index(b"b") for text in texts]
+    before = np.array([[*text[:i][::-1].ljust(2, b"\0")] for text, i in zip(texts, at)], np.uint8)
+    after = np.array([[*text[i:].ljust(4, b"\0")] for text, i in zip(texts, at)], np.uint8)
+    found = repeats.maximal_repeats(before, after, 3)
+    assert sorted((left, right, sorted(places.tolist())) for left, right, places in found) == [(1, 2, [0, 1, 2, 3]), (1, 3, [1, 2, 3])]
 
 
 # --------------------------------------------------------------- personal
