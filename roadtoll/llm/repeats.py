@@ -111,10 +111,10 @@ def maximal_repeats(before: np.ndarray, after: np.ndarray, least: int) -> Iterat
 
 
 def _asked(least: int):
-    """Anchors of each document.  ``key`` brings those of different tasks together.
+    """Anchors of each document, with the number of their places.  ``key`` brings those of different tasks together.
 
-    A task sends one document for each anchor under the anchor itself.  That the others share it is
-    known already; they go under keys of their own, so a passage found everywhere makes no large group.
+    A task sends one document for each anchor under the anchor itself, without naming it twice.  That the others
+    share it is known already; they go under keys of their own, so a passage found everywhere makes no large group.
     """
 
     def run(batches):
@@ -128,13 +128,14 @@ def _asked(least: int):
                 found, doc_id = found[order], doc_id[order]
                 again = found[1:] == found[:-1]
                 once = np.append(True, ~(again & (doc_id[1:] == doc_id[:-1])))[: len(found)]
+                places = np.diff(np.append(np.flatnonzero(once), len(found)))
                 found, doc_id = found[once], doc_id[once]
                 first = np.append(True, found[1:] != found[:-1])[: len(found)]
                 shared = ~first
                 shared[:-1] |= ~first[1:]
                 key = np.where(first, found, mixed(found ^ (doc_id.astype(np.uint64) * _ODD)))
-                yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(found.view(np.int64)), pa.array(doc_id), pa.array(shared)],
-                                                 ["key", "anchor", "doc_id", "shared"])
+                yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(found.view(np.int64), mask=first), pa.array(doc_id),
+                                                  pa.array(places), pa.array(shared)], ["key", "anchor", "doc_id", "places", "shared"])
 
     return run
 
@@ -217,7 +218,7 @@ def _bytes(column: pa.ChunkedArray, width: int) -> np.ndarray:
 
 
 def _windows(least: int):
-    """Split the surroundings of very frequent anchors into their single windows, each under a key of its own.
+    """Split the surroundings of anchors marked ``frequent`` into their single windows, each under a key of its own.
 
     Windows that many documents share are then alike, and each batch sends them once.
     """
@@ -225,6 +226,10 @@ def _windows(least: int):
 
     def run(batches):
         for batch in batches:
+            frequent = batch["frequent"].is_valid().to_numpy(False) & batch["around"].is_valid().to_numpy(False)
+            batch = batch.drop_columns("frequent")
+            yield batch.filter(pa.array(~frequent))
+            batch = batch.filter(pa.array(frequent))
             for low in range(0, len(batch), 1000):
                 part = batch.slice(low, 1000)
                 around, places = _bytes(part["around"], before + least), part["starts"].value_lengths().to_numpy()
@@ -319,23 +324,24 @@ def remove_repeats(docs: DataFrame, *, least: int = 50, frequent: int = 2000) ->
     judged on the input.  A null text counts as empty.  A row without doc_id
     comes neither before nor after any other, so nothing is cut from it or for
     it; nor do rows with the same doc_id cut each other.  Anchors with more than
-    ``frequent`` different surroundings are split up, which changes the work but not the result.
+    ``frequent`` places are split up, which changes the work but not the result.
     """
     if least < GRAM:
         raise ValueError(f"least must be {GRAM} or more")
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("text_id", F.xxhash64("text"))
     named = texts.where("doc_id IS NOT NULL")
     group = Window.partitionBy("key")
-    shared = (named.select("doc_id", "text").mapInArrow(_asked(least), "key long, anchor long, doc_id long, shared boolean")
-              .withColumn("shared", F.col("shared") | (F.min("doc_id").over(group) < F.max("doc_id").over(group)))
-              .where("shared").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors")))
-    places = stored(named.join(stored(shared).hint("merge"), "doc_id").select("doc_id", "text_id", "text", "anchors")
-                    .mapInArrow(_surroundings(least), _PLACES))
-    many = stored(places.where("around IS NOT NULL").groupBy("key").count().where(F.col("count") > frequent).select("key"))
-    split = places.where("around IS NOT NULL").join(many, "key", "left_semi").select(places.columns).mapInArrow(_windows(least), _PLACES)
-    rest = places.join(many, "key", "left_anti").select(places.columns)
-    ranges = (rest.unionByName(split).repartition("key").sortWithinPartitions("key").mapInArrow(_repeated(least), _RANGES)
-              .groupBy("doc_id", "text_id").agg(F.collect_list("start").alias("starts"), F.collect_list("size").alias("sizes")))
+    shared = stored(
+        named.select("doc_id", "text").mapInArrow(_asked(least), "key long, anchor long, doc_id long, places long, shared boolean")
+             .withColumn("shared", F.col("shared") | (F.min("doc_id").over(group) < F.max("doc_id").over(group))).where("shared")
+             .groupBy("doc_id").agg(F.collect_set(F.struct(F.coalesce("anchor", "key").alias("key"), "places")).alias("anchors")))
+    many = stored(shared.select(F.inline("anchors")).groupBy("key").agg(F.sum("places").alias("places"))
+                        .where(F.col("places") > frequent).select("key", F.lit(True).alias("frequent")))
+    places = (named.join(shared.select("doc_id", F.col("anchors.key").alias("anchors")).hint("merge"), "doc_id")
+                   .select("doc_id", "text_id", "text", "anchors").mapInArrow(_surroundings(least), _PLACES))
+    ranges = (places.join(many, "key", "left").mapInArrow(_windows(least), _PLACES)
+                    .repartition("key").sortWithinPartitions("key").mapInArrow(_repeated(least), _RANGES)
+                    .groupBy("doc_id", "text_id").agg(F.collect_list("start").alias("starts"), F.collect_list("size").alias("sizes")))
     cut = F.arrow_udf(_cut, "struct<n_bytes: bigint, n_removed: bigint, n_spans: bigint, kept: binary>")
     found = texts.join(stored(ranges).hint("merge"), ["doc_id", "text_id"], "left").select("doc_id", cut("text", "starts", "sizes").alias("cut"))
     return found.select("doc_id", "cut.*")
