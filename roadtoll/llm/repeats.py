@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadtoll.llm.storage import stored
-from roadtoll.llm.words import mixed, slices, text_bytes
+from roadtoll.llm.words import PIECE, mixed, slices, text_bytes
 
 GRAM = 16
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -40,6 +40,15 @@ def _extreme(values: np.ndarray, width: int, pick) -> np.ndarray:
 
 def anchors(texts: pa.Array, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash, byte offset in the whole batch, and text number of each anchor in ``texts``."""
+    found, offsets, at = [], text_bytes(texts)[1], 0
+    for part in slices(texts, PIECE):  # so that the arrays of a step stay in the processor's cache
+        values, where, doc = _anchors(part, least)
+        found.append((values, where + offsets[at], doc + at))
+        at += len(part)
+    return tuple(map(np.concatenate, zip(*found))) if found else _anchors(texts, least)
+
+
+def _anchors(texts: pa.Array, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     data, offsets = text_bytes(texts)
     none = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
     if len(data) < least:
@@ -110,6 +119,25 @@ def maximal_repeats(before: np.ndarray, after: np.ndarray, least: int) -> Iterat
                 yield left - 1, right, order[places]
 
 
+def _digest(rows: np.ndarray) -> np.ndarray:
+    """A hash of each row of bytes."""
+    words = np.zeros((len(rows), -(-rows.shape[1] // 8) * 8), np.uint8)
+    words[:, : rows.shape[1]] = rows
+    words = words.view(np.uint64)
+    return mixed(mixed(words + np.arange(1, words.shape[1] + 1, dtype=np.uint64) * _ODD).sum(axis=1))
+
+
+def _around(data: np.ndarray, first: np.ndarray, end: np.ndarray, where: np.ndarray, before: int, after: int) -> np.ndarray:
+    """The bytes from ``before`` ahead of each place to ``after`` behind it; 0 beyond its text, which runs from first to end."""
+    # UTF-8 has no byte 255, so adding 1 leaves 0 free for the edge.
+    padded = np.concatenate([np.zeros(before, np.uint8), data + np.uint8(1), np.zeros(after, np.uint8)])
+    around = np.lib.stride_tricks.sliding_window_view(padded, before + after)[where]
+    edge = np.flatnonzero((where - first < before) | (end - where < after))
+    reach = where[edge, None] + np.arange(-before, after)
+    around[edge] *= (reach >= first[edge, None]) & (reach < end[edge, None])
+    return around
+
+
 def _asked(least: int):
     """Anchors of each document, with the number of their places.  ``key`` brings those of different tasks together.
 
@@ -162,9 +190,7 @@ def _sent(key: np.ndarray, doc_id: np.ndarray, text_id: np.ndarray, start: np.nd
     The bytes around them are sent once, for the first document that has them.  All
     its later holders repeat them for certain, which needs no more than the range.
     """
-    weights = mixed(np.arange(1, around.shape[1] + 1, dtype=np.uint64) * _ODD) | np.uint64(1)
-    digest = mixed(key + around @ weights)
-    order = np.lexsort((start, text_id, doc_id, digest))
+    order = np.lexsort((start, text_id, doc_id, key ^ _digest(around)))
     key, doc_id, text_id, start, around = key[order], doc_id[order], text_id[order], start[order], around[order]
     new = np.append(True, (key[1:] != key[:-1]) | (around[1:] != around[:-1]).any(1))[: len(order)]
     lead = doc_id[np.flatnonzero(new)][np.cumsum(new) - 1]
@@ -201,13 +227,11 @@ def _surroundings(least: int):
                 hit = np.isin((doc.astype(np.uint64) * _ODD) ^ found, wanted)
                 found, where, doc = found[hit], where[hit], doc[hit]
                 data, offsets = text_bytes(part)
-                for low in range(0, max(1, len(found)), 1 << 17):
-                    some = slice(low, low + (1 << 17))
-                    reach = where[some, None] + np.arange(-before, least)
-                    inside = (reach >= offsets[doc[some], None]) & (reach < offsets[doc[some] + 1, None])
-                    # UTF-8 has no byte 255, so adding 1 leaves 0 free for the edge.
-                    around = np.where(inside, data[np.clip(reach, 0, len(data) - 1)] + np.uint8(1), np.uint8(0)) if len(data) else np.zeros(reach.shape, np.uint8)
-                    yield _sent(found[some], ids[at + doc[some]], texts[at + doc[some]], where[some] - offsets[doc[some]], around, before)
+                for low in range(0, len(found), 1 << 16):
+                    some = slice(low, low + (1 << 16))
+                    first, end = offsets[doc[some]], offsets[doc[some] + 1]
+                    around = _around(data, first, end, where[some], before, least)
+                    yield _sent(found[some], ids[at + doc[some]], texts[at + doc[some]], where[some] - first, around, before)
                 at += len(part)
 
     return run
@@ -241,8 +265,7 @@ def _windows(least: int):
                     window = np.zeros_like(around)
                     window[:, before - left : before - left + least] = around[:, before - left : before - left + least]
                     whole = (np.count_nonzero(window, axis=1) == least)[rows]
-                    weights = mixed(np.arange(1, window.shape[1] + 1, dtype=np.uint64) * _ODD)
-                    key = mixed(columns[0].view(np.uint64) ^ (window @ weights))
+                    key = mixed(columns[0].view(np.uint64) ^ _digest(window))
                     found.append([values[rows[whole]] for values in (key, columns[1], columns[2])] + [start[whole], window[rows[whole]]])
                 yield _sent(*map(np.concatenate, zip(*found)), before)
 
