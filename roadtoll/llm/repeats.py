@@ -339,7 +339,7 @@ def _cut(texts: pa.Array, starts: pa.Array, sizes: pa.Array) -> pa.Array:
     return pa.array(out, pa.struct([("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.binary())]))
 
 
-def remove_repeats(docs: DataFrame, *, least: int = 50, frequent: int = 2000) -> DataFrame:
+def remove_repeats(docs: DataFrame, *, least: int = 50, frequent: int = 100_000) -> DataFrame:
     """Cut each byte of ``docs`` (doc_id, text) in a run of ``least`` bytes that a document with a smaller doc_id also has.
 
     Returns doc_id, n_bytes, n_removed, n_spans (runs of removed bytes) and
@@ -347,7 +347,8 @@ def remove_repeats(docs: DataFrame, *, least: int = 50, frequent: int = 2000) ->
     judged on the input.  A null text counts as empty.  A row without doc_id
     comes neither before nor after any other, so nothing is cut from it or for
     it; nor do rows with the same doc_id cut each other.  Anchors with more than
-    ``frequent`` places are split up, which changes the work but not the result.
+    ``frequent`` places are split up, which changes the work but not the result: it bounds the rows that a task
+    compares at once, but each of them becomes up to ``least`` rows.
     """
     if least < GRAM:
         raise ValueError(f"least must be {GRAM} or more")
