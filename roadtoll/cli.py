@@ -91,6 +91,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "revision_latest_state": revisions.revision_latest_state,
     "apply_revisions_to_accidents": revisions.apply_revisions_to_accidents,
     "late_revisions": revisions.late_revisions,
+    "accident_state_history": revisions.accident_state_history,
     "stream_revision_upsert": stream_revisions.stream_revision_upsert,
     "daily_fatality_stream": daily.daily_fatality_stream,
     "monthly_fatality_trend": trends.monthly_fatality_trend,

@@ -5,7 +5,8 @@ number of rows at each point), which gives the same objective as running
 on every row while the fit reads a table whose size is bounded by the
 number of distinct points, not rows.  After MLlib's fit, Lloyd steps on
 the weighted points run until no point changes cluster, so every row is
-nearest the mean of its own cluster.  Rows are labelled with a
+nearest the mean of its own cluster; on small tables, moves of single
+points can follow until none of them lowers the cost.  Rows are labelled with a
 nearest-centre column expression; centres (k x d numbers) are the only
 values that reach the Spark driver.
 """
@@ -73,21 +74,52 @@ def _means(points: DataFrame, features: Sequence[str], labels: Column) -> list[l
 
 
 def lloyd_refine(points: DataFrame, features: Sequence[str], centres: list[list[float]],
-                 max_steps: int = 100, tol: float = 1e-12) -> list[list[float]]:
+                 max_steps: int = 1000, tol: float = 1e-12) -> list[list[float]]:
     """Lloyd steps on the weighted points until the centres equal their clusters' means.
 
     At that fixed point every point is nearest the mean of its own cluster.
-    A cluster that loses all its points disappears.
+    A cluster that loses all its points disappears.  Each step lowers the cost,
+    so the steps end; centres that still move after ``max_steps`` are an error.
     """
     current = [list(map(float, c)) for c in centres]
     for _ in range(max_steps):
         means = _means(points, features, nearest_centre(features, current))
         stable = len(means) == len(current) and all(
-            abs(a - b) <= tol for m, c in zip(means, current) for a, b in zip(m, c))
+            abs(a - b) <= tol * (1 + abs(a)) for m, c in zip(means, current) for a, b in zip(m, c))
         current = means
         if stable:
-            break
-    return current
+            return current
+    raise RuntimeError(f"the clusters have not settled after {max_steps} steps")
+
+
+def best_move(points: DataFrame, features: Sequence[str], centres: list[list[float]],
+              tol: float = 1e-9) -> list[list[float]] | None:
+    """Centres after moving the one point that lowers the cost most, or None if no move does.
+
+    A point of weight w that leaves a cluster of weight n at squared distance d
+    saves d n w / (n - w); joining one costs d n w / (n + w), as the centres
+    follow.  So a point can be nearest its own centre and still be better off
+    elsewhere.  Moving only some of a point's rows never gains more than moving all.
+    """
+    labelled = points.withColumn("__c", nearest_centre(features, centres))
+    sizes = {r["__c"]: r["n"] for r in labelled.groupBy("__c").agg(F.sum(WEIGHT).alias("n")).collect()}
+    w = F.col(WEIGHT)
+    parts = [(i, F.lit(float(sizes[i])), squared_distance(features, c)) for i, c in enumerate(centres) if i in sizes]
+    if len(parts) < 2:
+        return None
+    # The last point of a cluster stays.
+    saved = F.coalesce(*[F.when((F.col("__c") == i) & (n > w), d * n * w / (n - w)) for i, n, d in parts])
+    joined = F.least(*[F.struct(F.when(F.col("__c") == i, F.lit(float("inf"))).otherwise(d * n * w / (n + w)).alias("cost"),
+                                F.lit(i).alias("to")) for i, n, d in parts])
+    move = (labelled.select(*features, WEIGHT, "__c", saved.alias("saved"), joined.alias("joined"))
+            .select(F.max(F.struct((F.col("saved") - F.col("joined.cost")).alias("gain"), F.col("saved"), F.col("__c").alias("source"),
+                                   F.col("joined.to").alias("to"), F.col(WEIGHT).alias("weight"), *features))).first()[0])
+    if move["gain"] is None or move["gain"] <= tol * (1 + move["saved"]):
+        return None
+    moved = [list(c) for c in centres]
+    for i, weight in ((move["source"], -move["weight"]), (move["to"], move["weight"])):
+        moved[i] = [(c * sizes[i] + move[f] * weight) / (sizes[i] + weight) for c, f in zip(centres[i], features)]
+    return moved
 
 
 def fit_centres(points: DataFrame, features: Sequence[str], k: int, seed: int, max_iter: int = 300,
@@ -107,12 +139,19 @@ def fit_centres(points: DataFrame, features: Sequence[str], k: int, seed: int, m
 
 
 def kmeans_assign(df: DataFrame, features: Sequence[str], k: int, seed: int, out: str = "cluster",
-                  max_iter: int = 300) -> DataFrame:
-    """Label every row with its k-means cluster on ``features`` (Euclidean)."""
+                  max_iter: int = 300, single_moves: bool = False) -> DataFrame:
+    """Label every row with its k-means cluster on ``features`` (Euclidean).
+
+    With ``single_moves`` the clusters are improved until no move of one point
+    lowers the cost.  Each move takes a pass over the distinct points, so this
+    suits tables of up to some thousand of them, such as a time grid.
+    """
     points = weighted_points(df, features).cache()
     if points.isEmpty():
         return df.withColumn(out, F.lit(None).cast("int"))
     centres = fit_centres(points, features, k, seed, max_iter)
+    while single_moves and (moved := best_move(points, features, centres)):
+        centres = lloyd_refine(points, features, moved)
     points.unpersist()
     return df.withColumn(out, nearest_centre(features, centres).cast("int"))
 

@@ -18,8 +18,14 @@ from pyspark.sql import functions as F
 from roadtoll.operators.aggregates import long_values
 
 
+def _one_row_each(names: Sequence[str], column: str, found: DataFrame, missing: dict[str, float]) -> DataFrame:
+    """``found`` with a row of the values ``missing`` for each name that it lacks."""
+    every = found.sparkSession.createDataFrame([(name,) for name in names], f"{column} string")
+    return every.join(found, column, "left").fillna(missing)
+
+
 def entropy(df: DataFrame, cols: Sequence[str], base: float = 2.0) -> DataFrame:
-    """Shannon entropy of each column over its non-null values.
+    """Shannon entropy of each column over its non-null values; 0 for a column without any.
 
     Output: column_name, entropy (in units of ``log base``), values, rows.
     """
@@ -28,11 +34,12 @@ def entropy(df: DataFrame, cols: Sequence[str], base: float = 2.0) -> DataFrame:
     totals = counts.groupBy("column_name").agg(F.sum("c").alias("n"))
     joined = counts.join(totals, "column_name")
     p = F.col("c") / F.col("n")
-    return joined.groupBy("column_name").agg(
+    found = joined.groupBy("column_name").agg(
         (-F.sum(p * F.log(p)) / F.lit(math.log(base))).alias("entropy"),
         F.count(F.lit(1)).alias("values"),
         F.first("n").alias("rows"),
     )
+    return _one_row_each(cols, "column_name", found, {"entropy": 0.0, "values": 0, "rows": 0})
 
 
 def pair_counts(df: DataFrame, features: Sequence[str], targets: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -100,7 +107,8 @@ def chi_square(df: DataFrame, features: Sequence[str], target: str, yates: bool
 
     Uses the full r x k table of observed values of each side, unobserved
     cells counting 0.  With one degree of freedom and ``yates``, each
-    |O - E| shrinks by 0.5 (never below 0).  Output: feature, chi2, dof, n, r, k.
+    |O - E| shrinks by 0.5 (never below 0).  A feature without values has an
+    empty table: chi2, n, r and k are 0.  Output: feature, chi2, dof, n, r, k.
     """
     rows = df.where(F.col(target).isNotNull())
     observed = (long_values(rows, features, "string", name="feature", value="x", ids=[target])
@@ -120,11 +128,12 @@ def chi_square(df: DataFrame, features: Sequence[str], target: str, yates: bool
     dev = F.abs(F.coalesce(F.col("o"), F.lit(0)) - e)
     dof = (F.col("r") - 1) * (F.col("k") - 1)
     corr = F.when((dof == 1) & F.lit(yates), F.least(F.lit(0.5), dev)).otherwise(F.lit(0.0))
-    return cells.groupBy("feature").agg(
+    found = cells.groupBy("feature").agg(
         F.sum((dev - corr) * (dev - corr) / e).alias("chi2"),
-        F.first(dof).cast("int").alias("dof"),
         F.first("n").cast("long").alias("n"),
         F.first("r").alias("r"), F.first("k").alias("k"))
+    whole = _one_row_each(features, "feature", found, {"chi2": 0.0, "n": 0, "r": 0, "k": 0})
+    return whole.select("feature", "chi2", dof.cast("int").alias("dof"), "n", "r", "k")
 
 
 def cramers_v(chi: DataFrame) -> DataFrame:

@@ -104,7 +104,7 @@ def kmeans_elbow_time_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_time_grid(spark: SparkSession, grid: DataFrame, measure: str, k: int, seed: int, root: str,
                       groups: Mapping[int, int] | None = None) -> DataFrame:
     points = checkpointed(spark, time_points(grid, measure))
-    labelled = clustering.kmeans_assign(points, TIME_FEATURES, k, seed)
+    labelled = clustering.kmeans_assign(points, TIME_FEATURES, k, seed, single_moves=True)
     cols = ["hour", "day_of_week", measure, "cluster"]
     if groups is not None:
         labelled = labelled.withColumn("cluster_group", clustering.merge_clusters("cluster", groups))

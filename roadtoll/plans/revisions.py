@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadtoll.operators import revisions
@@ -38,6 +38,29 @@ def apply_revisions_to_accidents(spark: SparkSession, data_dir: str) -> DataFram
     return spark.read.parquet(path)
 
 
+def accident_state_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every state that each crash record has held, with its period, to reproduce figures published on a past day.
+
+    A message takes effect when it is received, unless a later revision was
+    there by then; one that was never received takes none.  A withdrawal ends
+    a state and starts no new one.  Values that a message lacks are those of
+    the accident table.
+    """
+    own = read(spark, data_dir, "accident").select("accident_no", F.lit("U").alias("op"), *REVISED_COLUMNS)
+    feed = read(spark, data_dir, "accident_revision").where("received_at IS NOT NULL").dropDuplicates(["update_id"])
+    states = own.unionByName(feed.select("accident_no", "op", *REVISED_COLUMNS, "received_at", *ORDER), allowMissingColumns=True)
+    # The accident table's own state has no time and comes first.
+    in_time = Window.partitionBy("accident_no").orderBy(F.col("received_at").asc_nulls_first())
+    so_far = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    revision = F.struct(*ORDER)
+    acting = states.withColumn("newest", F.max(revision).over(in_time)).where(F.col("newest").eqNullSafe(revision))
+    known = [F.coalesce(c, F.first(F.when(F.col("received_at").isNull(), F.col(c))).over(so_far)).alias(c) for c in REVISED_COLUMNS]
+    return acting.select(
+        "accident_no", F.sum((F.col("op") == "U").cast("int")).over(so_far).cast("int").alias("version"),
+        F.col("received_at").alias("valid_from"), F.lead("received_at").over(in_time).alias("valid_to"),
+        "update_id", *known, "op").where("op = 'U'").drop("op")
+
+
 def late_revisions(spark: SparkSession, data_dir: str, hours: float = 24.0) -> DataFrame:
     """Distinct messages received more than ``hours`` after the source revised the record."""
     feed = read(spark, data_dir, "accident_revision").dropDuplicates(["update_id"])

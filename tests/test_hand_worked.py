@@ -6,7 +6,9 @@ import datetime
 
 import pytest
 
-from roadtoll.plans import associations, clustering, crash, quality, trends
+from roadtoll.operators import clustering as kmeans
+from roadtoll.operators import stats
+from roadtoll.plans import associations, classification, clustering, crash, quality, revisions, trends
 from roadtoll.sources.tables import SCHEMAS
 
 
@@ -65,3 +67,53 @@ def test_orphan_references_count_rows_without_a_match(spark, tmp_path):
 def test_unknown_codes_are_left_out(spark, sf0001, name):
     rows = getattr(associations, name)(spark, sf0001)
     assert rows.where(rows[rows.columns[0 if "seat" in name else 1]].cast("string").isin("NA", "9")).count() == 0
+
+
+def test_columns_without_values_keep_their_row(spark):
+    df = spark.createDataFrame([(1, None, 0), (2, None, 1)], "a int, b int, hit int")
+    got = {row.column_name: tuple(row)[1:] for row in stats.entropy(df, ["a", "b"]).collect()}
+    assert got == {"a": (pytest.approx(1.0), 2, 2), "b": (0.0, 0, 0)}
+    chi = stats.chi_square(df, ["a", "b"], "hit")
+    assert {row.feature: (row.chi2, row.n) for row in chi.collect()} == {"a": (0.0, 2), "b": (0.0, 0)}
+    assert {row.feature for row in stats.cramers_v(chi).collect()} == {"a", "b"}
+
+
+def test_a_point_nearest_its_centre_moves_if_that_lowers_the_cost(spark):
+    points = kmeans.weighted_points(spark.createDataFrame([(0.0,), (4.4,), (10.0,), (10.0,), (10.0,), (10.0,)], "x double"), ["x"])
+    # {0, 4.4} and {10 x 4}: 4.4 is 2.2 from its centre, and leaving saves 9.68; joining the tens costs 25.1.
+    assert kmeans.best_move(points, ["x"], [[2.2], [10.0]]) is None
+    points = kmeans.weighted_points(spark.createDataFrame([(0.0,), (6.0,), (9.5,)], "x double"), ["x"])
+    # 6 is 3 from its centre and 3.5 from the other, but leaving saves 18 and joining costs 6.1.
+    assert kmeans.best_move(points, ["x"], [[3.0], [9.5]]) == [[0.0], [7.75]]
+
+
+def test_states_of_a_record_follow_the_messages_as_received(spark, tmp_path):
+    def message(number, received, revised, op="U", accident="A", **more):
+        day = datetime.datetime(2020, 1, 1)
+        return {"update_id": number, "accident_no": accident, "op": op, "received_at": day.replace(day=received), "revised_at": day.replace(day=revised), **more}
+
+    write(spark, tmp_path, "accident", [{"accident_no": "A", "severity": 3, "speed_zone": 60}, {"accident_no": "B", "severity": 2}])
+    write(spark, tmp_path, "accident_revision", [
+        message(1, 5, 4, severity=2), message(1, 5, 4, severity=2), message(2, 6, 3, severity=1),  # 2 is older than 1
+        message(3, 7, 7, "D"), message(4, 9, 8, severity=1, speed_zone=80), message(5, 9, 9, severity=4),  # 5 overrides 4 at once
+        message(6, 3, 2, accident="C", severity=3)])
+    rows = revisions.accident_state_history(spark, str(tmp_path)).orderBy("accident_no", "version").collect()
+    got = [(r.accident_no, r.version, r.valid_from and r.valid_from.day, r.valid_to and r.valid_to.day, r.update_id, r.severity, r.speed_zone) for r in rows]
+    assert got == [("A", 1, None, 5, None, 3, 60), ("A", 2, 5, 7, 1, 2, 60), ("A", 3, 9, None, 5, 4, 60), ("B", 1, None, None, None, 2, None),
+                   ("C", 1, 3, None, 6, 3, None)]
+
+
+def test_open_states_are_the_merged_accidents(spark, sf0001):
+    columns = ["accident_no", *revisions.REVISED_COLUMNS]
+    states = revisions.accident_state_history(spark, sf0001).where("valid_to IS NULL").select(columns)
+    merged = revisions.apply_revisions_to_accidents(spark, sf0001).select(columns)
+    assert merged.count() > 0 and states.exceptAll(merged).isEmpty() and merged.exceptAll(states).isEmpty()
+
+
+def test_changed_extracts_or_seeds_get_a_model_of_their_own(spark, tmp_path):
+    for table in ("accident", "person", "vehicle", "holiday_calendar"):
+        write(spark, tmp_path, table, [])
+    first = classification.model_dir(spark, str(tmp_path), 1)
+    assert first == classification.model_dir(spark, str(tmp_path), 1) != classification.model_dir(spark, str(tmp_path), 2)
+    spark.createDataFrame([("A",)], "accident_no string").write.mode("append").parquet(f"{tmp_path}/accident.parquet")
+    assert classification.model_dir(spark, str(tmp_path), 1) != first
