@@ -66,6 +66,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "fatal_ratio_trends": associations.fatal_ratio_trends,
     "fatal_ratio_ols": associations.fatal_ratio_ols,
     "fatal_ratio_ols_diagnostics": associations.fatal_ratio_ols_diagnostics,
+    "lethality_odds_ratios": associations.lethality_odds_ratios,
     "mi_feature_ranking": associations.mi_feature_ranking,
     "accident_associations": associations.accident_associations,
     "person_associations": associations.person_associations,

@@ -227,6 +227,51 @@ def _betainc(a: float, b: float, x: float) -> float:
     return math.exp(ln_front) * (f - 1.0) / a
 
 
+def logistic(df: DataFrame, y: str, xs: Sequence[str], max_steps: int = 50) -> tuple[int, list[tuple[float, float]] | None]:
+    """Logistic regression of the 0/1 column ``y`` on ``xs`` with an intercept, at maximum likelihood.
+
+    Rows with a null are left out.  Each Newton step is one aggregation over
+    the distinct combinations of ``xs``; only its sums reach the Spark driver.
+    Returns the rows used, and (coefficient, standard error) of the intercept
+    and each x, or None where no finite, unique maximum exists.
+    """
+    rows = df.select(y, *xs).na.drop().groupBy(*xs).agg(F.count(F.lit(1)).alias("__n"), F.sum(y).alias("__hits")).cache()
+    x = [F.lit(1.0), *[F.col(c).cast("double") for c in xs]]
+    pairs = [(i, j) for i in range(len(x)) for j in range(i, len(x))]
+
+    def sums(beta):
+        eta = sum((F.lit(float(b)) * c for b, c in zip(beta, x)), F.lit(0.0))
+        p = F.lit(1.0) / (1 + F.exp(-eta))
+        likelihood = F.col("__hits") * eta - F.col("__n") * (F.greatest(eta, F.lit(0.0)) + F.log1p(F.exp(-F.abs(eta))))
+        found = list(rows.agg(F.sum(likelihood), *[F.sum((F.col("__hits") - F.col("__n") * p) * c) for c in x],
+                              *[F.sum(F.col("__n") * p * (1 - p) * x[i] * x[j]) for i, j in pairs]).first())
+        information = np.zeros((len(x), len(x)))
+        for (i, j), value in zip(pairs, found[1 + len(x):]):
+            information[i, j] = information[j, i] = value
+        return found[0], np.array(found[1:1 + len(x)]), information
+
+    try:
+        n = rows.agg(F.sum("__n")).first()[0] or 0
+        beta = np.zeros(len(x))
+        likelihood, slope, information = sums(beta) if n else (0.0, beta, np.zeros((len(x), len(x))))
+        for _ in range(max_steps):
+            scale = np.sqrt(np.diag(information))
+            if not scale.all() or np.linalg.cond(information / np.outer(scale, scale)) > 1e12:
+                return n, None
+            step = np.linalg.solve(information / np.outer(scale, scale), slope / scale) / scale
+            if (np.abs(step) <= 1e-9 * (1 + np.abs(beta))).all():
+                errors = np.sqrt(np.diag(np.linalg.inv(information / np.outer(scale, scale)))) / scale
+                return n, list(zip(beta.tolist(), errors.tolist()))
+            after = sums(beta + step)
+            while after[0] < likelihood - 1e-9 * abs(likelihood):
+                step = step / 2
+                after = sums(beta + step)
+            beta, (likelihood, slope, information) = beta + step, after
+        return n, None
+    finally:
+        rows.unpersist()
+
+
 def ols(df: DataFrame, y: str, xs: Sequence[str]):
     """Ordinary least squares of ``y`` on ``xs`` with an intercept.
 

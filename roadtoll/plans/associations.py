@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -90,6 +91,26 @@ def fatal_ratio_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.trend_lines(accident_ratios_frame(spark, data_dir), TREND_XS, "fatal_ratio")
 
 
+def lethality_odds_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each crash factor raises the odds of a death with the others held equal, over all accidents.
+
+    Accidents without a known speed limit or another factor are left out.  All
+    but n are null where the factors do not determine the odds.
+    """
+    accidents = read(spark, data_dir, "accident").where("speed_zone < 120").join(
+        crash.person_shares(read(spark, data_dir, "person")).select("accident_no", "unprotected_ratio"), "accident_no")
+    factors = accidents.select(
+        C.flag(F.col("no_persons_killed") > 0).alias(LABEL), "speed_zone", "no_of_vehicles", "no_persons", "unprotected_ratio",
+        C.flag_in("road_geometry", cb.INTERSECTION_GEOMETRIES).alias("at_intersection"), C.flag_in("light_condition", [1, 2]).alias("day"))
+    names = factors.columns[1:]
+    n, terms = stats.logistic(factors, LABEL, names)
+    rows = []
+    for name, (coef, error) in zip(["intercept", *names], terms or [(None, None)] * (1 + len(names))):
+        ratios = [None] * 3 if coef is None else [float(np.exp(coef + z * error)) for z in (0, -1.959964, 1.959964)]
+        rows.append((name, coef, error, *ratios, n))
+    return spark.createDataFrame(rows, "term string, coef double, std_err double, odds_ratio double, ci_low double, ci_high double, n bigint")
+
+
 def ols_table(spark: SparkSession, df: DataFrame, y: str, xs: list[str]) -> DataFrame:
     """OLS results as one row per term, repeating the model-level statistics."""
     terms, model = stats.ols(df, y, xs)

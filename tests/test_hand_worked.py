@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import math
 
 import pytest
 
@@ -117,3 +118,22 @@ def test_changed_extracts_or_seeds_get_a_model_of_their_own(spark, tmp_path):
     assert first == classification.model_dir(spark, str(tmp_path), 1) != classification.model_dir(spark, str(tmp_path), 2)
     spark.createDataFrame([("A",)], "accident_no string").write.mode("append").parquet(f"{tmp_path}/accident.parquet")
     assert classification.model_dir(spark, str(tmp_path), 1) != first
+
+
+def test_logistic_regression_of_a_two_by_two_table(spark):
+    def table(*counts):
+        return spark.createDataFrame([(x, y) for x, y, n in counts for _ in range(n)], "x int, y int")
+
+    n, ((intercept, _), (coef, error)) = stats.logistic(table((0, 0, 8), (0, 1, 2), (1, 0, 3), (1, 1, 6)), "y", ["x"])
+    # The odds are 2/8 and 6/3, so their ratio is 8; its error follows from the four counts.
+    assert n == 19 and math.exp(intercept) == pytest.approx(0.25) and math.exp(coef) == pytest.approx(8)
+    assert error == pytest.approx(math.sqrt(1 / 8 + 1 / 2 + 1 / 3 + 1 / 6))
+    assert stats.logistic(table((0, 0, 5), (1, 0, 3), (1, 1, 4)), "y", ["x"]) == (12, None)  # no finite maximum
+    assert stats.logistic(table((1, 0, 5), (1, 1, 3)), "y", ["x"]) == (8, None)  # a constant factor
+    assert stats.logistic(table(), "y", ["x"]) == (0, None)
+
+
+def test_odds_ratios_lie_in_their_intervals(spark, sf001):
+    rows = associations.lethality_odds_ratios(spark, sf001).collect()
+    assert [row.term for row in rows][:2] == ["intercept", "speed_zone"] and len(rows) == 7
+    assert all(row.n > 1000 and row.ci_low < row.odds_ratio < row.ci_high for row in rows)
