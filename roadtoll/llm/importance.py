@@ -6,11 +6,10 @@ weight is the ratio of its likelihoods under the two.  Documents are then
 drawn without replacement in proportion to their weights by the Gumbel
 top-k rule: add Gumbel noise to each log weight and keep the k largest sums.
 
-The tokens of the models are word *forms*, not words: the case of the
-letters, digits, symbols, the closing mark, and whether the word before is
-repeated.  Forms are alike in all languages, so a corpus whose languages or
-topics differ from the examples' is not held against it; shouting, symbol
-noise, tables and stuttered words are.
+The models count runs of words, which tell spam, keyword lists and gibberish
+from prose, and runs of word *forms*: the case of the letters, digits,
+symbols, the closing mark, and whether the word before is repeated.  Forms are
+alike in all languages and tell shouting, symbol noise, tables and stutter.
 """
 
 from __future__ import annotations
@@ -23,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadtoll.llm.storage import stored
-from roadtoll.llm.words import mixed, slices, text_bytes
+from roadtoll.llm.words import mixed, runs, slices, split_words, text_bytes
 
 _SPACE, _LOWER, _UPPER, _DIGIT, _SYMBOL = range(5)
 
@@ -85,6 +84,21 @@ def form_grams(texts: pa.Array, longest: int, buckets: int) -> tuple[np.ndarray,
     return np.concatenate(grams), np.concatenate(docs)
 
 
+def word_grams(texts: pa.Array, longest: int, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """Buckets of all runs of 1 to ``longest`` words in ``texts``, and each run's text number."""
+    words, _ = split_words(texts)
+    found = [runs(words, length) for length in range(1, longest + 1)]
+    return (np.concatenate([(hashes % np.uint64(buckets)).astype(np.int64) for hashes, _ in found]),
+            np.concatenate([words.doc[at] for _, at in found]))
+
+
+def all_grams(texts: pa.Array, longest: int, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """Runs of word forms in the first half of the ``buckets``, runs of up to two words in the second."""
+    half = buckets // 2
+    (forms, form_docs), (words, word_docs) = form_grams(texts, longest, half), word_grams(texts, min(longest, 2), half)
+    return np.concatenate([forms, words + half]), np.concatenate([form_docs, word_docs])
+
+
 @dataclass(frozen=True)
 class WeightModel:
     """Log ratio of target to raw probability for each n-gram bucket."""
@@ -100,14 +114,14 @@ class WeightModel:
         def weigh(texts: pa.Array) -> pa.Array:
             out = []
             for part in slices(texts):
-                grams, doc = form_grams(part, longest, len(ratio))
+                grams, doc = all_grams(part, longest, len(ratio))
                 out.append(np.bincount(doc, ratio[grams], len(part)))
             return pa.array(np.concatenate(out) if out else np.zeros(0))
 
         return weigh(text)
 
 
-def fit(docs: DataFrame, good_ids: DataFrame, *, longest: int = 3, buckets: int = 1 << 14,
+def fit(docs: DataFrame, good_ids: DataFrame, *, longest: int = 3, buckets: int = 1 << 15,
         max_examples: int = 20_000, seed: int = 7) -> WeightModel:
     """Fit both models in one pass over ``docs`` (doc_id, text).
 
@@ -125,7 +139,7 @@ def fit(docs: DataFrame, good_ids: DataFrame, *, longest: int = 3, buckets: int
             wanted = batch.column("wanted").fill_null(False).to_numpy(zero_copy_only=False)
             at = 0
             for part in slices(batch.column("text")):
-                grams, doc = form_grams(part, longest, buckets)
+                grams, doc = all_grams(part, longest, buckets)
                 raw += np.bincount(grams, minlength=buckets)
                 target += np.bincount(grams[wanted[doc + at]], minlength=buckets)
                 at += len(part)
@@ -140,10 +154,15 @@ def fit(docs: DataFrame, good_ids: DataFrame, *, longest: int = 3, buckets: int
         raw[row.bucket], target[row.bucket] = row.raw, row.target
     if not target.sum():
         return WeightModel(np.zeros(buckets), longest)
-    # Each bucket's target share is drawn towards its raw share, as if one more n-gram for each bucket seen had been read.
-    prior, share = np.count_nonzero(raw), raw / raw.sum()
-    smoothed = (target + prior * share) / (target.sum() + prior)
-    return WeightModel(np.log(np.divide(smoothed, share, out=np.ones(buckets), where=share > 0)), longest)
+    # Each bucket's target count is drawn towards what its raw share would give: for forms as if one more n-gram for each
+    # bucket seen had been read, for words, most of which are rare, as if each bucket had been read a few times more.
+    ratio = np.zeros(buckets)
+    for part, extra in ((slice(None, buckets // 2), None), (slice(buckets // 2, None), 4.0)):
+        share = raw[part] / max(1, raw[part].sum())
+        extra = np.count_nonzero(share) * share if extra is None else extra
+        expected = target[part].sum() * share + extra
+        ratio[part] = np.log(np.divide(target[part] + extra, expected, out=np.ones(len(share)), where=expected > 0))
+    return WeightModel(ratio, longest)
 
 
 def gumbel(seed: int, *keys: str) -> Column:

@@ -53,6 +53,19 @@ def test_resampling_keeps_good_forms_and_rejects_noise(spark):
     assert len(kept & set(range(150))) >= 148 and not kept & set(range(150, 200))
 
 
+def test_resampling_rejects_junk_in_ordinary_forms(spark):
+    rng = random.Random(8)
+
+    def prose(first):
+        return f"{' '.join(f'w{first + rng.randrange(60)}' for _ in range(60)).capitalize()}."
+
+    docs = docs_of(spark, [prose(100) for _ in range(150)] + [prose(500) for _ in range(50)])  # the last 50 stand for spam: other words, same forms
+    model = importance.fit(docs, docs.where("doc_id < 100").select("doc_id"))
+    _, cut, scores = importance.resample(docs, model)
+    kept = {row.doc_id for row in scores.where(F.col("key") >= cut).collect()}
+    assert len(kept & set(range(150))) >= 148 and not kept & set(range(150, 200))
+
+
 def test_kth_largest_equals_sorting(spark):
     values = [1.0, 1.0, 5.5, -3.0, 1e9, 0.1 + 0.2, 0.3] * 3
     frame = spark.createDataFrame([(v,) for v in values], "v double")
