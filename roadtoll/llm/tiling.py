@@ -115,8 +115,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, *, least: int = 5, coverag
     """Add column ``leaks`` to ``docs``: the passages of ``benchmark`` (item_id, text) that each text holds.
 
     Every whole text is searched for every passage of ``least`` words or more
-    (shorter ones cannot be told from chance and match nothing); a null text
-    holds none.  Only the index of the passages travels to the tasks, in
+    (shorter ones cannot be told from chance and match nothing), where each
+    character of a script without spaces is a word; a null text holds none.  Only the index of the passages travels to the tasks, in
     blocks of ``block_chars`` characters, so that its size is bounded however
     large the benchmark grows; documents are neither shuffled nor joined.
     """

@@ -40,6 +40,24 @@ def test_words_and_runs_equal_plain_splitting():
     assert sum(len(part) for part in slices(texts, 8)) == 6
 
 
+def test_words_of_all_scripts():
+    texts = ["你好，世界。", "「カ\u3099ス」です", "ที่นี่", "“Да”—нет…", "don’t", "नमस्ते दुनिया", "ab漢字cd", "𠀀𠀁😀x", "न", "字"]
+    found, _ = split_words(pa.array(texts))
+    data = "".join(texts).encode()
+    got = defaultdict(list)
+    for doc, start, end in zip(found.doc.tolist(), found.start.tolist(), found.end.tolist()):
+        got[doc].append(data[start:end].decode())
+    assert list(got.values()) == [["你", "好", "世", "界"], ["カ\u3099", "ス", "で", "す"], ["ที่", "นี่"], ["Да", "нет"], ["don", "t"], ["नमस्ते", "दुनिया"],
+                                  ["ab", "漢", "字", "cd"], ["𠀀", "𠀁", "x"], ["न"], ["字"]]
+
+
+def test_long_words_hash_whole():
+    long = "x" * 300_000
+    found, _ = split_words(pa.array([long + "a", long + "b", "y " + long + "a", "z" * 4096 + "a", "z" * 4096 + "b"]))
+    a, b, _, again, c, d = found.hash.tolist()
+    assert a == again and len({a, b, c, d}) == 4
+
+
 # ---------------------------------------------------------------- quality
 
 def test_resampling_keeps_good_forms_and_rejects_noise(spark):
@@ -114,6 +132,13 @@ def test_reordered_passages_leak_and_parts_do_not(spark):
         assert leaks == {0: (7, 1.0), 1: (7, 1.0)}
 
 
+def test_passages_without_spaces_leak(spark):
+    item = "道路交通事故的死亡人数在过去十年中逐年下降，但夜间事故仍然较多。"
+    docs = docs_of(spark, [f"前言：{item}完", "夜间道路较暗，请小心驾驶。", item[:12]])
+    found = tiling.find_leaks(docs, spark.createDataFrame([(7, item)], "item_id long, text string"))
+    assert [(row.doc_id, row.item_id, row.coverage) for row in found.select("doc_id", F.inline("leaks")).collect()] == [(0, 7, 1.0)]
+
+
 # ---------------------------------------------------------------- repeats
 
 def test_cut_repeats_equal_brute_force(spark):
