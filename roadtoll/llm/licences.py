@@ -46,8 +46,21 @@ SENTENCES = {
     "reserved": "All rights reserved.",
 }
 
+# Other common wordings of the sentences above.
+WORDINGS = [
+    ("mit-notice", "The above copyright notice and this permission notice (including the next paragraph) shall be included in all "
+                   "copies or substantial portions of the Software."),
+    ("isc-grant", "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby "
+                  "granted, provided that the above copyright notice and this permission notice appear in all copies."),
+]
+
 # Licence and its sentences in order.  A rule is tried before those whose sentences are a part of its own.
 RULES = [
+    # The copyright line above these licences often ends in "All rights reserved."
+    ("BSD-3-Clause", ["reserved", "bsd-grant", "bsd-source", "bsd-binary", "bsd-names"]),
+    ("BSD-2-Clause", ["reserved", "bsd-grant", "bsd-source", "bsd-binary"]),
+    ("MIT", ["reserved", "mit-grant", "mit-notice"]),
+    ("ISC", ["reserved", "isc-grant"]),
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-names"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
     ("Apache-2.0", ["apache-grant", "apache-condition", "apache-copy"]),
@@ -69,9 +82,16 @@ RULES = [
 MARKS = "(?i)licen[sc]e|permi|redistribut|free software|rights reserved"
 
 
+# A line that stands by itself even where no blank line follows.
+OWN_LINE = "(?im)^[^\\p{L}\\n]*(?:copyright[ \\t]*(?:\\(c\\)|©|[\\d\\[<{])|(?:\\(c\\)|©)[ \\t]*\\d)[^\\n]*$"
+# Sentences end at their closing mark or at a line without letters and digits, such as a blank one or a bare comment sign.
+SENTENCE_END = "(?<=[.:;!?])\\s+|\\n[^\\p{L}\\p{N}\\n]*\\n"
+
+
 def normalised(sentence: Column) -> Column:
-    """Small letters and digits, words separated by single spaces."""
-    return F.trim(F.regexp_replace(F.lower(sentence), "[^\\p{L}\\p{N}]+", " "))
+    """Small letters and digits, words separated by single spaces; the holder that a BSD licence names is left out."""
+    words = F.trim(F.regexp_replace(F.lower(sentence), "[^\\p{L}\\p{N}]+", " "))
+    return F.regexp_replace(words, "^(?:neither the name .*)?nor the names of (?:its|any|the) contributors", "nor the names of its contributors")
 
 
 def find_licences(docs: DataFrame) -> DataFrame:
@@ -81,9 +101,9 @@ def find_licences(docs: DataFrame) -> DataFrame:
     matched), statements (how often it matched).  Null texts state none; rows
     are independent, so equal rows give equal results.
     """
-    known = F.create_map(*(x for name, text in SENTENCES.items() for x in (normalised(F.lit(text)), F.lit(name))))
+    known = F.create_map(*(x for name, text in [*SENTENCES.items(), *WORDINGS] for x in (normalised(F.lit(text)), F.lit(name))))
     # A heading without a full stop runs into the sentence after it, so a sentence's last line also counts by itself.
-    sentences = F.split("text", "(?<=[.:;!?])\\s+")
+    sentences = F.split(F.regexp_replace("text", OWN_LINE, "\n\n$0\n\n"), SENTENCE_END)
     ids = F.transform(sentences, lambda s: F.coalesce(
         F.try_element_at(known, normalised(s)), F.try_element_at(known, normalised(F.substring_index(s, "\n", -1)))))
     rules = F.array(*(F.struct(F.lit(name).alias("licence"), F.lit(f" {'  '.join(ids)} ").alias("pattern")) for name, ids in RULES))
