@@ -378,6 +378,32 @@ def test_whole_licence_files_as_usually_wrapped(spark):
     assert stated(spark, texts) == [["MIT"], ["MIT"], ["MIT"], ["ISC"], ["BSD-3-Clause"], ["BSD-3-Clause"]]
 
 
+GNU_HEADER = """# This {what} is free software; you can redistribute it and/or
+# modify it under the terms of the GNU {name} Public
+# License as published by the Free Software Foundation; either
+# version {version} of the License, or (at your option) any later version.
+"""
+
+
+def test_headers_titles_and_notices_of_common_licences(spark):
+    cases = {
+        GNU_HEADER.format(what="program", name="General", version="2"): "GPL-2.0-or-later",
+        GNU_HEADER.format(what="library", name="Lesser General", version="2.1"): "LGPL-2.1-or-later",
+        GNU_HEADER.format(what="program", name="Affero General", version="3"): "AGPL-3.0-or-later",
+        "   GNU GENERAL PUBLIC LICENSE\n     Version 3, 29 June 2007\n\n Copyright (C) 2007 Free Software Foundation, Inc.\n": "GPL-3.0",
+        "   Apache License\n   Version 2.0, January 2004\n   http://www.apache.org/licenses/\n\n   TERMS AND CONDITIONS": "Apache-2.0",
+        "/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of the MPL was not": "MPL-2.0",
+        "Eclipse Public License - v 2.0\n\n    THE ACCOMPANYING PROGRAM IS PROVIDED UNDER THE TERMS OF THIS ECLIPSE\n    PUBLIC LICENSE (\"AGREEMENT\"). ANY": "EPL-2.0",
+        "Creative Commons Legal Code\n\nCC0 1.0 Universal\n\nStatement of Purpose\n\nThe laws": "CC0-1.0",
+        "This is free and unencumbered software released into the public domain.\n\nAnyone": "Unlicense",
+        "// SPDX-License-Identifier: LGPL-3.0-only\nint main;": "LGPL-3.0",
+        "This project is licensed under the GNU General Public License v2.": "GPL-2.0",
+        "Distributed under the Boost Software License, Version 1.0.": "BSL-1.0",
+        "Licensed under CC BY-NC-ND 4.0.": "CC-BY-NC-ND-4.0",
+    }
+    assert stated(spark, list(cases)) == [[licence] for licence in cases.values()]
+
+
 # -------------------------------------------------------------- odd tables
 
 OPERATORS = {
