@@ -31,9 +31,8 @@ def cut_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group of near duplicates, and those without a doc_id."""
-    copies = simhash.near_duplicates(docs, shingle=3, max_bits=2).where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies.hint("merge"), "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each group of near duplicates, the one with the smallest doc_id."""
+    return simhash.one_of_each_group(docs, shingle=3, max_bits=2)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

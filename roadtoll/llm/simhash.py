@@ -12,7 +12,7 @@ from itertools import batched, combinations, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadtoll.llm.components import connected_components
@@ -67,6 +67,13 @@ def ball_links(fingerprints: DataFrame, max_bits: int = 2) -> DataFrame:
             .where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits).distinct())
 
 
+def _components(first: DataFrame, max_bits: int) -> DataFrame:
+    """Add ``component`` to ``first``, which has one row for each fingerprint."""
+    linked = connected_components(ball_links(first.select("fingerprint"), max_bits))
+    return (first.join(linked, F.col("fingerprint") == F.col("node"), "left")
+            .withColumn("component", F.coalesce("component", "fingerprint")).drop("node"))
+
+
 def near_duplicates(docs: DataFrame, *, shingle: int = 3, max_bits: int = 2) -> DataFrame:
     """``(doc_id, fingerprint, component_id)`` of each row of ``docs`` (doc_id, text).
 
@@ -78,9 +85,26 @@ def near_duplicates(docs: DataFrame, *, shingle: int = 3, max_bits: int = 2) ->
     """
     prints = stored(docs.select("doc_id", "text").select("doc_id", fingerprint(F.col("text"), shingle).alias("fingerprint")))
     first = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"))
-    linked = connected_components(ball_links(first.select("fingerprint"), max_bits))
-    grouped = first.join(linked, F.col("fingerprint") == F.col("node"), "left").select(
-        "fingerprint", F.coalesce("component", "fingerprint").alias("component"), "doc_id")
+    grouped = _components(first, max_bits)
     names = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     named = stored(grouped.join(names, "component").select("fingerprint", "component_id"))
     return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+
+
+def one_of_each_group(docs: DataFrame, *, shingle: int = 3, max_bits: int = 2) -> DataFrame:
+    """Exactly one row of ``docs`` for each group of near duplicates, as grouped by ``near_duplicates``.
+
+    It is the one with the smallest doc_id; rows without a doc_id come last,
+    and rows that share one are ordered by a hash of their text.  Of rows equal
+    in both, the smallest by the other columns stays.
+    """
+    # Two hashes, as texts without a doc_id are told apart by nothing else.
+    key = F.struct(F.col("doc_id").isNull().alias("last"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("h1"),
+                   F.xxhash64(F.lit(1), "text").alias("h2"))
+    prints = stored(docs.select(key.alias("_key"), fingerprint(F.col("text"), shingle).alias("fingerprint"))
+                    .groupBy("fingerprint").agg(F.min("_key").alias("_key")))
+    chosen = _components(prints, max_bits).groupBy("component").agg(F.min("_key").alias("_key")).select("_key")
+    others = [F.col(name) for name, kind in docs.dtypes if name not in ("doc_id", "text") and "map<" not in kind and kind != "variant"]
+    order = Window.partitionBy("_key").orderBy(*(others or [F.lit(0)]))
+    single = docs.withColumn("_key", key).withColumn("_copy", F.row_number().over(order)).where("_copy = 1")
+    return single.join(chosen.hint("merge"), "_key", "left_semi").select(docs.columns)

@@ -234,6 +234,16 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert [got[i].component_id for i in range(len(texts))] == lowest
 
 
+def test_one_row_of_each_group_stays(spark):
+    rng = random.Random(9)
+    a, b, c, d = (words(rng, 80) for _ in range(4))
+    rows = [(1, a, "s"), (2, a, "s"), (2, b, "s"), (3, c, "s"), (3, c, "s"), (3, c, "r"), (None, d, "s"), (None, d, "s"), (None, a, "s")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = [tuple(row) for row in simhash.one_of_each_group(docs).collect()]
+    assert Counter(got) == Counter([(1, a, "s"), (2, b, "s"), (3, c, "r"), (None, d, "s")])
+    assert simhash.one_of_each_group(docs.limit(0)).collect() == []
+
+
 def test_components_of_long_paths(spark):
     path = [(i, i + 1) for i in range(40)] + [(100, 60), (100, 61), (7, 7)]
     got = dict(components.connected_components(spark.createDataFrame(path, "a long, b long")).collect())
