@@ -2,8 +2,9 @@
 
 Common words fall all over running prose but seldom in menus and banners, so
 they anchor a text's signatures: each anchor followed by a short chain of the
-content words after it.  Two texts are alike as far as their signature sets
-overlap (Jaccard).  Everything runs as DataFrame operations.
+content words after it.  Where a text has no common words for a while, as in
+other languages, lists and tables, every few words in a row are a signature.
+Two texts are alike as far as their signature sets overlap (Jaccard).  Everything runs as DataFrame operations.
 """
 
 from __future__ import annotations
@@ -19,9 +20,15 @@ COMMON_WORDS = (
     "al con del el las lo los no para por se su y"
 ).split()
 
-# Stands before the first word of a text, so that a text without common words has a signature too.
+# Stands before the first word of a text, so that a text of one or two words has a signature too.
 _START = "^"
 
+# So many content words in a row are rare in prose of the languages above.
+_RUN = 5
+
+# Characters of scripts without spaces, each a word with the marks after it.
+_UNSPACED = "([\\p{IsHan}\\p{IsHiragana}\\p{IsKatakana}\\p{IsThai}\\p{IsLao}\\p{IsKhmer}\\p{IsMyanmar}]\\p{M}*)"
+
 
 def signatures(text: Column, chain: int = 2) -> Column:
     """Hashes of the different spot signatures of a text: none for a null, empty or wordless one.
@@ -29,12 +36,17 @@ def signatures(text: Column, chain: int = 2) -> Column:
     A signature is an anchor, ``chain`` content words after it (fewer at the
     end of the text), and the common words among them; after seven of those in
     a row the next word counts as a content word.  The start of the text is an anchor.
+    So is each word that begins a run of ``_RUN`` content words; the run is its
+    signature, shorter at the end of the text.  No stretch of a text is thus
+    without signatures, whatever its language.
     """
     common = f"(?:{'|'.join(sorted(set(COMMON_WORDS), key=len, reverse=True))}) "
     word = "[^ ]+ "
     follow = f"(?:{common}){{0,7}}{word}"  # bounded, since some texts repeat one common word for pages
-    spot = f"(?<= )(?=((?:{common}|\\^ ){follow}(?:{follow}){{0,{chain - 1}}}))"
-    words = F.regexp_replace(F.lower(text), "[^\\p{L}\\p{N}]+", " ")
+    content = f"(?:(?!{common}|\\^ ){word})"
+    run = f"{content}{{{_RUN}}}|{content}{{{min(chain + 1, _RUN - 1)},{_RUN - 1}}}(?= ?$)"
+    spot = f"(?<= )(?=((?:{common}|\\^ ){follow}(?:{follow}){{0,{chain - 1}}}|{run}))"
+    words = F.regexp_replace(F.regexp_replace(F.lower(text), _UNSPACED, " $1 "), "[^\\p{L}\\p{M}\\p{N}]+", " ")
     plain = F.concat(F.lit(f" {_START} "), F.ltrim(words), F.lit(" "))
     found = F.regexp_extract_all(plain, F.lit(spot), F.lit(1))
     return F.array_distinct(F.transform(F.coalesce(found, F.array().cast("array<string>")), lambda s: F.xxhash64(s)))

@@ -295,6 +295,14 @@ def test_likeness_is_jaccard_of_signatures(spark):
     assert len(row[0]) == 4 and row[1] == 1.0 and row[2] == 0.0
 
 
+def test_signatures_cover_texts_without_common_words(spark):
+    cases = [("кошка спала дома весь день пока шёл дождь", "кошка спала возле печки всю ночь без снов"),
+             ("道路交通事故的死亡人数逐年下降", "道路交通规则要求所有司机减速"), ("red green blue cyan", "red green pink grey")]
+    found = spark.createDataFrame(cases, "a string, b string").select(
+        F.size(spots.signatures(F.col("a"))), spots.likeness(spots.signatures(F.col("a")), spots.signatures(F.col("b")))).collect()
+    assert all(size > 2 and like < 0.5 for size, like in found)
+
+
 # --------------------------------------------------------------- licences
 
 def test_rules_need_their_sentences_in_order(spark):
