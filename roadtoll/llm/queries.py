@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadtoll.llm import boilerplate, importance, licences, mixture, personal, repeats, simhash, spots, tiling, toxicity
+from roadtoll.llm import boilerplate, hilbert, importance, licences, mixture, personal, repeats, simhash, spots, tiling, toxicity
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -92,3 +92,9 @@ def spot_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 def stated_licences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licences that documents state: doc_id, licence, sentences, statements."""
     return licences.find_licences(read(spark, data_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 nearest embeddings of every hundredth one, by Euclidean distance: query_id, rank, vec_id, score."""
+    found = hilbert.nearest_neighbours(read(spark, data_dir, "embeddings"), id="vec_id", vector="embedding", asks=F.col("vec_id") % 100 == 0)
+    return found.withColumnRenamed("neighbour_id", "vec_id")
