@@ -11,13 +11,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadtoll.plans import (associations, classification, clustering, features, preprocess, quality, revisions,
+from roadtoll.plans import (associations, classification, clustering, extracts, features, preprocess, quality, revisions,
                             samples, trends)
 from roadtoll.session import build_session
 from roadtoll.streaming import daily
 from roadtoll.streaming import revisions as stream_revisions
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
+    "load_csv_extracts": extracts.load_csv_extracts,
     "preprocess_crash_tables": preprocess.preprocess_crash_tables,
     "clean_vehicles": preprocess.clean_vehicles,
     "clean_persons": preprocess.clean_persons,
@@ -107,7 +108,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="roadtoll", description=__doc__)
     parser.add_argument("job", choices=sorted(JOBS))
-    parser.add_argument("data_dir", help="folder holding the extracts as <name>.parquet")
+    parser.add_argument("data_dir", help="folder holding the extracts as <name>.parquet; for load_csv_extracts as <name>.csv")
     parser.add_argument("--show", type=int, default=20, help="rows to print")
     parser.add_argument("--out", help="write the whole result as Parquet here instead of printing")
     parser.add_argument("--master", help="Spark master, such as local[8]; default from the environment")

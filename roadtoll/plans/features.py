@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -145,13 +147,13 @@ def fatal_casualties(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lethality_table(spark: SparkSession, data_dir: str, seed: int = crash.DEFAULT_SEED,
-                    balanced: bool = True) -> DataFrame:
+                    balanced: bool = True, also: Sequence[str] = ()) -> DataFrame:
     """The 48 features and ``is_lethal`` per accident, from the complete cleaned tables.
 
     Accidents with speed zone below 120 and at least one complete person
     row.  With ``balanced`` (the model table), all lethal accidents plus
     as many non-lethal ones, drawn reproducibly; otherwise every such
-    accident (for scoring).  Note that balancing sets prevalence to 50%, so
+    accident (for scoring), with the accident columns named in ``also``.  Note that balancing sets prevalence to 50%, so
     model scores describe a balanced population, not the real one.
     """
     acc = filters.keep_below(filters.complete_cases(cleaned_accidents(spark, data_dir)), "speed_zone", 120)
@@ -165,10 +167,10 @@ def lethality_table(spark: SparkSession, data_dir: str, seed: int = crash.DEFAUL
         *[cb.age_band_column(b) for b in cb.AGE_BANDS], *[f"sex_{s.lower()}" for s in cb.SEXES],
         C.cyclic_sin(C.parse_hour("accident_time"), 24).alias("hour_sin"),
         C.cyclic_cos(C.parse_hour("accident_time"), 24).alias("hour_cos"),
-        C.flag(F.col("no_persons_killed") > 0).alias(LABEL),
+        C.flag(F.col("no_persons_killed") > 0).alias(LABEL), *also,
     )
     # Columns in feature order; the weekday flags come from the weekday name.
-    table = table.select("accident_no", *LETHALITY_FEATURES, LABEL)
+    table = table.select("accident_no", *LETHALITY_FEATURES, LABEL, *also)
     if not balanced:
         return table
     return sampling.downsample_negatives(table, LABEL, ["accident_no"], seed, tag="balance")

@@ -8,8 +8,6 @@ columns reads two columns.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -102,35 +100,43 @@ def with_row_id(df: DataFrame) -> DataFrame:
     return df.withColumn(ROW_ID, ident)
 
 
-def read_csv_table(
-    spark: SparkSession,
-    path: str,
-    schema: T.StructType,
-    null_tokens: Iterable[str] = ("NA", "N/A", "NaN", "nan"),
-) -> DataFrame:
-    """Header CSV scan with declared types.
+# Cells that stand for a missing value, besides empty ones; case counts.
+NULL_TEXTS = ("NA", "N/A", "n/a", "#N/A", "#NA", "<NA>", "NaN", "nan", "-NaN", "-nan", "NULL", "null", "None")
+
+
+def read_csv_cells(spark: SparkSession, path: str | list[str], schema: T.StructType) -> DataFrame:
+    """The cells of a CSV extract as texts, missing ones as null, without changing anything else in them.
 
-    Every column is read as text, whole-cell ``null_tokens`` and empty cells
-    become null, and the text is then cast with ``try_cast`` so that a bad
-    cell becomes null instead of failing the job.  Integer columns accept
-    float-coded values such as ``1996.0``.
+    ``path`` is a file, a folder of files or a list of either; each file has a
+    header line, which must name the columns of ``schema``.  Quoted cells may
+    hold line breaks, so a file is read by one task: bring large extracts in
+    several files.  In files whose lines end in CR LF, such a break within a
+    cell reads as LF.  A row with too many or too few cells stops the job.
     """
-    text_schema = T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
-    raw = (spark.read.option("header", True).option("multiLine", False)
-           .option("quote", '"').option("escape", '"').schema(text_schema).csv(path))
-    tokens = list(null_tokens)
-    cols: list[Column] = []
-    for f in schema.fields:
-        c = F.col(f.name)
-        cleaned = F.when(~c.isin(tokens) & (F.trim(c) != ""), c)
-        if isinstance(f.dataType, (T.IntegerType, T.LongType)):
-            as_double = F.trim(cleaned).try_cast("double")
-            whole = F.when(as_double == F.floor(as_double), as_double)
-            cols.append(whole.try_cast(f.dataType.simpleString()).alias(f.name))
-        elif isinstance(f.dataType, T.StringType):
-            cols.append(cleaned.alias(f.name))
-        elif isinstance(f.dataType, T.BooleanType):
-            cols.append(F.upper(F.trim(cleaned)).try_cast("boolean").alias(f.name))
-        else:
-            cols.append(F.trim(cleaned).try_cast(f.dataType.simpleString()).alias(f.name))
-    return raw.select(*cols)
+    texts = T.StructType([T.StructField(field.name, T.StringType(), True) for field in schema.fields])
+    raw = (spark.read.schema(texts).option("header", True).option("enforceSchema", False).option("multiLine", True).option("escape", '"')
+           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).option("mode", "FAILFAST").csv(path))
+    return raw.select(*(F.when(~F.col(name).isin("", *NULL_TEXTS), F.col(name)).alias(name) for name in texts.names))
+
+
+def typed(cell: Column, dtype: T.DataType) -> Column:
+    """A text cell as a value of ``dtype``, null if it doesn't read as one; whole numbers may end in ``.0``."""
+    if isinstance(dtype, T.StringType):
+        return cell
+    if isinstance(dtype, (T.IntegerType, T.LongType)):
+        cell = F.regexp_extract(cell, r"^\s*([+-]?[0-9]+)(?:\.0*)?\s*$", 1)
+    return F.trim(cell).try_cast(dtype)
+
+
+def read_csv_table(spark: SparkSession, path: str | list[str], schema: T.StructType) -> DataFrame:
+    """A CSV extract (see ``read_csv_cells``) with the types of ``schema``; a cell that doesn't read as its column's type becomes null."""
+    cells = read_csv_cells(spark, path, schema)
+    return cells.select(*(typed(F.col(field.name), field.dataType).alias(field.name) for field in schema.fields))
+
+
+def unreadable_cells(spark: SparkSession, path: str | list[str], schema: T.StructType) -> DataFrame:
+    """Cells of a CSV extract that don't read as their column's type: column_name, cell, rows."""
+    fields = [field for field in schema.fields if not isinstance(field.dataType, T.StringType)]
+    bad = [F.when(typed(F.col(field.name), field.dataType).isNull(), F.col(field.name)).alias(field.name) for field in fields]
+    cells = read_csv_cells(spark, path, schema).select(*bad).unpivot([], [field.name for field in fields], "column_name", "cell")
+    return cells.where(F.col("cell").isNotNull()).groupBy("column_name", "cell").agg(F.count("*").alias("rows"))
