@@ -10,12 +10,15 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadtoll.operators.aggregates import long_values
+from roadtoll.operators.positions import positioned
 
 
 def _one_row_each(names: Sequence[str], column: str, found: DataFrame, missing: dict[str, float]) -> DataFrame:
@@ -338,3 +341,77 @@ def ols(df: DataFrame, y: str, xs: Sequence[str]):
                   "aic": (-2 * ll + 2 * p) if ll is not None else None,
                   "bic": (-2 * ll + p * math.log(n)) if ll is not None else None})
     return terms, model
+
+
+def durbin_watson(df: DataFrame, y: str, xs: Sequence[str], order: str, stretch: int = 100_000) -> tuple[int, float | None]:
+    """Rows of the least-squares model, and the Durbin-Watson value of its residuals in ascending ``order``.
+
+    Near 2, neighbouring residuals are unrelated; towards 0 they are alike.  The
+    rows are cut into stretches of the sorted order, each of which also gets
+    the first row of the next one, so every two neighbours meet in one task.
+    None where the model is not determined or leaves no residuals.
+    """
+    terms, model = ols(df, y, xs)
+    if not model["independent"]:
+        return model["n"], None
+    fitted = sum((F.lit(term[1]) * F.col(name) for term, name in zip(terms[1:], xs)), F.lit(terms[0][1]))
+    rows = df.na.drop(subset=[y, *xs]).select(F.col(order).alias("order"), F.col(y).alias("y"), (F.col(y) - fitted).alias("e"))
+    own = F.floor(F.col("position") / stretch)
+    first = (F.col("position") % stretch == 0) & (F.col("position") > 0)
+    met = positioned(rows, [], ["order", "e"]).select(
+        "y", "e", "position", own.alias("own"), F.explode(F.when(first, F.array(own, own - 1)).otherwise(F.array(own))).alias("stretch"))
+    before = F.lag("e").over(Window.partitionBy("stretch").orderBy("position"))
+    at_home = F.col("own") == F.col("stretch")
+    sums = met.withColumn("step", F.col("e") - before).agg(
+        F.sum(F.col("step") * F.col("step")).alias("steps"), F.sum(F.when(at_home, F.col("e") * F.col("e"))).alias("squares"),
+        F.sum(F.when(at_home, F.col("y") * F.col("y"))).alias("scale")).first()
+    # Residuals of a perfect fit are rounding errors, not exactly 0.
+    return model["n"], sums["steps"] / sums["squares"] if sums["squares"] > 1e-24 * sums["scale"] else None
+
+
+def trend_bands(df: DataFrame, xs: Sequence[str], y: str, points: int = 100, resamples: int = 2000, level: float = 0.95, seed: int = 42) -> DataFrame:
+    """The least-squares line of ``y`` on each of ``xs`` at evenly spaced values, with its bootstrap confidence band.
+
+    In a resample each row counts a Poisson number of times with mean 1.  Equal
+    rows together then count a Poisson number with their count as mean, so
+    rows are grouped first and all resamples are drawn in one pass over the
+    distinct pairs of values, however large the table is.  Draws are seeded by
+    the pair.  A column with fewer than 3 rows or a single value gives no rows.
+
+    Output: x, point, value, fitted, low, high.
+    """
+    def draw(batches):
+        for batch in batches:
+            x, y, rows, key = (np.asarray(batch[name]) for name in ("value", "y", "rows", "key"))
+            counts = np.stack([np.random.default_rng((seed, int(k) & (1 << 64) - 1)).poisson(n, resamples) for k, n in zip(key, rows)]) \
+                if len(x) else np.zeros((0, resamples))
+            sums = [weights @ counts for weights in (np.ones(len(x)), x, y, x * x, x * y)]
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(resamples)), *map(pa.array, sums)], ["resample", "n", "sx", "sy", "sxx", "sxy"])
+
+    low, high = (1 - level) / 2, (1 + level) / 2
+    bands = []
+    for x in xs:
+        pairs = df.where(F.col(x).isNotNull() & F.col(y).isNotNull()).groupBy(F.col(x).cast("double").alias("value"), F.col(y).cast("double").alias("y")) \
+            .agg(F.count("*").alias("rows"))
+        all_rows = pairs.agg(F.sum("rows").alias("n"), F.min("value").alias("first"), F.max("value").alias("last"),
+                             F.try_divide(F.sum(F.col("value") * F.col("rows")), F.sum("rows")).alias("mean")).first()
+        if (all_rows["n"] or 0) < 3 or all_rows["first"] == all_rows["last"]:
+            continue
+        # Distances from the mean keep the sums of squares accurate.
+        centred = pairs.select((F.col("value") - all_rows["mean"]).alias("value"), "y", "rows", F.xxhash64("value", "y").alias("key"))
+        drawn = centred.mapInArrow(draw, "resample bigint, n double, sx double, sy double, sxx double, sxy double")
+        spread = F.col("sxx") - F.col("sx") * F.col("sx") / F.col("n")
+        lines = (drawn.groupBy("resample").agg(*(F.sum(name).alias(name) for name in ("n", "sx", "sy", "sxx", "sxy")))
+                 .where((F.col("n") >= 2) & (spread > 1e-12 * F.col("sxx")))
+                 .withColumn("slope", (F.col("sxy") - F.col("sx") * F.col("sy") / F.col("n")) / spread)
+                 .select("slope", ((F.col("sy") - F.col("slope") * F.col("sx")) / F.col("n")).alias("height")))
+        step = (all_rows["last"] - all_rows["first"]) / (points - 1)
+        value = F.when(F.col("point") == points - 1, F.lit(all_rows["last"])).otherwise(F.lit(all_rows["first"]) + F.col("point") * step)
+        at = lines.select("*", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point")).withColumn("value", value)
+        heights = F.col("height") + F.col("slope") * (F.col("value") - all_rows["mean"])
+        band = at.groupBy("point", "value").agg(F.percentile(heights, F.lit(low)).alias("low"), F.percentile(heights, F.lit(high)).alias("high"))
+        line = trend_lines(df, [x], y).select("slope", "intercept").first()
+        bands.append(band.select(F.lit(x).alias("x"), "point", "value", (line["intercept"] + line["slope"] * F.col("value")).alias("fitted"), "low", "high"))
+    if not bands:
+        return df.sparkSession.createDataFrame([], "x string, point int, value double, fitted double, low double, high double")
+    return reduce(DataFrame.union, bands)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from roadtoll.functions import codebooks as cb
 from roadtoll.functions import columns as C
-from roadtoll.operators import aggregates, sampling, stats
+from roadtoll.operators import aggregates, imputation, sampling, stats
 from roadtoll.plans import crash
 from roadtoll.plans.features import LABEL, LETHALITY_FEATURES, accident_ratios_frame, lethality_table
 from roadtoll.plans.io import output_dir, read
@@ -137,6 +137,23 @@ def fatal_ratio_ols_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame
                                                       "jarque_bera double, jb_p_value double")
 
 
+def fatal_ratio_durbin_watson(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Are the errors of the fatal-ratio model related from one accident to the next, by accident number?  About 2: no."""
+    n, value = stats.durbin_watson(accident_ratios_frame(spark, data_dir), "fatal_ratio", TREND_XS, "accident_no")
+    return spark.createDataFrame([(n, value)], "n bigint, durbin_watson double")
+
+
+def fatal_ratio_trend_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of fatal ratio on vehicle count and on unprotected share with their 95% confidence bands, ready to plot."""
+    return stats.trend_bands(accident_ratios_frame(spark, data_dir), TREND_XS, "fatal_ratio")
+
+
+def unprotected_share_by_injury(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of people without belt or helmet per injury level, with an interval that covers how many values were imputed."""
+    persons = crash.classify_persons(read(spark, data_dir, "person"), cleaned_vehicles(spark, data_dir))
+    return imputation.share_by_level(persons, "inj_level", "in_metal_box", "unprotected")
+
+
 def mi_ranking(table: DataFrame, features: list[str], label: str = LABEL) -> DataFrame:
     """Features ranked by exact MI with the label (ties by name)."""
     mi = stats.mutual_information(table, features, [label], drop_nulls_in=[])
