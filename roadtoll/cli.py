@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from roadtoll.plans import (associations, classification, clustering, extracts, features, preprocess, quality, revisions,
-                            samples, trends)
+                            samples, trends, validation)
 from roadtoll.session import build_session
 from roadtoll.streaming import daily
 from roadtoll.streaming import revisions as stream_revisions
@@ -67,6 +67,9 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "fatal_ratio_trends": associations.fatal_ratio_trends,
     "fatal_ratio_ols": associations.fatal_ratio_ols,
     "fatal_ratio_ols_diagnostics": associations.fatal_ratio_ols_diagnostics,
+    "fatal_ratio_durbin_watson": associations.fatal_ratio_durbin_watson,
+    "fatal_ratio_trend_bands": associations.fatal_ratio_trend_bands,
+    "unprotected_share_by_injury": associations.unprotected_share_by_injury,
     "lethality_odds_ratios": associations.lethality_odds_ratios,
     "mi_feature_ranking": associations.mi_feature_ranking,
     "accident_associations": associations.accident_associations,
@@ -83,6 +86,8 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "tune_forest_grid": classification.tune_forest_grid,
     "forest_study": classification.forest_study,
     "score_all_accidents": classification.score_all_accidents,
+    "forest_backtest_by_year": validation.forest_backtest_by_year,
+    "calibrated_death_risk": validation.calibrated_death_risk,
     "kmeans_elbow_hazard": clustering.kmeans_elbow_hazard,
     "hazard_clusters": clustering.hazard_clusters,
     "kmeans_elbow_time": clustering.kmeans_elbow_time,

@@ -3,18 +3,19 @@
 K-means runs on the table of distinct points with a weight column (the
 number of rows at each point), which gives the same objective as running
 on every row while the fit reads a table whose size is bounded by the
-number of distinct points, not rows.  After MLlib's fit, Lloyd steps on
-the weighted points run until no point changes cluster, so every row is
-nearest the mean of its own cluster; on small tables, moves of single
-points can follow until none of them lowers the cost.  Rows are labelled with a
-nearest-centre column expression; centres (k x d numbers) are the only
-values that reach the Spark driver.
+number of distinct points, not rows.  Grids and coded columns have few of
+them: up to ``FEW`` points are clustered in memory, from several starts, until
+moving no single point lowers the cost.  More points are fitted by MLlib, after which
+Lloyd steps run until no point changes cluster.  Either way every row is nearest
+the mean of its own cluster.  Rows are labelled with a nearest-centre column
+expression.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +25,8 @@ from roadtoll.operators.joins import with_scalars
 from roadtoll.operators.models import assemble, fit_many
 
 WEIGHT = "__weight"
+# Distinct points that are clustered in memory.
+FEW = 2000
 
 
 def min_max_scale(df: DataFrame, cols: Sequence[str], lo: float = 0.0, hi: float = 1.0,
@@ -92,34 +95,59 @@ def lloyd_refine(points: DataFrame, features: Sequence[str], centres: list[list[
     raise RuntimeError(f"the clusters have not settled after {max_steps} steps")
 
 
-def best_move(points: DataFrame, features: Sequence[str], centres: list[list[float]],
-              tol: float = 1e-9) -> list[list[float]] | None:
-    """Centres after moving the one point that lowers the cost most, or None if no move does.
+def _settled(x: np.ndarray, weight: np.ndarray, centres: np.ndarray) -> tuple[float, np.ndarray]:
+    """Cost and centres once moving no single point to another cluster lowers the cost.
 
     A point of weight w that leaves a cluster of weight n at squared distance d
     saves d n w / (n - w); joining one costs d n w / (n + w), as the centres
     follow.  So a point can be nearest its own centre and still be better off
-    elsewhere.  Moving only some of a point's rows never gains more than moving all.
+    elsewhere.  The last point of a cluster stays, so no cluster disappears.
     """
-    labelled = points.withColumn("__c", nearest_centre(features, centres))
-    sizes = {r["__c"]: r["n"] for r in labelled.groupBy("__c").agg(F.sum(WEIGHT).alias("n")).collect()}
-    w = F.col(WEIGHT)
-    parts = [(i, F.lit(float(sizes[i])), squared_distance(features, c)) for i, c in enumerate(centres) if i in sizes]
-    if len(parts) < 2:
-        return None
-    # The last point of a cluster stays.
-    saved = F.coalesce(*[F.when((F.col("__c") == i) & (n > w), d * n * w / (n - w)) for i, n, d in parts])
-    joined = F.least(*[F.struct(F.when(F.col("__c") == i, F.lit(float("inf"))).otherwise(d * n * w / (n + w)).alias("cost"),
-                                F.lit(i).alias("to")) for i, n, d in parts])
-    move = (labelled.select(*features, WEIGHT, "__c", saved.alias("saved"), joined.alias("joined"))
-            .select(F.max(F.struct((F.col("saved") - F.col("joined.cost")).alias("gain"), F.col("saved"), F.col("__c").alias("source"),
-                                   F.col("joined.to").alias("to"), F.col(WEIGHT).alias("weight"), *features))).first()[0])
-    if move["gain"] is None or move["gain"] <= tol * (1 + move["saved"]):
+    every = np.arange(len(x))
+    label = ((x[:, None] - centres) ** 2).sum(2).argmin(1)
+    while True:
+        size = np.bincount(label, weight, len(centres))
+        centres = np.stack([np.bincount(label, weight * column, len(centres)) for column in x.T], axis=1) / size[:, None]
+        distance = ((x[:, None] - centres) ** 2).sum(2)
+        own, home = distance[every, label], size[label]
+        saved = np.where(home > weight, own * home * weight / np.where(home > weight, home - weight, 1), 0)
+        joined = distance * size * weight[:, None] / (size + weight[:, None])
+        joined[every, label] = np.inf
+        gain = saved - joined.min(1)
+        best = gain.argmax()
+        if gain[best] <= 1e-12 * (1 + saved[best]):
+            return float((weight * own).sum()), centres
+        label[best] = joined[best].argmin()
+
+
+def _few_centres(x: np.ndarray, weight: np.ndarray, k: int, seed: int, fewer: np.ndarray | None = None, starts: int = 10) -> tuple[float, np.ndarray]:
+    """The best of several settled clusterings of at least ``k`` distinct points.
+
+    Each start picks points at random, far ones more likely (k-means++).  One more
+    start adds the costliest point to the centres of ``fewer`` clusters, so the cost
+    never rises with ``k``.
+    """
+    found = []
+    for start in range(starts):
+        random = np.random.default_rng((seed, k, start))
+        chosen = [random.choice(len(x), p=weight / weight.sum())]
+        while len(chosen) < k:
+            cost = weight * ((x[:, None] - x[chosen]) ** 2).sum(2).min(1)
+            chosen.append(random.choice(len(x), p=cost / cost.sum()))
+        found.append(_settled(x, weight, x[chosen]))
+    if fewer is not None:
+        cost = weight * ((x[:, None] - fewer) ** 2).sum(2).min(1)
+        found.append(_settled(x, weight, np.vstack([fewer, x[cost.argmax()]])))
+    return min(found, key=lambda one: one[0])
+
+
+def _few(points: DataFrame, features: Sequence[str]) -> tuple[np.ndarray, np.ndarray] | None:
+    """The points and weights in memory, in a fixed order, if there are no more than ``FEW``."""
+    rows = points.select(*features, WEIGHT).limit(FEW + 1).collect()
+    if len(rows) > FEW:
         return None
-    moved = [list(c) for c in centres]
-    for i, weight in ((move["source"], -move["weight"]), (move["to"], move["weight"])):
-        moved[i] = [(c * sizes[i] + move[f] * weight) / (sizes[i] + weight) for c, f in zip(centres[i], features)]
-    return moved
+    table = np.array(sorted(map(tuple, rows)), float).reshape(len(rows), len(features) + 1)
+    return table[:, :-1], table[:, -1]
 
 
 def fit_centres(points: DataFrame, features: Sequence[str], k: int, seed: int, max_iter: int = 300,
@@ -139,21 +167,18 @@ def fit_centres(points: DataFrame, features: Sequence[str], k: int, seed: int, m
 
 
 def kmeans_assign(df: DataFrame, features: Sequence[str], k: int, seed: int, out: str = "cluster",
-                  max_iter: int = 300, single_moves: bool = False) -> DataFrame:
-    """Label every row with its k-means cluster on ``features`` (Euclidean).
-
-    With ``single_moves`` the clusters are improved until no move of one point
-    lowers the cost.  Each move takes a pass over the distinct points, so this
-    suits tables of up to some thousand of them, such as a time grid.
-    """
+                  max_iter: int = 300) -> DataFrame:
+    """Label every row with its k-means cluster on ``features`` (Euclidean)."""
     points = weighted_points(df, features).cache()
-    if points.isEmpty():
-        return df.withColumn(out, F.lit(None).cast("int"))
-    centres = fit_centres(points, features, k, seed, max_iter)
-    while single_moves and (moved := best_move(points, features, centres)):
-        centres = lloyd_refine(points, features, moved)
+    few = _few(points, features)
+    if few is None:
+        centres = fit_centres(points, features, k, seed, max_iter)
+    elif len(few[0]) > k:
+        centres = _few_centres(*few, k, seed)[1].tolist()
+    else:
+        centres = few[0].tolist()
     points.unpersist()
-    return df.withColumn(out, nearest_centre(features, centres).cast("int"))
+    return df.withColumn(out, nearest_centre(features, centres).cast("int") if centres else F.lit(None).cast("int"))
 
 
 def within_cluster_ss(points: DataFrame, features: Sequence[str], centres: list[list[float]]) -> float:
@@ -162,31 +187,36 @@ def within_cluster_ss(points: DataFrame, features: Sequence[str], centres: list[
 
 def elbow_curve(df: DataFrame, features: Sequence[str], ks: Sequence[int], seed: int,
                 parallelism: int = 8) -> list[tuple[int, float]]:
-    """Within-cluster sum of squares for each k.
+    """Within-cluster sum of squares for each k; it never rises with k.
 
     k = 1 is n times the sum of the population variances, computed exactly
     by one aggregation; a k at or above the number of distinct points has the
-    exact optimum 0; other k fit concurrently on the weighted points.
+    exact optimum 0.  Where a fit of many points costs more than one with fewer
+    clusters, the latter with the farthest point as one more centre replaces it.
     """
     points = weighted_points(df, features).cache()
-    results = {}
-    if 1 in ks:
-        rows = df.na.drop(subset=list(features))
-        agg = rows.agg(F.count(F.lit(1)).alias("n"), *[F.var_pop(f).alias(f) for f in features]).collect()[0]
-        results[1] = float(agg["n"] * sum((agg[f] or 0.0) for f in features)) if agg["n"] else 0.0
-
-    distinct = points.count()
-
-    def make(k):
-        if k >= distinct:
-            return k, 0.0
-        centres = fit_centres(points, features, k, seed, distinct=distinct)
-        return k, float(within_cluster_ss(points, features, centres))
-
-    for k, cost in fit_many([k for k in ks if k != 1], make, parallelism):
-        results[k] = max(cost, 0.0)
+    rows = df.na.drop(subset=list(features))
+    agg = rows.agg(F.count(F.lit(1)).alias("n"), *[F.var_pop(f).alias(f) for f in features]).collect()[0]
+    costs = {1: float(agg["n"] * sum((agg[f] or 0.0) for f in features)) if agg["n"] else 0.0}
+    few = _few(points, features)
+    if few is not None:
+        centres = None
+        for k in range(2, max(ks) + 1):
+            costs[k], centres = _few_centres(*few, k, seed, centres) if k < len(few[0]) else (0.0, None)
+    else:
+        fitted = dict(fit_many(sorted(set(ks) - {1}), lambda k: (k, fit_centres(points, features, k, seed)), parallelism))
+        before, centres = costs[1], _means(points, features, F.lit(0))
+        for k in sorted(fitted):
+            cost = within_cluster_ss(points, features, fitted[k])
+            if cost <= before:
+                before, centres = cost, fitted[k]
+            else:
+                farthest = points.orderBy(nearest_distance(features, centres).desc(), *features).first()
+                centres = lloyd_refine(points, features, [*centres, [farthest[name] for name in features]])
+                before = min(before, within_cluster_ss(points, features, centres))
+            costs[k] = before
     points.unpersist()
-    return [(k, results[k]) for k in ks]
+    return [(k, costs[k]) for k in ks]
 
 
 def merge_clusters(cluster: str | Column, mapping: Mapping[int, int]) -> Column:

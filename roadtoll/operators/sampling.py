@@ -10,12 +10,13 @@ each (class, bucket).  Because u is uniform, buckets are even, and B grows
 with the largest class so that no task ranks more than about
 ``rows_per_bucket`` rows.  Only class counts reach the Spark driver.
 
-Balanced samples need no ranks for most rows: see ``smallest_draws``.
-Splits and folds do; so that their input plan runs once, it is persisted for
-the class counts, the result
-is checkpointed to the shared folder (reliably, so a lost executor costs a
-re-read, not a recomputation) and the cached input is released.  Pass
-``materialize=False`` to keep everything lazy instead.
+Balanced samples need no ranks for most rows: see ``smallest_draws``.  Their
+input is stored once in the shared folder; counts, draws and the result
+read from there only the columns and classes they need.  Splits and folds
+rank all rows: their input is persisted for the class counts, the result is
+checkpointed (reliably, so a lost executor costs a re-read, not a
+recomputation) and the cached input is released.  Pass ``materialize=False``
+to keep everything lazy instead.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ from pyspark.sql import functions as F
 from roadtoll.functions import columns as C
 from roadtoll.operators.joins import BROADCAST_MAX_ROWS
 from roadtoll.session import shared_dir
+from roadtoll.storage import stored
 
 RANK = "stratum_rank"
 ROWS_PER_BUCKET = 1_000_000
@@ -54,12 +56,6 @@ def _finish(result: DataFrame, source: DataFrame, materialize: bool) -> DataFram
     return out
 
 
-def _stored(result: DataFrame, materialize: bool) -> DataFrame:
-    if materialize:
-        shared_dir(result.sparkSession)
-    return result.checkpoint(eager=True) if materialize else result
-
-
 def stratum_rank(df: DataFrame, label: str, u: Column, keys: Sequence[str],
                  counts: dict | None = None, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Add ``stratum_rank``: 1-based rank of each row by (u, keys) within its class.
@@ -121,6 +117,7 @@ def downsample_negatives(df: DataFrame, label: str, keys: Sequence[str], seed: i
     Negatives are the ones with the smallest (u(seed, tag, keys), keys).
     Raises if there are fewer negatives than positives.
     """
+    df = stored(df) if materialize else df
     counts = class_counts(df, label)
     n_pos = counts.get(positive, 0)
     n_neg = sum(v for k, v in counts.items() if k != positive and k is not None)
@@ -128,7 +125,7 @@ def downsample_negatives(df: DataFrame, label: str, keys: Sequence[str], seed: i
         raise ValueError(f"cannot balance: {n_pos} positive rows but only {n_neg} others")
     negatives = df.where(F.col(label) != F.lit(positive))
     kept = smallest_draws(negatives, C.uniform(seed, tag, *keys), keys, n_pos)
-    return _stored(df.where(F.col(label) == F.lit(positive)).unionByName(kept), materialize)
+    return df.where(F.col(label) == F.lit(positive)).unionByName(kept)
 
 
 def balance_groups(df: DataFrame, label: str, keys: Sequence[str], seed: int, tag: str = "balance",
@@ -137,12 +134,13 @@ def balance_groups(df: DataFrame, label: str, keys: Sequence[str], seed: int, ta
 
     With ``classes`` given, one of them that has no row makes the sample empty.
     """
+    df = stored(df) if materialize else df
     counts = class_counts(df.where(F.col(label).isNotNull()), label)
     m = min((counts.get(c, 0) for c in classes or counts), default=0)
     kept = df.limit(0)
     for value in sorted(counts) if m else []:
         kept = kept.unionByName(smallest_draws(df.where(F.col(label) == F.lit(value)), C.uniform(seed, tag, *keys), keys, m))
-    return _stored(kept, materialize)
+    return kept
 
 
 def stratified_split(df: DataFrame, label: str, keys: Sequence[str], seed: int, tag: str = "split",

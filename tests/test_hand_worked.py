@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime
 import math
 
+import numpy as np
 import pytest
 
 from roadtoll.operators import clustering as kmeans
@@ -79,13 +80,14 @@ def test_columns_without_values_keep_their_row(spark):
     assert {row.feature for row in stats.cramers_v(chi).collect()} == {"a", "b"}
 
 
-def test_a_point_nearest_its_centre_moves_if_that_lowers_the_cost(spark):
-    points = kmeans.weighted_points(spark.createDataFrame([(0.0,), (4.4,), (10.0,), (10.0,), (10.0,), (10.0,)], "x double"), ["x"])
+def test_a_point_nearest_its_centre_moves_if_that_lowers_the_cost():
+    def settled(points, weights, centres):
+        return kmeans._settled(np.array(points)[:, None], np.array(weights), np.array(centres)[:, None])[1].ravel().tolist()
+
     # {0, 4.4} and {10 x 4}: 4.4 is 2.2 from its centre, and leaving saves 9.68; joining the tens costs 25.1.
-    assert kmeans.best_move(points, ["x"], [[2.2], [10.0]]) is None
-    points = kmeans.weighted_points(spark.createDataFrame([(0.0,), (6.0,), (9.5,)], "x double"), ["x"])
+    assert settled([0.0, 4.4, 10.0], [1.0, 1.0, 4.0], [2.2, 10.0]) == [2.2, 10.0]
     # 6 is 3 from its centre and 3.5 from the other, but leaving saves 18 and joining costs 6.1.
-    assert kmeans.best_move(points, ["x"], [[3.0], [9.5]]) == [[0.0], [7.75]]
+    assert settled([0.0, 6.0, 9.5], [1.0, 1.0, 1.0], [3.0, 9.5]) == [0.0, 7.75]
 
 
 def test_states_of_a_record_follow_the_messages_as_received(spark, tmp_path):
