@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from roadtoll.plans import (associations, classification, clustering, extracts, features, preprocess, quality, revisions,
-                            samples, trends, validation)
+                            safety, samples, trends, validation)
 from roadtoll.session import build_session
 from roadtoll.streaming import daily
 from roadtoll.streaming import revisions as stream_revisions
@@ -79,6 +79,9 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "speed_zone_lethality": associations.speed_zone_lethality,
     "protection_injury_rates": associations.protection_injury_rates,
     "injury_severity_by_seat": associations.injury_severity_by_seat,
+    "protection_effect_within_vehicles": safety.protection_effect_within_vehicles,
+    "vehicle_make_safety_ratings": safety.vehicle_make_safety_ratings,
+    "death_count_completeness": safety.death_count_completeness,
     "vehicle_age_severity": associations.vehicle_age_severity,
     "ejection_fatality_rates": associations.ejection_fatality_rates,
     "tune_tree_depth": classification.tune_tree_depth,
@@ -92,6 +95,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "hazard_clusters": clustering.hazard_clusters,
     "kmeans_elbow_time": clustering.kmeans_elbow_time,
     "kmeans_elbow_time_raw": clustering.kmeans_elbow_time_raw,
+    "time_cluster_counts": clustering.time_cluster_counts,
     "time_clusters_weighted": clustering.time_clusters_weighted,
     "time_clusters_raw": clustering.time_clusters_raw,
     "time_clusters_merged": clustering.time_clusters_merged,

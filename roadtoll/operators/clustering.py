@@ -141,6 +141,15 @@ def _few_centres(x: np.ndarray, weight: np.ndarray, k: int, seed: int, fewer: np
     return min(found, key=lambda one: one[0])
 
 
+def costs_by_k(x: np.ndarray, weight: np.ndarray, ks: Sequence[int], seed: int) -> dict[int, float]:
+    """Least cost found for each number of clusters of a few distinct points; 0 from as many clusters as points on."""
+    mean = np.average(x, axis=0, weights=weight)
+    costs, centres = {1: float((weight * ((x - mean) ** 2).sum(1)).sum())}, None
+    for k in range(2, max(ks) + 1):
+        costs[k], centres = _few_centres(x, weight, k, seed, centres) if k < len(x) else (0.0, None)
+    return {k: costs[k] for k in ks}
+
+
 def _few(points: DataFrame, features: Sequence[str]) -> tuple[np.ndarray, np.ndarray] | None:
     """The points and weights in memory, in a fixed order, if there are no more than ``FEW``."""
     rows = points.select(*features, WEIGHT).limit(FEW + 1).collect()
@@ -200,9 +209,7 @@ def elbow_curve(df: DataFrame, features: Sequence[str], ks: Sequence[int], seed:
     costs = {1: float(agg["n"] * sum((agg[f] or 0.0) for f in features)) if agg["n"] else 0.0}
     few = _few(points, features)
     if few is not None:
-        centres = None
-        for k in range(2, max(ks) + 1):
-            costs[k], centres = _few_centres(*few, k, seed, centres) if k < len(few[0]) else (0.0, None)
+        costs = (costs_by_k(*few, ks, seed) if len(few[0]) else dict.fromkeys(ks, 0.0)) | costs
     else:
         fitted = dict(fit_many(sorted(set(ks) - {1}), lambda k: (k, fit_centres(points, features, k, seed)), parallelism))
         before, centres = costs[1], _means(points, features, F.lit(0))

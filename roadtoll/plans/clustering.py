@@ -7,9 +7,12 @@ places), and returns the labelled rows.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -101,6 +104,40 @@ def kmeans_elbow_time_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return elbow_frame(spark, checkpointed(spark, time_points(grid, "killed")), TIME_FEATURES, TIME_SEED)
 
 
+def time_cluster_counts(spark: SparkSession, data_dir: str, copies: int = 20) -> DataFrame:
+    """How many clusters the hour x weekday grids support, by the gap statistic.
+
+    Each grid is compared with copies whose deaths are shuffled among the cells,
+    so that only the clusters of hours and weekdays as such remain.  The smallest k
+    is suggested from which one more cluster gains no more than it does in the
+    copies, within their standard error.  Every copy is clustered in a task of its own.
+    """
+    accidents = read(spark, data_dir, "accident")
+    cells = None
+    for name, grid, measure in (("weighted", fatal_grid_weighted(accidents), "weighted_ppl_killed"), ("raw", fatal_grid_raw(accidents), "killed")):
+        points = time_points(grid, measure).select(F.lit(name).alias("grid"), *TIME_FEATURES)
+        cells = points if cells is None else cells.union(points)
+
+    def cluster(key, rows):
+        x = rows[TIME_FEATURES].sort_values(TIME_FEATURES[1:]).to_numpy(float)
+        if key[1]:
+            x[:, 0] = np.random.default_rng((TIME_SEED, key[1])).permutation(x[:, 0])
+        costs = clustering.costs_by_k(x[np.lexsort(x.T[::-1])], np.ones(len(x)), ELBOW_KS, TIME_SEED)
+        return pd.DataFrame([(*key, k, cost, len(x)) for k, cost in costs.items()], columns=["grid", "copy", "k", "wcss", "cells"])
+
+    costs = (cells.select("*", F.explode(F.sequence(F.lit(0), F.lit(copies))).alias("copy")).repartition(2 * (copies + 1), "grid", "copy")
+             .groupBy("grid", "copy").applyInPandas(cluster, "grid string, copy int, k int, wcss double, cells int"))
+    log = F.when((F.col("k") < F.col("cells")) & (F.col("copy") > 0), F.ln("wcss"))
+    gaps = (checkpointed(spark, costs).groupBy("grid", "k").agg(F.max(F.when(F.col("copy") == 0, F.col("wcss"))).alias("wcss"), F.avg(log).alias("shuffled"),
+                                                               (F.stddev_pop(log) * math.sqrt(1 + 1 / copies)).alias("gap_se"))
+            .withColumn("gap", F.when(F.col("shuffled").isNotNull(), F.when(F.col("k") == 1, 0.0).otherwise(F.col("shuffled") - F.ln("wcss")))))
+    by_k, whole = Window.partitionBy("grid").orderBy("k"), Window.partitionBy("grid")
+    enough = F.col("gap") >= F.lead(F.col("gap") - F.col("gap_se")).over(by_k)
+    first = F.min(F.when(F.col("enough"), F.col("k"))).over(whole)
+    last = F.max(F.when(F.col("gap").isNotNull(), F.col("k"))).over(whole)
+    return gaps.withColumn("enough", enough).select("grid", "k", "wcss", "gap", "gap_se", (F.col("k") == F.coalesce(first, last, F.lit(1))).alias("suggested"))
+
+
 def cluster_time_grid(spark: SparkSession, grid: DataFrame, measure: str, k: int, seed: int, root: str,
                       groups: Mapping[int, int] | None = None) -> DataFrame:
     points = checkpointed(spark, time_points(grid, measure))
