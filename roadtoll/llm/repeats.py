@@ -15,6 +15,7 @@ two documents share are brought together.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,8 @@ from roadtoll.llm.storage import stored
 from roadtoll.llm.words import PIECE, mixed, slices, text_bytes
 
 GRAM = 16
+# Parts of the anchors that are compared one after another, so that the bytes around only one of them lie on disk.
+PARTS = 2
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -361,11 +364,15 @@ def remove_repeats(docs: DataFrame, *, least: int = 50, frequent: int = 100_000)
              .groupBy("doc_id").agg(F.collect_set(F.struct(F.coalesce("anchor", "key").alias("key"), "places")).alias("anchors")))
     many = stored(shared.select(F.inline("anchors")).groupBy("key").agg(F.sum("places").alias("places"))
                         .where(F.col("places") > frequent).select("key", F.lit(True).alias("frequent")))
-    places = (named.join(shared.select("doc_id", F.col("anchors.key").alias("anchors")).hint("merge"), "doc_id")
-                   .select("doc_id", "text_id", "text", "anchors").mapInArrow(_surroundings(least), _PLACES))
-    ranges = (places.join(many, "key", "left").mapInArrow(_windows(least), _PLACES)
-                    .repartition("key").sortWithinPartitions("key").mapInArrow(_repeated(least), _RANGES)
-                    .groupBy("doc_id", "text_id").agg(F.collect_list("start").alias("starts"), F.collect_list("size").alias("sizes")))
+    found = []
+    for part in range(PARTS):
+        # Anchors are hashes, whose lowest bit is always 1.
+        anchors_here = F.filter("anchors.key", lambda key: F.pmod(F.shiftright(key, 8), F.lit(PARTS)) == part)
+        places = (named.join(shared.select("doc_id", anchors_here.alias("anchors")).where(F.size("anchors") > 0).hint("merge"), "doc_id")
+                       .select("doc_id", "text_id", "text", "anchors").mapInArrow(_surroundings(least), _PLACES))
+        found.append(stored(places.join(many, "key", "left").mapInArrow(_windows(least), _PLACES)
+                            .repartition("key").sortWithinPartitions("key").mapInArrow(_repeated(least), _RANGES)))
+    ranges = reduce(DataFrame.union, found).groupBy("doc_id", "text_id").agg(F.collect_list("start").alias("starts"), F.collect_list("size").alias("sizes"))
     cut = F.arrow_udf(_cut, "struct<n_bytes: bigint, n_removed: bigint, n_spans: bigint, kept: binary>")
     found = texts.join(stored(ranges).hint("merge"), ["doc_id", "text_id"], "left").select("doc_id", cut("text", "starts", "sizes").alias("cut"))
     return found.select("doc_id", "cut.*")

@@ -59,7 +59,9 @@ def ball_links(fingerprints: DataFrame, max_bits: int = 2) -> DataFrame:
         raise ValueError("max_bits must be even")
     masks = [sum(1 << bit for bit in bits) for n in range(max_bits // 2 + 1) for bits in combinations(range(64), n)]
     signed = F.array(*(F.lit(mask - (1 << 64) if mask >> 63 else mask) for mask in masks))
-    ball = (fingerprints.select("fingerprint", F.explode(signed).alias("mask"))
+    # Few bytes become many rows here, so they are spread first: Spark would join small partitions.
+    tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ball = (fingerprints.repartition(tasks, "fingerprint").select("fingerprint", F.explode(signed).alias("mask"))
             .select(F.col("fingerprint").bitwiseXOR(F.col("mask")).alias("value"), "fingerprint"))
     met = stored(ball.groupBy("value").agg(F.min("fingerprint").alias("low"), F.max("fingerprint").alias("high"))
                  .where("low < high").select("value", "low"))

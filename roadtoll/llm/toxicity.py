@@ -120,12 +120,15 @@ class Tagger:
         scores = _sigmoid(self.text_features(chains, chance, len(texts)) @ self.curve)
         spans: list[list[dict]] = [[] for _ in range(len(texts))]
         data, offsets = text_bytes(texts)
-        first, last = chains.bytes
-        for word in np.flatnonzero(chance > 0.5):
-            base = offsets[chains.doc[word]]
-            start = int(np.count_nonzero(data[base : first[word]] & 0xC0 != 0x80))  # characters, not bytes
-            size = int(np.count_nonzero(data[first[word] : last[word]] & 0xC0 != 0x80))
-            spans[chains.doc[word]].append({"start": start, "end": start + size, "chance": float(chance[word])})
+        word = np.flatnonzero(chance > 0.5)
+        edges = offsets[chains.doc[word]], chains.bytes[0][word], chains.bytes[1][word]
+        # Characters, not bytes, before each edge, counted in one pass over the texts.
+        at = np.unique(np.concatenate([[0], *edges]))
+        stretches = np.add.reduceat(np.append(data & 0xC0 != 0x80, False), at, dtype=np.int64)
+        before = np.cumsum(stretches) - stretches
+        text, start, end = (before[np.searchsorted(at, edge)] for edge in edges)
+        for k, low, high in zip(word.tolist(), (start - text).tolist(), (end - text).tolist()):
+            spans[chains.doc[k]].append({"start": low, "end": high, "chance": float(chance[k])})
         return [{"score": float(score), "spans": found} for score, found in zip(scores, spans)]
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -117,8 +118,29 @@ def test_tiles_cover_what_the_naive_algorithm_covers():
     rng = random.Random(2)
     for _ in range(200):
         a, b = ([rng.choice("abc") for _ in range(rng.randrange(3, 16))] for _ in range(2))
-        seeds = [(i, j) for i in range(len(a) - 1) for j in range(len(b) - 1) if a[i : i + 2] == b[j : j + 2]]
-        assert sum(tile[2] for tile in tiling.greedy_tiles(seeds, 2)) == naive_tiles(a, b, 2)
+        tiles = tiling.greedy_tiles(*(np.array([ord(word) for word in text], np.uint64) for text in (a, b)), 2)
+        assert all(a[at : at + size] == b[to : to + size] for at, to, size in tiles)
+        assert sum(tile[2] for tile in tiles) == naive_tiles(a, b, 2)
+
+
+def test_a_word_repeated_by_both_texts_takes_no_longer(spark):
+    long = "again " * 60_000
+    found = tiling.find_leaks(docs_of(spark, [f"so {long}", "again " * 40_000]), spark.createDataFrame([(1, long)], "item_id long, text string"))
+    start = time.monotonic()
+    assert [(row.doc_id, row.coverage, row.tiles) for row in found.select("doc_id", F.inline("leaks")).collect()] == [(0, 1.0, [(1, 0, 60_000)])]
+    assert time.monotonic() - start < 60
+
+
+def test_short_passages_leak_as_a_whole(spark):
+    docs = docs_of(spark, ["He said: forty two!", "forty and two", "forty", None, "one two three four five"])
+    items = spark.createDataFrame([(1, "forty two"), (2, "forty"), (3, "..."), (4, "two three four five")], "item_id long, text string")
+
+    def leaks(**options):
+        found = tiling.find_leaks(docs, items, **options).select("doc_id", F.inline("leaks")).collect()
+        return sorted((row.doc_id, row.item_id, row.coverage) for row in found)
+
+    assert leaks() == [(0, 1, 1.0), (0, 2, 1.0), (1, 2, 1.0), (2, 2, 1.0), (4, 4, 1.0)] == leaks(block_chars=9)
+    assert leaks(shortest=2) == [(0, 1, 1.0), (4, 4, 1.0)] and leaks(shortest=5) == []
 
 
 def test_reordered_passages_leak_and_parts_do_not(spark):
@@ -426,7 +448,7 @@ def test_headers_titles_and_notices_of_common_licences(spark):
 
 OPERATORS = {
     "importance": lambda d: importance.resample(d, importance.fit(d, d.select("doc_id")))[2],
-    "tiling": lambda d: tiling.find_leaks(d, d.where("doc_id IS NULL OR doc_id < 5").select(F.col("doc_id").alias("item_id"), "text")),
+    "tiling": lambda d: tiling.find_leaks(d, d.where("doc_id IS NULL OR doc_id < 6").select(F.col("doc_id").alias("item_id"), "text")),
     "repeats": repeats.remove_repeats,
     "personal": personal.find_personal_data,
     "mixture": lambda d: mixture.mix(d, mixture.source_rates(d)),
