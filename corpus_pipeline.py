@@ -26,8 +26,10 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def cut_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut the lines that ten or more sources share; ``n_chars`` follows the new text."""
-    cut = boilerplate.remove_widespread_lines(docs)
-    return cut.withColumn("n_chars", F.when(F.col("removed_lines") > 0, F.length("text")).otherwise(F.col("n_chars"))).select(docs.columns)
+    cut = boilerplate.remove_widespread_lines(docs.withColumnRenamed("removed_lines", "own_removed_lines"))
+    n_chars = F.when(F.col("removed_lines") > 0, F.length("text")).otherwise(F.col("n_chars"))
+    return cut.withColumn("n_chars", n_chars).select(
+        *(F.col("own_removed_lines").alias(name) if name == "removed_lines" else name for name in docs.columns))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -36,8 +38,9 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark passage."""
-    return tiling.find_leaks(docs, read(spark, data_dir, "benchmark")).where(F.size("leaks") == 0).select(docs.columns)
+    """Drop documents that hold a benchmark passage of five words or more; shorter ones are everyday phrases."""
+    found = tiling.find_leaks(docs.select("text", F.struct("*").alias("own")), read(spark, data_dir, "benchmark"), shortest=5)
+    return found.where(F.size("leaks") == 0).select("own.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
