@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadtoll.llm import boilerplate, hilbert, importance, licences, mixture, personal, repeats, simhash, spots, tiling, toxicity
+from roadtoll.llm import boilerplate, hilbert, importance, licences, mixture, personal, repeats, simhash, tiling, toxicity
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -82,13 +82,6 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
                          (F.col("found.score") >= 0.7).cast("int").alias("predicted"), F.col("found.spans").alias("spans"))
 
 
-def spot_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spot-signature fingerprints of each document and an edited version of it, and how alike they are."""
-    return (spots.edit_probe(read(spark, data_dir, "documents"))
-            .select("doc_id", "n_chars", F.sha2("edited_text", 256).alias("edited_sha256"), "fingerprint", "edited_fingerprint",
-                    "near_edited", "near_next"))
-
-
 def stated_licences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licences that documents state: doc_id, licence, sentences, statements."""
     return licences.find_licences(read(spark, data_dir, "documents"))

@@ -9,7 +9,7 @@ Two texts are alike as far as their signature sets overlap (Jaccard).  Everythin
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The most common words of English, French, German and Spanish.
@@ -49,12 +49,21 @@ def signatures(text: Column, chain: int = 2) -> Column:
     words = F.regexp_replace(F.regexp_replace(F.lower(text), _UNSPACED, " $1 "), "[^\\p{L}\\p{M}\\p{N}]+", " ")
     plain = F.concat(F.lit(f" {_START} "), F.ltrim(words), F.lit(" "))
     found = F.regexp_extract_all(plain, F.lit(spot), F.lit(1))
-    return F.array_distinct(F.transform(F.coalesce(found, F.array().cast("array<string>")), lambda s: F.xxhash64(s)))
+    return F.array_distinct(F.transform(F.coalesce(found, F.array().cast("array<string>")), lambda s: F.hash(s)))
 
 
-def digest(spots: Column) -> Column:
-    """A signature set as 32 hexadecimal digits; equal sets have equal digests."""
-    return F.md5(F.array_join(F.transform(F.array_sort(spots), lambda s: F.hex(s)), "").cast("binary"))
+def fingerprint(spots: Column) -> Column:
+    """A signature set as text: its numbers in ascending order, joined by commas.
+
+    Equal sets have equal fingerprints, and the likeness of two texts follows
+    from their fingerprints alone (see ``spots_of``).
+    """
+    return F.array_join(F.array_sort(spots).cast("array<string>"), ",")
+
+
+def spots_of(fingerprint: Column) -> Column:
+    """The signature set that a fingerprint holds."""
+    return F.filter(F.split(fingerprint, ","), lambda s: s != "").cast("array<int>")
 
 
 def likeness(a: Column, b: Column, least: float = 0.0) -> Column:
@@ -68,51 +77,3 @@ def likeness(a: Column, b: Column, least: float = 0.0) -> Column:
     both = F.size(F.array_intersect(a, b))
     return (F.when(large == 0, 1.0).when((small == 0) | (small < large * least), 0.0)
             .otherwise(both / (F.size(a) + F.size(b) - both)))
-
-
-def with_next_text(docs: DataFrame, *, tasks: int | None = None) -> DataFrame:
-    """doc_id, text and next_text: the text of the next document in descending order of doc_id.
-
-    After the last comes the first.  Null texts count as empty; rows without
-    a doc_id come last, and rows with equal doc_id are ordered by text.
-
-    The ids are cut into ranges at actual ids of the table, one range for each of
-    ``tasks`` (default: the shuffle partitions), so texts are shuffled once and sorted within
-    their range.  The row at which a range starts also visits the range
-    before it, whose last row needs its text.
-    """
-    spark = docs.sparkSession
-    tasks = tasks or min(2000, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce("doc_id", F.lit(-(1 << 63))).alias("_id"))
-    cuts, top = rows.agg(F.percentile_approx("_id", [k / tasks for k in range(1, tasks)], 100 * tasks) if tasks > 1 else F.array(),
-                         F.max("_id")).first()
-    starts = sorted({*(cuts or []), top} - {None}, reverse=True)
-    at = F.array(*(F.lit(start) for start in starts)) if starts else F.array().cast("array<bigint>")
-    home = F.size(F.filter(at, lambda start: start >= F.col("_id")))
-    before = F.when(home > 1, home - 1).otherwise(len(starts))
-    visits = F.when(F.array_contains(at, F.col("_id")), F.array(F.struct(home.alias("range"), F.lit(False).alias("guest")), F.struct(
-        before.alias("range"), F.lit(True).alias("guest")))).otherwise(F.array(F.struct(home.alias("range"), F.lit(False).alias("guest"))))
-    order = Window.partitionBy("range").orderBy("guest", F.desc("_id"), "text")
-    return (rows.select("*", F.inline(visits)).withColumn("next_text", F.lead("text").over(order)))
-
-
-def edit_probe(docs: DataFrame, *, chain: int = 2, least: float = 0.01, tasks: int | None = None) -> DataFrame:
-    """Fingerprint every text, an edited version of it, and compare both with the original and its neighbour.
-
-    The edited text is the original with its last half (rounded down)
-    replaced by as many characters from the start of the next document's (see
-    ``with_next_text``).  Returns doc_id, n_chars, edited_text, fingerprint,
-    edited_fingerprint, near_edited and near_next: how alike the text is to
-    its edited version and to the next text.  The second is low for unrelated
-    documents and the first is not, if the fingerprint withstands edits.
-    """
-    order = Window.partitionBy("range").orderBy("guest", F.desc("_id"), "text")
-    half = F.floor(F.length("text") / 2).cast("int")
-    spotted = (with_next_text(docs, tasks=tasks).withColumn("_spots", signatures(F.col("text"), chain))
-               .withColumn("_next_spots", F.lead("_spots").over(order)).where("NOT guest")
-               .withColumn("edited_text", F.concat(F.substring("text", F.lit(1), F.length("text") - half), F.substring("next_text", F.lit(1), half)))
-               .withColumn("_edited_spots", signatures(F.col("edited_text"), chain)))
-    return spotted.select("doc_id", F.length("text").cast("long").alias("n_chars"), "edited_text",
-                          digest(F.col("_spots")).alias("fingerprint"), digest(F.col("_edited_spots")).alias("edited_fingerprint"),
-                          likeness(F.col("_spots"), F.col("_edited_spots"), least).alias("near_edited"),
-                          likeness(F.col("_spots"), F.col("_next_spots"), least).alias("near_next"))

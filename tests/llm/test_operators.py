@@ -304,19 +304,23 @@ def test_marginals_equal_enumeration():
 
 # ------------------------------------------------------------------ spots
 
-def test_next_text_wraps_around_and_crosses_ranges(spark):
-    docs = docs_of(spark, [f"text {i}" for i in range(57)])
-    for tasks in (1, 4, 80):
-        got = {row.doc_id: row.next_text for row in spots.with_next_text(docs, tasks=tasks).where("NOT guest").collect()}
-        assert got == {i: f"text {(i - 1) % 57}" for i in range(57)}
-
-
 def test_likeness_is_jaccard_of_signatures(spark):
     row = spark.createDataFrame([("The cat sat on the mat today", "THE CAT sat, on the mat today!", "of birds")], "a string, b string, c string").select(
         *(spots.signatures(F.col(c)).alias(c) for c in "abc")).select("a", spots.likeness(F.col("a"), F.col("b")), spots.likeness(F.col("a"), F.col("c"))).first()
     assert len(row[0]) == 4 and row[1] == 1.0 and row[2] == 0.0
 
 
+def test_likeness_follows_from_the_fingerprints(spark):
+    long = " ".join(f"w{k} x{k} y{k}" for k in range(900))
+    sets = spark.createDataFrame([("", None), ("one", "one two"), (long, "w1 x1 y1 w2 x2"), (long, long + " end")], "a string, b string").select(
+        *(spots.signatures(F.col(c)).alias(c) for c in "ab"))
+    again = [spots.spots_of(spots.fingerprint(F.col(c))) for c in "ab"]
+    rows = sets.select("a", "b", spots.likeness(F.col("a"), F.col("b")).alias("near"), spots.likeness(*again).alias("again")).collect()
+    for a, b, near, follows in rows:
+        assert near == follows == (len({*a} & {*b}) / len({*a} | {*b}) if a or b else 1.0)
+    assert 0 < rows[2].near < 0.01 and rows[3].near > 0.99
+
+
 def test_signatures_cover_texts_without_common_words(spark):
     cases = [("кошка спала дома весь день пока шёл дождь", "кошка спала возле печки всю ночь без снов"),
              ("道路交通事故的死亡人数逐年下降", "道路交通规则要求所有司机减速"), ("red green blue cyan", "red green pink grey")]
@@ -455,7 +459,7 @@ OPERATORS = {
     "boilerplate": boilerplate.remove_widespread_lines,
     "simhash": simhash.near_duplicates,
     "toxicity": lambda d: d.select(toxicity.toxicity(toxicity.fit(d, d.select("doc_id", (F.col("doc_id") % 2).alias("toxic"))), F.col("text"))),
-    "spots": spots.edit_probe,
+    "spots": lambda d: d.select(spots.fingerprint(spots.signatures(F.col("text")))),
     "licences": licences.find_licences,
 }
 ONE_ROW_EACH = {"importance", "tiling", "repeats", "personal", "boilerplate", "simhash", "toxicity", "spots"}
