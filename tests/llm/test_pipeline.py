@@ -18,3 +18,13 @@ def test_stages_keep_columns_and_clean_documents(spark, sf001):
         before = after
     mixed = corpus_pipeline.STAGES[-1][1](spark, before, sf001)
     assert mixed.columns == [*docs.columns, "copy"] and mixed.count() > 0
+
+
+def test_stages_leave_columns_with_clashing_names_alone(spark, sf001):
+    rows = [(k, f"some text number {k}\nsecond line", "en", f"s{k}", 33, f"mine {k}", k) for k in range(5)]
+    docs = spark.createDataFrame([*rows, rows[0], (None, None, None, None, None, None, None)],
+                                 "doc_id long, text string, lang string, source string, n_chars long, leaks string, removed_lines int")
+    for stage in (corpus_pipeline.cut_boilerplate, corpus_pipeline.drop_benchmark_leaks):
+        after = stage(spark, docs, sf001)
+        assert after.schema.names == docs.schema.names
+        assert sorted(map(repr, after.collect())) == sorted(map(repr, docs.collect()))
