@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadtoll.llm.positions import attach, positioned
-from roadtoll.llm.storage import stored
+from roadtoll.operators.positions import attach, positioned
+from roadtoll.storage import stored
 
 # Leaves of the subtrees that are each built within one task.
 SUBTREE = 1024

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from roadtoll.llm import hilbert, merkle, positions, spelling
+from roadtoll.llm import hilbert, merkle, spelling
 
 
 # ---------------------------------------------------------------- manifest
@@ -58,16 +58,6 @@ def test_moving_text_between_columns_changes_the_digest(spark):
     assert len(set(row)) == 3 and row[2] == sha("-", "1:-")
 
 
-def test_positions_count_within_groups(spark):
-    rows = [(group, value) for group in (None, "a", "b") for value in [*range(50), None, 7, 7]]
-    table = spark.createDataFrame(random.Random(2).sample(rows, len(rows)), "group string, value int")
-    placed = positions.positioned(table, ["group"], ["value"]).collect()
-    for group in (None, "a", "b"):
-        mine = sorted((row.position, row.value) for row in placed if row.group == group)
-        assert [position for position, _ in mine] == list(range(53)) and all(row["size"] == 53 for row in placed)
-        assert [value for _, value in mine] == [None, *sorted([*range(50), 7, 7])]
-
-
 # ------------------------------------------------------ nearest neighbours
 
 @pytest.mark.parametrize("axes, bits", [(2, 4), (3, 3), (5, 2)])
