@@ -67,6 +67,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "fatal_ratio_trends": associations.fatal_ratio_trends,
     "fatal_ratio_ols": associations.fatal_ratio_ols,
     "fatal_ratio_ols_diagnostics": associations.fatal_ratio_ols_diagnostics,
+    "vehicle_trait_information": associations.vehicle_trait_information,
     "fatal_ratio_durbin_watson": associations.fatal_ratio_durbin_watson,
     "fatal_ratio_trend_bands": associations.fatal_ratio_trend_bands,
     "unprotected_share_by_injury": associations.unprotected_share_by_injury,

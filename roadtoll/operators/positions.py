@@ -33,3 +33,19 @@ def positioned(rows: DataFrame, group: list[str], order: list[str]) -> DataFrame
               .withColumn("size", F.sum("rows").over(Window.partitionBy(*group))))
     return (attach(laid, ranges, {name: name for name in ["range", *group]})
             .select(*rows.columns, (F.col("before") + F.col("row") - F.col("first")).alias("position"), "size"))
+
+
+def running_total(rows: DataFrame, group: list[str], order: list[str], amount: str) -> DataFrame:
+    """``rows`` with ``total``: the sum of ``amount`` over the rows of their ``group`` up to each, by ascending ``order``.
+
+    As in ``positioned``, a group of any size spreads over many tasks, and the
+    columns ``range`` and ``row`` must not be in ``rows``.
+    """
+    keys = [*group, *order]
+    laid = stored(rows.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumn("row", F.monotonically_increasing_id())
+                  .withColumn("range", F.shiftright("row", 33)))
+    earlier = Window.partitionBy(*group).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = laid.groupBy("range", *group).agg(F.sum(amount).alias("sum")).select("range", *group, F.coalesce(F.sum("sum").over(earlier), F.lit(0)).alias("before"))
+    within = F.sum(amount).over(Window.partitionBy("range", *group).orderBy("row").rowsBetween(Window.unboundedPreceding, 0))
+    return (attach(laid.withColumn("within", within), ranges, {name: name for name in ["range", *group]})
+            .select(*rows.columns, (F.col("before") + F.col("within")).alias("total")))

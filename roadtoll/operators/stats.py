@@ -14,11 +14,12 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadtoll.operators.aggregates import long_values
-from roadtoll.operators.positions import positioned
+from roadtoll.operators.positions import positioned, running_total
+from roadtoll.storage import stored
 
 
 def _one_row_each(names: Sequence[str], column: str, found: DataFrame, missing: dict[str, float]) -> DataFrame:
@@ -105,6 +106,66 @@ def mutual_information(df: DataFrame, features: Sequence[str], targets: Sequence
                       "rows", "h_x", "h_y")
 
 
+def digamma(n: Column) -> Column:
+    """The digamma function of a whole number from 1, by its series for large arguments after ten steps upwards."""
+    z = n + F.lit(10.0)
+    steps = sum((1 / (n + F.lit(float(k))) for k in range(1, 10)), 1 / n)
+    return F.log(z) - 1 / (2 * z) - 1 / (12 * z**2) + 1 / (120 * z**4) - 1 / (252 * z**6) + 1 / (240 * z**8) - steps
+
+
+def nearest_neighbour_information(df: DataFrame, features: Sequence[str], label: str, neighbours: int = 3) -> DataFrame:
+    """Mutual information (nats) of measured columns with a 0/1 ``label``, from the distances between rows.
+
+    Counting distinct values, as ``mutual_information`` does, finds a signal in
+    any column with many of them.  Here each row is asked how many rows lie as
+    near as its ``neighbours``-th nearest of the same label: the more of
+    them carry the other label, the less the column tells (estimator of Ross, 2014).
+
+    Each column uses its rows that are neither null nor NaN.  Equal values are
+    counted once with their number, so the work grows with the distinct values, and all
+    sorting is by ranges.  Output: feature, rows, positives (rows with label 1), mi;
+    mi is null if either label has no more than ``neighbours`` rows, and may be slightly below 0.
+    """
+    values = stored(long_values(df, features, "double", name="feature", ids=[label]).where(F.col("value").isNotNull() & ~F.isnan("value"))
+                    .groupBy("feature", F.col(label).alias("label"), "value").agg(F.count("*").alias("n")))
+
+    # The nearest rows of the same label have one of the nearest distinct values on either side.
+    reach = F.sequence(F.col("position") - neighbours, F.col("position") + neighbours)
+    met = (positioned(values, ["feature", "label"], ["value"]).select("feature", "label", "value", "n", "position", F.explode(reach).alias("place"))
+           .groupBy("feature", "label", "place").agg(
+               F.max(F.when(F.col("position") == F.col("place"), F.struct("value", "n"))).alias("own"),
+               F.collect_list(F.struct("value", (F.col("n") - (F.col("position") == F.col("place")).cast("int")).alias("others"))).alias("near"))
+           .where("own IS NOT NULL").select("feature", "label", "own.*", "near"))
+
+    def within(distance: Column) -> Column:
+        return F.filter("near", lambda other: F.abs(other.value - F.col("value")) <= distance)
+
+    def others(distance: Column) -> Column:
+        return F.aggregate(within(distance), F.lit(0).cast("bigint"), lambda total, other: total + other.others)
+
+    distances = F.transform("near", lambda other: F.abs(other.value - F.col("value")))
+    asked = (met.withColumn("distance", F.array_min(F.filter(distances, lambda distance: others(distance) >= neighbours)))
+             .where("distance IS NOT NULL").withColumn("same", others(F.col("distance")))
+             .withColumn("inside", F.transform(within(F.col("distance")), lambda other: other.value)))
+
+    # Rows of both labels up to the upper end of that distance, less those below its lower end.
+    ends = asked.select("feature", "label", "value", "n", "same", F.inline(F.array(
+        F.struct(F.least(F.col("value") - F.col("distance"), F.array_min("inside")).alias("at"), F.lit(-1).alias("side")),
+        F.struct(F.greatest(F.col("value") + F.col("distance"), F.array_max("inside")).alias("at"), F.lit(1).alias("side")))))
+    counted = values.select("feature", F.col("value").alias("at"), F.lit(0).alias("side"), F.col("n").alias("amount"))
+    totals = running_total(counted.unionByName(ends.withColumn("amount", F.lit(0)), allowMissingColumns=True), ["feature"], ["at", "side"], "amount")
+    both = (totals.where("side <> 0").groupBy("feature", "label", "value").agg(
+        F.first("n").alias("n"), F.first("same").alias("same"), (F.sum(F.col("side") * F.col("total")) - 1).alias("both")))
+    sums = both.groupBy("feature").agg(F.sum(F.col("n") * (digamma(F.col("same")) - digamma(F.col("both")))).alias("sum"))
+
+    rows, ones = F.col("rows"), F.col("positives")
+    sizes = values.groupBy("feature").agg(F.sum("n").alias("rows"), F.sum(F.when(F.col("label") == 1, F.col("n")).otherwise(0)).alias("positives"))
+    known = (ones > neighbours) & (rows - ones > neighbours)
+    labels = ones * digamma(ones) + (rows - ones) * digamma(rows - ones)
+    return _one_row_each(features, "feature", sizes, {"rows": 0, "positives": 0}).join(sums, "feature", "left").select(
+        "feature", "rows", "positives", F.when(known, digamma(rows) + (F.col("sum") - labels) / rows).alias("mi"))
+
+
 def chi_square(df: DataFrame, features: Sequence[str], target: str, yates: bool = True) -> DataFrame:
     """Pearson chi-square of each feature against ``target``.
 

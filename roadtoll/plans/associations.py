@@ -23,6 +23,7 @@ ACCIDENT_MI_FEATURES = ["at_intersection", "no_of_vehicles", "accident_type", "u
 ACCIDENT_MI_TARGETS = ["severity", "is_lethal", "fatal_ratio"]
 PERSON_MI_FEATURES = ["sex", "age_group", "in_metal_box", "road_user_type", "unprotected"]
 PERSON_MI_TARGETS = ["dead", "inj_level"]
+VEHICLE_TRAITS = ["vehicle_year_manuf", "vehicle_weight", "tare_weight", "carry_capacity", "cubic_capacity", "seating_capacity"]
 TREND_XS = ["no_of_vehicles", "unprotected_ratio"]
 PROFILE_MEASURES = ["speed_zone", "no_of_vehicles", "no_persons", "no_persons_killed", "no_persons_inj_2",
                     "no_persons_inj_3"]
@@ -137,6 +138,14 @@ def fatal_ratio_ols_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame
                                                       "jarque_bera double, jb_p_value double")
 
 
+def vehicle_trait_information(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which measured traits of a vehicle, such as its age or weight, tell whether someone in it dies."""
+    vehicle = ["accident_no", "vehicle_id"]
+    killed = read(spark, data_dir, "person").where("inj_level = 1").select(*vehicle).distinct().withColumn("killed", F.lit(1))
+    rows = read(spark, data_dir, "vehicle").join(killed, vehicle, "left").withColumn("killed", F.coalesce("killed", F.lit(0)))
+    return stats.nearest_neighbour_information(rows, VEHICLE_TRAITS, "killed").withColumnsRenamed({"feature": "trait", "positives": "killed"})
+
+
 def fatal_ratio_durbin_watson(spark: SparkSession, data_dir: str) -> DataFrame:
     """Are the errors of the fatal-ratio model related from one accident to the next, by accident number?  About 2: no."""
     n, value = stats.durbin_watson(accident_ratios_frame(spark, data_dir), "fatal_ratio", TREND_XS, "accident_no")

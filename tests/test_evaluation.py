@@ -48,6 +48,35 @@ def test_predicted_and_observed_risks_agree_on_unseen_accidents(spark, sf001):
     assert abs(test[0] - test[1]) <= 5 * (share / test[2] + share / calibrate[2]) ** 0.5
 
 
+def test_nearest_neighbour_information_equals_all_distances(spark):
+    rng = random.Random(3)
+    rows = [(rng.random() < 0.3, rng.choice([rng.randrange(12), rng.gauss(6, 3), None, float("nan")])) for _ in range(400)]
+    rows = [(int(one), None if x is None else x + 4.0 * one, rng.random(), 1.0 if k < 3 and one else None) for k, (one, x) in enumerate(rows)]
+    table = spark.createDataFrame(rows, "label int, told double, noise double, rare double").repartition(5)
+    found = {row.feature: row for row in stats.nearest_neighbour_information(table, ["told", "noise", "rare"], "label").collect()}
+    for at, name in enumerate(["told", "noise"], 1):
+        known = [(row[0], row[at]) for row in rows if row[at] is not None and row[at] == row[at]]
+        psi = np.concatenate([[np.nan, 0], np.cumsum(1 / np.arange(1, len(known)))]) - np.euler_gamma
+        terms = []
+        for i, (label, x) in enumerate(known):
+            alike = sorted(abs(x - y) for j, (other, y) in enumerate(known) if j != i and other == label)
+            near = [other == label for j, (other, y) in enumerate(known) if j != i and abs(x - y) <= alike[2]]
+            terms.append(psi[sum(near)] - psi[len(alike) + 1] - psi[len(near)])
+        assert found[name].rows == len(known) and found[name].positives == sum(label for label, _ in known)
+        assert found[name].mi == pytest.approx(psi[len(known)] + np.mean(terms), abs=1e-9)
+    assert found["told"].mi > 0.1 > found["noise"].mi and found["rare"].mi is None
+    empty = stats.nearest_neighbour_information(table.limit(0), ["told"], "label").collect()
+    assert [tuple(row) for row in empty] == [("told", 0, 0, None)]
+
+
+def test_running_totals_go_on_across_ranges(spark):
+    rng = random.Random(4)
+    rows = [(rng.choice(["a", "b", None]), k, rng.randrange(9)) for k in range(300)]
+    table = spark.createDataFrame(rows, "name string, key int, amount int").repartition(5)
+    for row in positions.running_total(table, ["name"], ["key"], "amount").collect():
+        assert row.total == sum(amount for name, key, amount in rows if name == row.name and key <= row.key)
+
+
 @pytest.mark.parametrize("stretch", [3, 1000])
 def test_durbin_watson_equals_numpy_whatever_the_partitions(spark, stretch):
     rng = np.random.default_rng(2)
