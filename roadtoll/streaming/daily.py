@@ -1,13 +1,8 @@
 """Running daily fatality counts over the accident table read as a stream.
 
-A streaming aggregation keyed by date keeps its running totals in the
-state store under the stream checkpoint, so a restart neither loses nor
-double-counts rows, and rows for old dates that arrive late still add to
-their date (there is no watermark; the state holds one row per calendar
-day).  In update mode each micro-batch emits only the dates whose totals
-changed; they are appended, tagged with the batch id, to a change log (see
-``changelog``), so a replayed batch writes nothing twice.  The daily table
-is the newest total per date across the log.
+The few columns that are counted are added to a table as accident files
+arrive (see ``inputs``), and counted per date from there.  Rows for old dates
+that arrive late therefore still add to their date.
 """
 
 from __future__ import annotations
@@ -18,51 +13,23 @@ from pyspark.sql import functions as F
 from roadtoll.functions import columns as C
 from roadtoll.plans.io import output_dir
 from roadtoll.sources.tables import ACCIDENT_SCHEMA, table_path
-from roadtoll.streaming import changelog, inputs
-
-TOTALS = ["accidents", "fatal_accidents", "persons_killed"]
+from roadtoll.streaming import inputs
 
 
 def daily_counts(accidents: DataFrame) -> DataFrame:
     """Accidents, fatal accidents and deaths per readable accident date."""
-    dated = accidents.select(C.parse_date("accident_date", "yyyy-MM-dd").alias("accident_date"),
-                             "severity", "no_persons_killed").where(F.col("accident_date").isNotNull())
-    return dated.groupBy("accident_date").agg(
+    date = C.parse_date("accident_date", "yyyy-MM-dd").alias("accident_date")
+    return accidents.groupBy(date).agg(
         F.count(F.lit(1)).alias("accidents"),
         F.count_if(F.col("severity") == 1).alias("fatal_accidents"),
-        F.sum("no_persons_killed").alias("persons_killed"))
-
-
-def run_daily_stream(spark: SparkSession, source: str, work_dir: str) -> str:
-    """Fold every accident file of ``source``, a file or a folder of them, into the daily totals; return the log folder."""
-    work_dir = inputs.state_dir(spark, source, work_dir)
-    log_dir = f"{work_dir}/daily_changes"
-    stream = inputs.read_stream(spark, source, ACCIDENT_SCHEMA)
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        changelog.append(spark, batch.withColumn("batch_id", F.lit(batch_id).cast("long")), log_dir, batch_id)
-        changelog.maybe_compact(spark, log_dir, batch_id, ["accident_date"], ["batch_id"], TOTALS)
-
-    query = (daily_counts(stream).writeStream.outputMode("update")
-             .foreachBatch(publish)
-             .option("checkpointLocation", f"{work_dir}/daily_totals_checkpoint")
-             .trigger(availableNow=True)
-             .start())
-    query.awaitTermination()
-    return log_dir
+        F.coalesce(F.sum("no_persons_killed"), F.lit(0)).alias("persons_killed")).where("accident_date IS NOT NULL")
 
 
-def daily_table(spark: SparkSession, log_dir: str) -> DataFrame | None:
-    """Newest running totals per date over the committed change log, or None."""
-    newest = changelog.latest(spark, log_dir, ["accident_date"], ["batch_id"], TOTALS)
-    return None if newest is None else newest.select("accident_date", *TOTALS)
+def running_daily_counts(spark: SparkSession, source: str, work_dir: str) -> DataFrame:
+    """Daily counts over all accident files of ``source``, a file or a folder of them, that have arrived so far."""
+    return daily_counts(inputs.arrived(spark, source, ACCIDENT_SCHEMA, work_dir, ["accident_date", "severity", "no_persons_killed"]))
 
 
 def daily_fatality_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running daily counts of accidents, fatal accidents and deaths."""
-    work_dir = output_dir(spark, data_dir, "daily_fatality_stream")
-    table = daily_table(spark, run_daily_stream(spark, table_path(data_dir, "accident"), work_dir))
-    if table is None:
-        table = daily_counts(spark.createDataFrame([], ACCIDENT_SCHEMA))
-    return table.select("accident_date", "accidents", "fatal_accidents",
-                        F.coalesce(F.col("persons_killed"), F.lit(0)).cast("long").alias("persons_killed"))
+    return running_daily_counts(spark, table_path(data_dir, "accident"), output_dir(spark, data_dir, "daily_fatality_stream"))

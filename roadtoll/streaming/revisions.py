@@ -1,84 +1,31 @@
-"""Streaming upsert of the revision feed into the accident table.
+"""The accident table kept current from the revision feed, read as a stream.
 
-The feed is read as a file stream in arrival order, in any batching.  A
-streaming aggregation keeps, in Spark's state store, the latest message per
-accident: the maximum of a struct led by (revised_at, update_id).  Taking a
-maximum is idempotent and order-free, so
-
-* a repeated message (same update_id) changes nothing the second time,
-* a late message older than the applied one loses the comparison,
-
-and no separate de-duplication state is needed.  In update mode each
-micro-batch emits only the accidents whose latest message changed; they are
-appended to a change log (see ``changelog``): a batch replayed after a
-restart finds its version committed and writes nothing, and the log is
-compacted every few dozen batches.  Stream progress and the state live
-under the stream checkpoint in the shared folder, so a restart neither
-loses nor re-applies messages.
-
-The current accident table is the base table merged with the latest change
-per accident.  Work per batch is proportional to the batch, not to the
-table.  For very many keys, configure the RocksDB state store provider.
+Messages are added to a table as their files arrive, in any batching (see
+``inputs``).  The latest message of each accident by (revised_at, update_id) is
+then merged into the accident table.  Taking the latest does not depend on the
+order of arrival, so a repeated message changes nothing, and neither does a late one that
+is older than another.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from roadtoll.plans.io import output_dir, read
-from roadtoll.plans.revisions import ORDER, REVISED_COLUMNS, latest_revisions, merge_revisions
+from roadtoll.plans.revisions import latest_revisions, merge_revisions
 from roadtoll.sources import sinks
 from roadtoll.sources.tables import REVISION_SCHEMA, table_path
-from roadtoll.streaming import changelog, inputs
-
-LATEST_FIELDS = [*ORDER, "op", *REVISED_COLUMNS]
-
-
-def latest_struct() -> F.Column:
-    return F.max(F.struct(*[F.col(c) for c in LATEST_FIELDS])).alias("m")
-
-
-def flatten_latest(df: DataFrame) -> DataFrame:
-    return df.select("accident_no", *[F.col(f"m.{c}").alias(c) for c in LATEST_FIELDS])
-
-
-def run_revision_stream(spark: SparkSession, feed: str, work_dir: str) -> str:
-    """Fold every available message file of the feed into the change log; return its folder.
-
-    ``feed`` is one file or a folder of them; new files that arrive later
-    are picked up by the next run.
-    """
-    work_dir = inputs.state_dir(spark, feed, work_dir)
-    log_dir = f"{work_dir}/changes"
-    stream = inputs.read_stream(spark, feed, REVISION_SCHEMA)
-    latest = stream.groupBy("accident_no").agg(latest_struct())
-
-    def append_changes(batch: DataFrame, batch_id: int) -> None:
-        changelog.append(spark, flatten_latest(batch), log_dir, batch_id)
-        changelog.maybe_compact(spark, log_dir, batch_id, ["accident_no"], ORDER, LATEST_FIELDS[len(ORDER):])
-
-    query = (latest.writeStream.outputMode("update")
-             .foreachBatch(append_changes)
-             .option("checkpointLocation", f"{work_dir}/latest_message_checkpoint")
-             .trigger(availableNow=True)
-             .start())
-    query.awaitTermination()
-    return log_dir
+from roadtoll.streaming import inputs
 
 
-def latest_from_log(spark: SparkSession, log_dir: str) -> DataFrame | None:
-    """Latest message per accident over the committed change log, or None."""
-    return changelog.latest(spark, log_dir, ["accident_no"], ORDER, LATEST_FIELDS[len(ORDER):])
+def arrived_revisions(spark: SparkSession, feed: str, work_dir: str) -> DataFrame:
+    """Every message of the feed, one file or a folder of them, that has arrived so far."""
+    return inputs.arrived(spark, feed, REVISION_SCHEMA, work_dir, REVISION_SCHEMA.names)
 
 
 def stream_revision_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the revision feed, read as a stream, to the accident table; return the current table."""
     work_dir = output_dir(spark, data_dir, "stream_revision_upsert")
-    log_dir = run_revision_stream(spark, table_path(data_dir, "accident_revision"), work_dir)
-    latest = latest_from_log(spark, log_dir)
-    if latest is None:
-        latest = latest_revisions(spark.createDataFrame([], REVISION_SCHEMA))
-    current = merge_revisions(read(spark, data_dir, "accident"), latest)
-    path = sinks.publish_table(current, f"{work_dir}/accident_current")
-    return spark.read.parquet(path)
+    messages = arrived_revisions(spark, table_path(data_dir, "accident_revision"), work_dir)
+    current = merge_revisions(read(spark, data_dir, "accident"), latest_revisions(messages))
+    return spark.read.parquet(sinks.publish_table(current, f"{work_dir}/accident_current"))

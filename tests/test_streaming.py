@@ -34,14 +34,14 @@ def test_revision_stream_matches_batch_merge_after_restart(spark, odd, tmp_path)
     _write(_rows(feed, thirds_idx[0]), parts / "part-1.parquet")
     _write(_rows(feed, thirds_idx[1]), parts / "part-2.parquet")
     work = str(tmp_path / "work")
-    revisions.run_revision_stream(spark, str(parts), work)
+    revisions.arrived_revisions(spark, str(parts), work)
     _write(_rows(feed, extra_idx), parts / "part-3.parquet")
-    log_dir = revisions.run_revision_stream(spark, str(parts), work)
-    state = revisions.latest_from_log(spark, log_dir)
-    from roadtoll.plans.revisions import merge_revisions
+    messages = revisions.arrived_revisions(spark, str(parts), work)
+    assert messages.count() == feed.num_rows + len(extra_idx) - len(thirds_idx[2])
+    from roadtoll.plans.revisions import latest_revisions, merge_revisions
     from roadtoll.sources.tables import read_table
 
-    got = merge_revisions(read_table(spark, str(data), "accident"), state).toPandas()
+    got = merge_revisions(read_table(spark, str(data), "accident"), latest_revisions(messages)).toPandas()
     combined = np.concatenate([thirds_idx[0], thirds_idx[1], extra_idx])
     _write(_rows(feed, combined), data / "accident_revision.parquet")
     want = duckdb_result(str(data), reference_sql()["apply_revisions_to_accidents"])
@@ -91,31 +91,10 @@ def test_daily_stream_counts_late_rows_once_across_restarts(spark, odd, tmp_path
     parts = tmp_path / "parts"
     parts.mkdir()
     _write(thirds[0], parts / "part-1.parquet")
-    daily.run_daily_stream(spark, str(parts), work)
+    daily.running_daily_counts(spark, str(parts), work)
     _write(thirds[1], parts / "part-2.parquet")
     _write(thirds[2], parts / "part-3.parquet")
-    log_dir = daily.run_daily_stream(spark, str(parts), work)
-    got = daily.daily_table(spark, log_dir).toPandas()
-    got["persons_killed"] = got["persons_killed"].fillna(0)
+    got = daily.running_daily_counts(spark, str(parts), work).toPandas()
     _write(acc, data / "accident.parquet")
     want = duckdb_result(str(data), reference_sql()["daily_fatality_stream"])
     assert_same_rows(got, want)
-
-
-def test_change_log_skips_replayed_batches_and_compacts(spark, tmp_path):
-    from roadtoll.streaming import changelog
-
-    log_dir = str(tmp_path / "log")
-
-    def rows(pairs):
-        return spark.createDataFrame(pairs, "k string, t long, v int")
-
-    changelog.append(spark, rows([("a", 1, 10), ("b", 1, 20)]), log_dir, 0)
-    changelog.append(spark, rows([("a", 2, 11)]), log_dir, 1)
-    changelog.append(spark, rows([("a", 9, 99)]), log_dir, 1)
-    changelog.maybe_compact(spark, log_dir, 2, ["k"], ["t"], ["v"], every=2)
-    changelog.append(spark, rows([("b", 3, 21)]), log_dir, 3)
-    got = {r["k"]: (r["t"], r["v"]) for r in changelog.latest(spark, log_dir, ["k"], ["t"], ["v"]).collect()}
-    assert got == {"a": (2, 11), "b": (3, 21)}
-    live = changelog.live_versions(spark, log_dir)
-    assert len(live) == 2 and live[0].startswith("v=000000000002c")
