@@ -4,14 +4,19 @@ Common words fall all over running prose but seldom in menus and banners, so
 they anchor a text's signatures: each anchor followed by a short chain of the
 content words after it.  Where a text has no common words for a while, as in
 other languages, lists and tables, every few words in a row are a signature.
-Two texts are alike as far as their signature sets overlap (Jaccard).  Everything runs as DataFrame operations.
+Two texts are alike as far as their signature sets overlap (Jaccard).  ``near_copies`` finds the
+texts of a corpus that are like given ones.  Everything runs as DataFrame operations.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadtoll.storage import stored
+
 # The most common words of English, French, German and Spanish.
 COMMON_WORDS = (
     "a and are as at be by for from in is it of on that the this to was with "
@@ -77,3 +82,45 @@ def likeness(a: Column, b: Column, least: float = 0.0) -> Column:
     both = F.size(F.array_intersect(a, b))
     return (F.when(large == 0, 1.0).when((small == 0) | (small < large * least), 0.0)
             .otherwise(both / (F.size(a) + F.size(b) - both)))
+
+
+def _signature_sets(docs: DataFrame, least: float) -> DataFrame:
+    """The different signature sets of ``docs``, each with its smallest doc_id, its number of rows and its band of lengths.
+
+    Sets whose lengths differ by no more than a factor of ``least`` are in the same band or in neighbouring ones.
+    """
+    spotted = docs.select("doc_id", F.array_sort(signatures(F.col("text"))).alias("spots"))
+    width = -math.log(least) * (1 + 1e-6)  # a little wider, so that rounding never puts two bands between such sets
+    return stored(spotted.groupBy(F.sha2(fingerprint(F.col("spots")), 256).alias("set"))
+                  .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.any_value("spots").alias("spots"))
+                  .withColumn("band", F.floor(F.log(F.greatest(F.size("spots"), F.lit(1))) / width)))
+
+
+def near_copies(queries: DataFrame, docs: DataFrame, least: float = 0.8) -> DataFrame:
+    """All texts of ``docs`` whose likeness to a text of ``queries`` is ``least`` or more (above 0, below 1).
+
+    Both tables have doc_id and text.  Texts with equal signature sets count
+    as one, so copies are never paired with each other.  Output: query_id, doc_id (the smallest
+    of each set, null if it has none), query_copies, copies (rows with that set), likeness.
+    A text that is in both tables finds itself; texts without words find each other.
+
+    Signature sets are partitioned by length, and a query looks only into bands where the lengths allow the
+    likeness.  It shares all but a few of its signatures with a near copy, so one more than
+    those few, its rarest, are enough to find every one.
+    """
+    texts, asked = _signature_sets(docs, least), _signature_sets(queries, least)
+    # A set without signatures is found by a number that stands for none.
+    spot = F.explode(F.when(F.size("spots") == 0, F.array(F.lit(0))).otherwise(F.col("spots"))).alias("spot")
+    index = texts.select(F.col("set").alias("found"), "band", spot)
+    own = asked.select("set", "band", F.size("spots").alias("size"), spot)
+    frequency = index.join(own.select("spot").distinct(), "spot", "left_semi").groupBy("spot").agg(F.count("*").alias("n"))
+    rarest = F.row_number().over(Window.partitionBy("set").orderBy("n", "spot"))
+    enough = F.col("size") - F.ceil(F.col("size") * least - 1e-6) + 1
+    probes = (own.join(frequency, "spot", "left").withColumn("n", F.coalesce("n", F.lit(0))).withColumn("rank", rarest)
+              .where((F.col("rank") <= enough) & (F.col("n") > 0))
+              .select("set", "spot", F.explode(F.array(*(F.col("band") + step for step in (-1, 0, 1)))).alias("band")))
+    pairs = probes.join(index, ["spot", "band"]).select("set", "found").distinct()
+    near = likeness(F.col("query_spots"), F.col("spots"), least)
+    return (pairs.join(asked.select("set", F.col("doc_id").alias("query_id"), F.col("copies").alias("query_copies"), F.col("spots").alias("query_spots")), "set")
+            .join(texts.withColumnRenamed("set", "found"), "found").withColumn("likeness", near).where(F.col("likeness") >= least)
+            .select("query_id", "doc_id", "query_copies", "copies", "likeness"))

@@ -329,6 +329,39 @@ def test_signatures_cover_texts_without_common_words(spark):
     assert all(size > 2 and like < 0.5 for size, like in found)
 
 
+@pytest.mark.parametrize("least", [0.5, 0.8])
+def test_search_finds_the_same_near_copies_as_all_pairs(spark, least):
+    rng = random.Random(5)
+    words = [*spots.COMMON_WORDS[:12], *(f"word{k}" for k in range(40))]
+    texts = ["", None, "...", "one", "of the", "one"]
+    for length in (3, 12, 40, 150, 400):
+        for _ in range(4):
+            text = rng.choices(words, k=length)
+            texts += [" ".join(text)] * 2
+            for edits in (1, 1, 3, length // 12, length // 4):
+                text = text[: rng.randrange(length // 2, length + 1)] if edits > 3 else [*text]
+                for _ in range(edits):
+                    text[rng.randrange(len(text))] = rng.choice(words)
+                texts.append(" ".join(text))
+    docs = spark.createDataFrame([(k if k % 10 else None, text, "x") for k, text in enumerate(texts)], "doc_id long, text string, spots string")
+    sets = [frozenset(row[0]) for row in docs.select(spots.signatures(F.col("text"))).collect()]
+
+    def named(chosen):
+        groups = {}
+        for k in chosen:
+            groups.setdefault(sets[k], []).append(k if k % 10 else None)
+        return {key: (min((k for k in ids if k is not None), default=None), len(ids)) for key, ids in groups.items()}
+
+    asked = [k for k in range(len(texts)) if k % 3 == 0]
+    queries = docs.where(F.col("text").isin([texts[k] for k in asked if texts[k] is not None]))
+    asked = [k for k, text in enumerate(texts) if text in {texts[k] for k in asked} - {None}]
+    want = [(one[0], two[0], one[1], two[1], round(len(a & b) / len(a | b) if a or b else 1.0, 9))
+            for a, one in named(asked).items() for b, two in named(range(len(texts))).items() if not a | b or len(a & b) / len(a | b) >= least]
+    got = [(*row[:4], round(row[4], 9)) for row in spots.near_copies(queries, docs, least).collect()]
+    assert sorted(got, key=str) == sorted(want, key=str) and len({row[:2] for row in want}) > 60
+    assert spots.near_copies(queries.limit(0), docs, least).isEmpty() and spots.near_copies(queries, docs.limit(0), least).isEmpty()
+
+
 # --------------------------------------------------------------- licences
 
 def test_rules_need_their_sentences_in_order(spark):
