@@ -45,15 +45,15 @@ def signatures(text: Column, chain: int = 2) -> Column:
     signature, shorter at the end of the text.  No stretch of a text is thus
     without signatures, whatever its language.
     """
-    common = f"(?:{'|'.join(sorted(set(COMMON_WORDS), key=len, reverse=True))}) "
-    word = "[^ ]+ "
+    words = F.regexp_replace(F.regexp_replace(F.lower(text), _UNSPACED, " $1 "), "[^\\p{L}\\p{M}\\p{N}]+", " ")
+    # Each word is looked up once; from then on a mark tells common words from others.
+    listed = f"(?<= )(?=(?:{'|'.join(sorted(set(COMMON_WORDS)))}) )"
+    marked = F.regexp_replace(F.concat(F.lit(f" {_START} "), F.ltrim(words), F.lit(" ")), listed, "_")
+    common, content, word = "_[^ ]+ ", "[^ _^][^ ]*+ ", "[^ ]+ "
     follow = f"(?:{common}){{0,7}}{word}"  # bounded, since some texts repeat one common word for pages
-    content = f"(?:(?!{common}|\\^ ){word})"
-    run = f"{content}{{{_RUN}}}|{content}{{{min(chain + 1, _RUN - 1)},{_RUN - 1}}}(?= ?$)"
+    run = f"(?:{content}){{{_RUN}}}|(?:{content}){{{min(chain + 1, _RUN - 1)},{_RUN - 1}}}(?= ?$)"
     spot = f"(?<= )(?=((?:{common}|\\^ ){follow}(?:{follow}){{0,{chain - 1}}}|{run}))"
-    words = F.regexp_replace(F.regexp_replace(F.lower(text), _UNSPACED, " $1 "), "[^\\p{L}\\p{M}\\p{N}]+", " ")
-    plain = F.concat(F.lit(f" {_START} "), F.ltrim(words), F.lit(" "))
-    found = F.regexp_extract_all(plain, F.lit(spot), F.lit(1))
+    found = F.regexp_extract_all(marked, F.lit(spot), F.lit(1))
     return F.array_distinct(F.transform(F.coalesce(found, F.array().cast("array<string>")), lambda s: F.hash(s)))
 
 
@@ -63,7 +63,7 @@ def fingerprint(spots: Column) -> Column:
     Equal sets have equal fingerprints, and the likeness of two texts follows
     from their fingerprints alone (see ``spots_of``).
     """
-    return F.array_join(F.array_sort(spots).cast("array<string>"), ",")
+    return F.array_join(F.sort_array(spots).cast("array<string>"), ",")
 
 
 def spots_of(fingerprint: Column) -> Column:
@@ -89,7 +89,7 @@ def _signature_sets(docs: DataFrame, least: float) -> DataFrame:
 
     Sets whose lengths differ by no more than a factor of ``least`` are in the same band or in neighbouring ones.
     """
-    spotted = docs.select("doc_id", F.array_sort(signatures(F.col("text"))).alias("spots"))
+    spotted = docs.select("doc_id", F.sort_array(signatures(F.col("text"))).alias("spots"))
     width = -math.log(least) * (1 + 1e-6)  # a little wider, so that rounding never puts two bands between such sets
     return stored(spotted.groupBy(F.sha2(fingerprint(F.col("spots")), 256).alias("set"))
                   .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.any_value("spots").alias("spots"))
