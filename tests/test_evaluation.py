@@ -167,3 +167,22 @@ def test_positions_count_within_groups(spark):
 
 def test_person_sample_keeps_the_belt_code_a_number(spark, sf0001):
     assert dict(samples.balanced_person_sample(spark, sf0001).dtypes)["helmet_belt_worn"] == "int"
+
+
+def test_forests_of_every_size_come_from_one(spark, tmp_path):
+    rng = random.Random(4)
+    rows = [(str(k), *(x := [rng.randrange(5), rng.randrange(9), rng.random()]), int(x[0] + x[1] * x[2] + rng.random() * 4 > 6)) for k in range(900)]
+    table = spark.createDataFrame(rows, "key string, a int, b int, c double, label int").repartition(1).cache()
+    fit, held_out, features = table.where("key % 3 > 0"), table.where("key % 3 = 0"), ["a", "b", "c"]
+    found = models.forest_grid(fit, held_out, features, "label", [2, 6], [3, 5], 42)
+    assert set(found) == {(2, 3), (2, 5), (6, 3), (6, 5)}
+    for depth in (2, 6):
+        alone = models.fit(models.forest_estimator("label", depth, 3, 42), fit, features, "label")
+        counts = models.confusion_counts(models.predict(alone, held_out, features, keep=["label"]), "label")
+        assert found[depth, 3].items() <= counts.items()
+    parts = models.fit_forest(fit, features, "label", 6, 3, 42, str(tmp_path / "parts"), grown_rows=1)
+    assert [trees for _, trees in parts] == [1, 1, 1]
+    scored = {row.key: row.probability for row in models.predict_forest(parts, held_out, features, ["key", "label"]).collect()}
+    each = [{row.key: row.probability for row in models.predict_forest([part], held_out, features, ["key", "label"]).collect()} for part in parts]
+    assert len(scored) == held_out.count() and scored == pytest.approx({key: sum(one[key] for one in each) / 3 for key in scored})
+    assert models.forest_importances(parts).sum() == pytest.approx(1)
