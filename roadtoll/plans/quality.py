@@ -12,6 +12,7 @@ from roadtoll.operators.aggregates import long_values
 from roadtoll.plans import crash
 from roadtoll.plans.io import output_dir, read
 from roadtoll.sources import sinks
+from roadtoll.storage import stored
 
 CRASH_TABLES = ["accident", "person", "vehicle", "holiday_calendar"]
 
@@ -105,8 +106,15 @@ def vehicle_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_person_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Person rows that occur two or more times, identical in every column, with copies."""
+    """Person rows that occur two or more times, identical in every column, with copies.
+
+    Rows are first counted by a hash, which takes far less memory than whole
+    rows; only those whose hash repeats are then compared in full.
+    """
     persons = read(spark, data_dir, "person")
+    row_hash = F.xxhash64(*persons.columns)
+    repeated = stored(persons.groupBy(row_hash.alias("hash")).agg(F.count(F.lit(1)).alias("rows")).where("rows > 1").select("hash"))
+    persons = persons.join(repeated, row_hash == F.col("hash"), "left_semi")
     return persons.groupBy(*persons.columns).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
 
 
