@@ -186,3 +186,13 @@ def test_forests_of_every_size_come_from_one(spark, tmp_path):
     each = [{row.key: row.probability for row in models.predict_forest([part], held_out, features, ["key", "label"]).collect()} for part in parts]
     assert len(scored) == held_out.count() and scored == pytest.approx({key: sum(one[key] for one in each) / 3 for key in scored})
     assert models.forest_importances(parts).sum() == pytest.approx(1)
+
+
+def test_grown_trees_are_not_sent_out_with_every_level(spark):
+    rng = random.Random(5)
+    rows = [(rng.random(), rng.random(), rng.randrange(2)) for _ in range(600)]
+    table = spark.createDataFrame(rows, "a double, b double, label int").repartition(1).cache()
+    estimator = models.forest_estimator("label", 8, 3, 42)
+    assert estimator.getCacheNodeIds()
+    sent = estimator.copy().setCacheNodeIds(False)
+    assert models.fit(estimator, table, ["a", "b"], "label").toDebugString.split("\n")[1:] == models.fit(sent, table, ["a", "b"], "label").toDebugString.split("\n")[1:]
