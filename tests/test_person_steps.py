@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from roadtoll.operators import joins
 from roadtoll.plans import features, preprocess, quality
-from roadtoll.sources.tables import PERSON_SCHEMA, table_path
+from roadtoll.sources.tables import PERSON_SCHEMA, SCHEMAS, table_path
 
 FLAGS = ["in_metal_box", "unprotected"]
 
@@ -32,3 +33,16 @@ def test_repeated_rows_are_found_by_hash_first(spark, tmp_path):
     found = quality.duplicate_person_rows(spark, str(tmp_path))
     assert [tuple(one) for one in found.collect()] == [(*row, 2)]
     assert "LeftSemi" in plan(found)
+
+
+def test_rows_without_a_match_are_dropped_before_a_join(spark):
+    rows = spark.createDataFrame([("a", 1), ("a", 1), ("b", 2), (None, 3)], "key string, n int")
+    table = spark.createDataFrame([("a",), ("a",), ("c",)], "key string")
+    assert [tuple(row) for row in joins.likely_matches(rows, table, "key").collect()] == [("a", 1), ("a", 1)]
+    assert joins.likely_matches(rows, table, "key", most=1).count() == 4
+
+
+def test_persons_of_other_accidents_are_not_shuffled_for_the_casualties(spark, tmp_path):
+    for name in ("accident", "person", "vehicle"):
+        spark.createDataFrame([], SCHEMAS[name]).write.parquet(table_path(str(tmp_path), name))
+    assert "LeftSemi" in plan(features.fatal_casualties(spark, str(tmp_path)))
