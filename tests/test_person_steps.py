@@ -46,3 +46,9 @@ def test_persons_of_other_accidents_are_not_shuffled_for_the_casualties(spark, t
     for name in ("accident", "person", "vehicle"):
         spark.createDataFrame([], SCHEMAS[name]).write.parquet(table_path(str(tmp_path), name))
     assert "LeftSemi" in plan(features.fatal_casualties(spark, str(tmp_path)))
+
+
+def test_accidents_are_not_broadcast_to_their_persons(spark, tmp_path):
+    for name in ("accident", "person", "vehicle", "holiday_calendar"):
+        spark.createDataFrame([], SCHEMAS[name]).write.parquet(table_path(str(tmp_path), name))
+    assert "SortMergeJoin [accident_no" in plan(features.lethality_table(spark, str(tmp_path), balanced=False))
