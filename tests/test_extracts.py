@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 
+import pytest
 from pyspark.sql import types as T
 
 from roadtoll.plans import extracts, trends
@@ -37,6 +38,37 @@ def test_cells_keep_their_text_however_the_extract_is_cut(spark, tmp_path):
         assert bad == {("code", "7.5", 1), ("code", "nine", 1), ("share", "x", 1)}
 
 
+def test_many_tasks_share_a_file(spark, tmp_path):
+    # Made-up rows; the first file has a cell of many lines, longer than what one task reads.
+    broken = [[f'{k} "x",\n' + "\n" * (k % 3), str(k), "0.5"] for k in range(500)] + [["\n".join('a"' * (k % 2) for k in range(3000)), "500", ""]]
+    whole = [[f"{k}, x", str(k), "0.5"] for k in range(1000)]
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        for name, rows, ending in (("broken", broken, "\n"), ("windows", broken, "\r\n"), ("whole", whole, "\n")):
+            write(tmp_path / f"{name}.csv", rows, ending)
+            table = tables.read_csv_table(spark, str(tmp_path / f"{name}.csv"), SCHEMA)
+            expected = [(text, int(code), float(share) if share else None) for text, code, share in rows]
+            assert sorted(map(tuple, table.collect()), key=repr) == sorted(expected, key=repr), name
+            # No task reads the file as a whole.
+            assert table.rdd.getNumPartitions() > 1
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_loose_quotes_do_not_join_rows(spark, tmp_path):
+    (tmp_path / "loose.csv").write_text('name,code,share\n5" pipe,1,\nb,2,\n6" pipe,3,\n"c\nd",4,\n')
+    table = tables.read_csv_table(spark, str(tmp_path / "loose.csv"), SCHEMA)
+    assert sorted(map(tuple, table.select("name", "code").collect())) == [('5" pipe', 1), ('6" pipe', 3), ("b", 2), ("c\nd", 4)]
+
+
+def test_a_wrong_header_stops_the_job(spark, tmp_path):
+    for ending in ("\n", "\r\n"):
+        (tmp_path / "wrong.csv").write_bytes(f"name,share,code{ending}a,1,2{ending}".encode())
+        with pytest.raises(Exception, match="header"):
+            tables.read_csv_table(spark, str(tmp_path / "wrong.csv"), SCHEMA).collect()
+
+
 def test_other_jobs_start_from_the_loaded_tables(spark, sf0001, tmp_path):
     for name in extracts.CRASH_TABLES:
         tables.read_table(spark, sf0001, name).coalesce(2).write.option("header", True).option("escape", '"').csv(f"{tmp_path}/csv/{name}.csv")
